@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cargoscope.plans import logistics
+from cargoscope.plans import customers, logistics, sales
 
 JOBS = {
     "carrier_scorecard": logistics.carrier_scorecard,
@@ -14,4 +14,19 @@ JOBS = {
     "shipment_timelines": logistics.shipment_timelines,
     "masked_tracking": logistics.masked_tracking,
     "current_locations": logistics.current_locations,
+    "rollup_refresh": sales.rollup_refresh,
+    "sales_rollup_range": sales.sales_rollup_range,
+    "sales_summary": sales.sales_summary,
+    "sales_trends_weekly": sales.sales_trends_weekly,
+    "order_stats": sales.order_stats,
+    "sales_by_product": sales.sales_by_product,
+    "sales_by_category_month": sales.sales_by_category_month,
+    "metric_values": sales.metric_values,
+    "compare_periods": sales.compare_periods,
+    "customer_summary": customers.customer_summary,
+    "customer_churn": customers.customer_churn,
+    "customer_top_categories": customers.customer_top_categories,
+    "customer_cohorts": customers.customer_cohorts,
+    "inactive_customers": customers.inactive_customers,
+    "customer_profiles": customers.customer_profiles,
 }
