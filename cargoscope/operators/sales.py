@@ -79,19 +79,24 @@ def logistics_part(rollup: DataFrame) -> DataFrame:
     return rollup.select("date", *LOGISTICS_COLUMNS)
 
 
-def rollup_range(rollup: DataFrame, start=None, end=None) -> DataFrame:
-    """Rows of a daily rollup with ``start <= date <= end``, in date order."""
+def date_filter(rollup: DataFrame, start=None, end=None) -> DataFrame:
+    """Rows of a daily rollup with ``start <= date <= end``."""
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col("date") >= F.lit(as_date(start)))
     if end is not None:
         cond = cond & (F.col("date") <= F.lit(as_date(end)))
-    return rollup.filter(cond).orderBy("date")
+    return rollup.filter(cond)
+
+
+def rollup_range(rollup: DataFrame, start=None, end=None) -> DataFrame:
+    """Rows of a daily rollup with ``start <= date <= end``, in date order."""
+    return date_filter(rollup, start, end).orderBy("date")
 
 
 def sales_summary(daily: DataFrame, start=None, end=None) -> DataFrame:
     """One row: revenue, order count and average order value over the rollup range."""
-    r = rollup_range(daily, start, end)
+    r = date_filter(daily, start, end)
     agg = r.agg(F.sum("total_revenue").alias("rev"), F.sum("total_orders").alias("n"))
     return agg.select(F.coalesce("rev", F.lit(0)).cast(DEC).alias("total_revenue"),
                       F.coalesce("n", F.lit(0)).cast("long").alias("order_count"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cargoscope.plans import customers, logistics, sales
+from cargoscope.plans import anomalies, customers, forecasts, inventory, logistics, sales, scenarios
 
 JOBS = {
     "carrier_scorecard": logistics.carrier_scorecard,
@@ -29,4 +29,29 @@ JOBS = {
     "customer_cohorts": customers.customer_cohorts,
     "inactive_customers": customers.inactive_customers,
     "customer_profiles": customers.customer_profiles,
+    "inventory_snapshot": inventory.inventory_snapshot,
+    "inventory_summary": inventory.inventory_summary,
+    "low_stock": inventory.low_stock,
+    "inventory_report": inventory.inventory_report,
+    "reorder_candidates": inventory.reorder_candidates,
+    "reorder_plan": inventory.reorder_plan,
+    "rebalance_transfers": inventory.rebalance_transfers,
+    "stockout_risk": inventory.stockout_risk,
+    "complete_stock_grid": inventory.complete_stock_grid,
+    "revenue_outliers": anomalies.revenue_outliers,
+    "zero_order_days": anomalies.zero_order_days,
+    "aov_drops": anomalies.aov_drops,
+    "logistics_breaches": anomalies.logistics_breaches,
+    "low_stock_breaches": anomalies.low_stock_breaches,
+    "detect_anomalies": anomalies.detect_anomalies,
+    "product_revenue_outliers": anomalies.product_revenue_outliers,
+    "daily_series": forecasts.daily_series,
+    "forecast_linear": forecasts.forecast_linear,
+    "forecast_rolling": forecasts.forecast_rolling,
+    "forecast_holt": forecasts.forecast_holt,
+    "forecast_backtest": forecasts.forecast_backtest,
+    "product_demand_forecast": forecasts.product_demand_forecast,
+    "carrier_drop_impact": scenarios.carrier_drop_impact,
+    "price_change_impact": scenarios.price_change_impact,
+    "promo_impact": scenarios.promo_impact,
 }

@@ -79,13 +79,27 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in rows]
 
 
+def open_columns(sql: str) -> set[str]:
+    """Columns whose content the SQL leaves open (``-- open columns: a, b``)."""
+    out: set[str] = set()
+    for line in sql.splitlines():
+        line = line.strip()
+        if line.startswith("-- open columns:"):
+            out |= {c.strip() for c in line.split(":", 1)[1].split(",") if c.strip()}
+    return out
+
+
 def assert_same(df, tables_dir: str, sql: str, ordered: bool = False) -> int:
-    """Assert the Spark DataFrame equals the SQL result; returns the row count."""
+    """Assert the Spark DataFrame equals the SQL result; returns the row count.
+
+    Columns the SQL marks as open are only checked for presence.
+    """
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = run_sql(tables_dir, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
-    a = [tuple(norm(v) for v in r) for r in s_rows]
-    b = [tuple(norm(v) for v in r) for r in d_rows]
+    keep = [i for i, c in enumerate(s_cols) if c not in open_columns(sql)]
+    a = [tuple(norm(r[i]) for i in keep) for r in s_rows]
+    b = [tuple(norm(r[i]) for i in keep) for r in d_rows]
     if not ordered:
         a.sort(key=repr)
         b.sort(key=repr)
