@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from cargoscope.plans import anomalies, customers, forecasts, inventory, logistics, sales, scenarios
+from cargoscope.plans import (anomalies, changes, customers, forecasts, inventory, listing, logistics,
+                              sales, scenarios)
 
 JOBS = {
     "carrier_scorecard": logistics.carrier_scorecard,
@@ -54,4 +55,21 @@ JOBS = {
     "carrier_drop_impact": scenarios.carrier_drop_impact,
     "price_change_impact": scenarios.price_change_impact,
     "promo_impact": scenarios.promo_impact,
+    "list_orders": listing.list_orders,
+    "search_orders": listing.search_orders,
+    "order_details": listing.order_details,
+    "list_products": listing.list_products,
+    "list_stock": listing.list_stock,
+    "list_movements": listing.list_movements,
+    "list_shipments": listing.list_shipments,
+    "audit_search": listing.audit_search,
+    "entity_traces": listing.entity_traces,
+    "movement_reference_lookup": listing.movement_reference_lookup,
+    "reconcile_order_totals": changes.reconcile_order_totals,
+    "bulk_order_status": changes.bulk_order_status,
+    "order_intake": changes.order_intake,
+    "reassign_carrier": changes.reassign_carrier,
+    "backfill_shipments": changes.backfill_shipments,
+    "apply_delivery_attempts": changes.apply_delivery_attempts,
+    "data_quality_report": changes.data_quality_report,
 }
