@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from cargoscope.plans import (anomalies, changes, customers, forecasts, inventory, listing, logistics,
-                              sales, scenarios)
+from cargoscope.plans import (anomalies, changes, customers, events, forecasts, inventory, ledger,
+                              listing, logistics, oplogs, sales, scenarios)
 
 JOBS = {
     "carrier_scorecard": logistics.carrier_scorecard,
@@ -72,4 +72,16 @@ JOBS = {
     "backfill_shipments": changes.backfill_shipments,
     "apply_delivery_attempts": changes.apply_delivery_attempts,
     "data_quality_report": changes.data_quality_report,
+    "event_decode": events.event_decode,
+    "metric_change_feed": events.metric_change_feed,
+    "event_notifications": events.event_notifications,
+    "role_feed": events.role_feed,
+    "auto_shipments": events.auto_shipments,
+    "live_sales_daily": events.live_sales_daily,
+    "live_logistics_daily": events.live_logistics_daily,
+    "replay_order_commands": events.replay_order_commands,
+    "replay_stock_ledger": ledger.replay_stock_ledger,
+    "low_stock_alerts": ledger.low_stock_alerts,
+    "quota_breaches": oplogs.quota_breaches,
+    "repeated_calls": oplogs.repeated_calls,
 }
