@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cargoscope.plans import (anomalies, changes, customers, events, forecasts, inventory, ledger,
-                              listing, logistics, oplogs, sales, scenarios)
+                              listing, logistics, notifications, oplogs, sales, scenarios)
 
 JOBS = {
     "carrier_scorecard": logistics.carrier_scorecard,
@@ -84,4 +84,9 @@ JOBS = {
     "low_stock_alerts": ledger.low_stock_alerts,
     "quota_breaches": oplogs.quota_breaches,
     "repeated_calls": oplogs.repeated_calls,
+    "list_notifications": notifications.list_notifications,
+    "unread_counts": notifications.unread_counts,
+    "route_notifications": notifications.route_notifications,
+    "replay_shipment_commands": logistics.replay_shipment_commands,
+    "report_export": sales.report_export,
 }

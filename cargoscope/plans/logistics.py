@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargoscope.operators import ledger
 from cargoscope.operators import logistics as lg
 from cargoscope.plans.common import tables
 
@@ -58,3 +59,9 @@ def current_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each shipment's current city and hub from its latest located tracking event."""
     t = tables(spark, tables_dir)
     return lg.current_locations(t.shipment(), t.shipment_event())
+
+
+def replay_shipment_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracking events replayed as commands on each shipment under the shipment state machine."""
+    t = tables(spark, tables_dir)
+    return ledger.replay_shipments(t.shipment(), ledger.tracking_commands(t.shipment_event()))

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from cargoscope.operators import inventory as inv
 from cargoscope.operators import sales as sl
-from cargoscope.plans.common import YEAR, tables
+from cargoscope.plans.common import AS_OF, YEAR, tables
+from cargoscope.sources.sinks import REPORT_COLUMNS, report_rows
 
 
 def rollup_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,3 +68,19 @@ def compare_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     return sl.compare_periods(t.customer_order(), t.shipment(), t.stock(),
                               ("2026-10-01", "2026-12-31"), ("2026-07-01", "2026-09-30"))
+
+
+def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full rollup report for 2026 as export lines: one CSV line per section row."""
+    t = tables(spark, tables_dir)
+    roll = sl.daily_rollup(t.customer_order(), t.shipment())
+    rollups = {"sales": sl.sales_part(roll), "logistics": sl.logistics_part(roll),
+               "inventory": inv.inventory_snapshot(t.stock(), AS_OF, 91)}
+    parts = [df.select(F.lit(section).alias("section"), F.col("date"),
+                       F.concat_ws(",", *[F.col(c).cast("string") for c in REPORT_COLUMNS[section]])
+                       .alias("line"))
+             for section, df in report_rows(rollups, "full", f"{YEAR}-01-01", f"{YEAR}-12-31").items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
