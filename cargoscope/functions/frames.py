@@ -44,3 +44,19 @@ def page(df: DataFrame, order, limit: int | None = 20, offset: int = 0) -> DataF
     if limit is not None:
         rows = rows.limit(limit)
     return attach_totals(rows, total)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
+
+    For CPU-heavy per-row work (JSON decoding) on an input stored as a few
+    unsplittable files. Large inputs already scan as many partitions and are
+    returned unchanged, so they pay no extra shuffle; so are streams, whose
+    micro-batches are split by their source.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

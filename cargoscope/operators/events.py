@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargoscope.functions.columns import blank, is_live
-from cargoscope.functions.frames import attach_totals
+from cargoscope.functions.frames import attach_totals, spread
 
 # The fifteen envelope types the bus carries.
 EVENT_TYPES = (
@@ -39,12 +39,9 @@ def _field(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "variant")
 
 
-def _is_string(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
-
-
 def _as_string(v: Column) -> Column:
-    return F.when(_is_string(v), F.variant_get(v, "$", "string"))
+    """The text of a JSON string value; NULL for any other type or when absent."""
+    return F.when(F.to_json(v).startswith('"'), F.variant_get(v, "$", "string"))
 
 
 def decode_events(raw: DataFrame, with_body: bool = False) -> DataFrame:
@@ -56,21 +53,25 @@ def decode_events(raw: DataFrame, with_body: bool = False) -> DataFrame:
     ``unknown_type``. ``data`` keeps the payload object as JSON text.
     ``with_body`` keeps the raw text as ``body`` (for quarantine and for
     choosing among repeats of one id).
+
+    The body is parsed once; field types are told apart by the first
+    character of each field's own (small) JSON text, which is much cheaper
+    than deriving a schema for the whole envelope.
     """
-    v = F.try_parse_json("body")
-    d = raw.select("subject", "received_at", "body", v.alias("_v"))
-    is_obj = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
-    eid = _as_string(_field(F.col("_v"), "$.id"))
-    etype = _as_string(_field(F.col("_v"), "$.type"))
-    src = _as_string(_field(F.col("_v"), "$.source"))
-    ts_text = _as_string(_field(F.col("_v"), "$.timestamp"))
-    ts = F.when(ts_text.rlike(ISO_TIMESTAMP), F.try_to_timestamp(ts_text))
-    data_v = _field(F.col("_v"), "$.data")
-    data_ok = F.coalesce(F.schema_of_variant(data_v).startswith("OBJECT"), F.lit(False))
+    d = spread(raw).select("subject", "received_at", "body", F.try_parse_json("body").alias("_v"))
+    is_obj = F.col("_v").isNotNull() & F.ltrim("body").startswith("{")
     d = d.select("subject", "received_at", "body", is_obj.alias("_obj"),
-                 F.when(is_obj, eid).alias("event_id"), F.when(is_obj, etype).alias("event_type"),
-                 F.when(is_obj, src).alias("source"), F.when(is_obj, ts).alias("event_time"),
-                 F.when(is_obj & data_ok, F.to_json(data_v)).alias("data"))
+                 *[_field(F.col("_v"), f"$.{f}").alias(f"_{f}")
+                   for f in ("id", "type", "source", "timestamp", "data")])
+    ts_text = _as_string(F.col("_timestamp"))
+    data_text = F.to_json("_data")
+    d = d.select("subject", "received_at", "body", "_obj",
+                 F.when(F.col("_obj"), _as_string(F.col("_id"))).alias("event_id"),
+                 F.when(F.col("_obj"), _as_string(F.col("_type"))).alias("event_type"),
+                 F.when(F.col("_obj"), _as_string(F.col("_source"))).alias("source"),
+                 F.when(F.col("_obj") & ts_text.rlike(ISO_TIMESTAMP), F.try_to_timestamp(ts_text))
+                 .alias("event_time"),
+                 F.when(F.col("_obj") & data_text.startswith("{"), data_text).alias("data"))
     reason = (F.when(~F.col("_obj"), "not_json")
               .when(F.col("event_id").isNull() | (F.col("event_id") == "") | F.col("event_type").isNull()
                     | (F.col("event_type") == ""), "missing_field")
@@ -78,8 +79,13 @@ def decode_events(raw: DataFrame, with_body: bool = False) -> DataFrame:
               .when(F.col("data").isNull(), "bad_data")
               .when(~F.col("event_type").isin(*EVENT_TYPES), "unknown_type"))
     extra = ["body"] if with_body else []
-    return d.select("subject", "received_at", "event_id", "event_type", "source", "event_time",
-                    "data", reason.isNull().alias("valid"), reason.alias("reject_reason"), *extra)
+    cols = [F.col(c) for c in ("subject", "received_at", "event_id", "event_type", "source",
+                               "event_time", "data")]
+    row = F.struct(*cols, reason.isNull().alias("valid"), reason.alias("reject_reason"),
+                   *[F.col(c) for c in extra])
+    # The decoded row comes out of a generator, so later filters on its fields
+    # cannot be pushed below it and re-derive (re-parse) them per reference.
+    return d.select(F.inline(F.array(row)))
 
 
 def rejected_events(raw: DataFrame) -> DataFrame:
@@ -109,8 +115,7 @@ def payload(path: str, type_: str = "string") -> Column:
 
 
 def _text_payload(path: str) -> Column:
-    v = F.try_variant_get(F.try_parse_json("data"), path, "variant")
-    return _as_string(v)
+    return _as_string(F.try_variant_get(F.try_parse_json("data"), path, "variant"))
 
 
 # Metric and source of each bus subject that moves a live metric.
