@@ -274,3 +274,20 @@ def compare_periods(orders: DataFrame, shipments: DataFrame, stock: DataFrame,
         .otherwise("flat").alias("direction"),
         F.when(F.abs("percent_change") >= major, "major")
         .when(F.abs("percent_change") >= minor, "minor").otherwise("noise").alias("significance"))
+
+
+def logistics_summary(daily: DataFrame, start=None, end=None) -> DataFrame:
+    """One row over the logistics rollup range: summed counts, delivery-weighted hours, on-time rate.
+
+    Hours are weighted by each day's deliveries using the stored (rounded)
+    daily means.
+    """
+    r = date_filter(daily, start, end)
+    agg = r.agg(F.sum("total_shipments").alias("t"), F.sum("delivered_count").alias("d"),
+                F.sum("failed_count").alias("f"),
+                F.sum(F.col("avg_delivery_hours") * F.col("delivered_count")).alias("hd"))
+    return agg.select(F.coalesce("t", F.lit(0)).cast("long").alias("total_shipments"),
+                      F.coalesce("d", F.lit(0)).cast("long").alias("delivered_count"),
+                      F.coalesce("f", F.lit(0)).cast("long").alias("failed_count"),
+                      ratio("hd", "d").alias("avg_delivery_hours"),
+                      (ratio("d", "t") * F.lit(100.0)).alias("on_time_rate"))

@@ -16,6 +16,7 @@ JOBS = {
     "masked_tracking": logistics.masked_tracking,
     "current_locations": logistics.current_locations,
     "rollup_refresh": sales.rollup_refresh,
+    "logistics_summary": sales.logistics_summary,
     "sales_rollup_range": sales.sales_rollup_range,
     "sales_summary": sales.sales_summary,
     "sales_trends_weekly": sales.sales_trends_weekly,

@@ -18,6 +18,12 @@ def rollup_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sl.daily_rollup(t.customer_order(), t.shipment())
 
 
+def logistics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipment counts, delivery-weighted mean hours and on-time rate over the whole rollup."""
+    t = tables(spark, tables_dir)
+    return sl.logistics_summary(sl.logistics_part(sl.daily_rollup(t.customer_order(), t.shipment())))
+
+
 def sales_rollup_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily net sales for 2026-04-01 .. 2026-06-30 in date order."""
     daily = sl.sales_daily(tables(spark, tables_dir).customer_order())
