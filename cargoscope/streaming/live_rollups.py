@@ -63,11 +63,20 @@ def finish_rows(totals: DataFrame, kind: str) -> DataFrame:
                          .alias("on_time_rate"))
 
 
-def start_live_rollup(raw: DataFrame, kind: str, rollup_path: str, checkpoint: str,
+def start_live_rollup(raw: DataFrame, kind: str, rollup_path: str, checkpoint: str | None = None,
                       available_now: bool = True) -> StreamingQuery:
-    """Start the live ``sales`` or ``logistics`` rollup, upserting changed days into ``rollup_path``."""
+    """Start the live ``sales`` or ``logistics`` rollup, upserting changed days into ``rollup_path``.
+
+    Without an explicit ``checkpoint`` the stream keeps its progress and
+    state under the cluster's shared ``spark.checkpoint.dir``.
+    """
     if kind not in KINDS:
         raise ValueError("kind must be 'sales' or 'logistics'")
+    if checkpoint is None:
+        shared = raw.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not shared:
+            raise ValueError("pass a checkpoint folder or set spark.checkpoint.dir")
+        checkpoint = f"{shared.rstrip('/')}/live_{kind}_daily"
 
     def write(batch: DataFrame, _epoch: int) -> None:
         upsert_by_date(finish_rows(batch, kind), rollup_path)
