@@ -60,3 +60,27 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def exact_median(df: DataFrame, key: str, value: str, out: str = "median") -> DataFrame:
+    """Interpolated median of ``value`` per ``key`` (as ``percentile_cont(0.5)``), skew-proof.
+
+    No key's values are gathered in one buffer or sorted in one task: rows
+    are range-partitioned by (key, value), so a hot key spans many
+    partitions in value order; each row's rank within its key is its rank
+    within (partition, key) plus the key's row counts in earlier partitions,
+    and only the one or two middle ranks are kept.
+    """
+    n = df.groupBy(key).agg(F.count(value).alias("_n"))
+    r = (df.select(key, value).filter(F.col(value).isNotNull())
+         .repartitionByRange(key, value).withColumn("_pid", F.spark_partition_id()))
+    counts = r.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", key, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    ranked = (r.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid", key).orderBy(value)))
+              .join(offsets, ["_pid", key]).withColumn("_rank", F.col("_off") + F.col("_rn") - 1)
+              .join(n, key))
+    lo = F.floor((F.col("_n") - 1) / 2)
+    hi = F.ceil((F.col("_n") - 1) / 2)
+    mid = ranked.filter((F.col("_rank") == lo) | (F.col("_rank") == hi))
+    return mid.groupBy(key).agg(((F.min(value) + F.max(value)) / 2).alias(out))

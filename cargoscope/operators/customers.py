@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cargoscope.functions.columns import (
     MICROS_PER_DAY, as_date, as_datetime, is_live, is_net_order, micros_between, utc_ts,
     whole_days_between, within_days)
-from cargoscope.functions.frames import top_per_group
+from cargoscope.functions.frames import exact_median, top_per_group
 from cargoscope.operators.sales import DEC, net_lines
 
 CUSTOMER = "customer_name"
@@ -76,7 +76,8 @@ def customer_churn(orders: DataFrame, as_of, new_days: int = 90) -> DataFrame:
     ``median_gap_days`` is the interpolated median of the gaps between
     consecutive orders (0 without gaps); ``churn_risk_score`` is
     ``1 - exp(-days_since_last / median_gap_days / 2)`` clamped to [0, 1], and
-    0 when the median gap is 0.
+    0 when the median gap is 0. The median is exact and never gathers one
+    customer's gaps in one place (see ``exact_median``).
     """
     as_of_ts = utc_ts(as_datetime(as_of))
     o = orders.filter(is_net_order())
@@ -86,8 +87,7 @@ def customer_churn(orders: DataFrame, as_of, new_days: int = 90) -> DataFrame:
         F.avg(F.col("total_amount").cast("double")).alias("aov"),
         F.min("created_at").alias("first_order"),
         F.max("created_at").alias("last_order"))
-    med = order_gaps(o).groupBy(CUSTOMER).agg(
-        F.percentile("gap_days", 0.5).alias("median_gap_days"))
+    med = exact_median(order_gaps(o), CUSTOMER, "gap_days", "median_gap_days")
     j = base.join(med, CUSTOMER, "left").withColumn(
         "median_gap_days", F.coalesce("median_gap_days", F.lit(0.0)))
     d = whole_days_between("last_order", as_of_ts)
