@@ -229,3 +229,58 @@ def shipments_after_attempts(shipments: DataFrame, outcomes: DataFrame) -> DataF
                       else F.coalesce(F.col("_n").cast("int"), F.col("delivery_attempts"))
                       .alias("delivery_attempts") if c == "delivery_attempts" else F.col(c)
                       for c in shipments.columns])
+
+
+PATCH_PARTIES = ("recipient", "sender")
+
+
+def _patch_problem(col: str):
+    """Reason a patch value is unacceptable, or NULL: phones need '+' and six characters,
+    e-mails an '@' and a '.'; NULL keeps and '' clears, so both pass."""
+    v = F.col(col)
+    bad_phone = (v != "") & ~(v.startswith("+") & (F.length(v) >= 6)) if col == "phone" else F.lit(False)
+    bad_email = (v != "") & ~(v.contains("@") & v.contains(".")) if col == "email" else F.lit(False)
+    return (F.when(F.coalesce(bad_phone, F.lit(False)), "invalid_phone")
+            .when(F.coalesce(bad_email, F.lit(False)), "invalid_email"))
+
+
+def patch_addresses(shipments: DataFrame, patches: DataFrame, party: str = "recipient"):
+    """Field-wise patches of a shipment's recipient or sender block.
+
+    ``patches`` has ``patch_id, shipment_id, at`` and any of the address
+    fields. NULL keeps a field, ``''`` clears it. A patch with a bad phone or
+    e-mail, or for a missing or deleted shipment, is rejected whole. Each
+    field takes its latest accepted non-NULL value, so patches combine by
+    aggregation, not by replay. Returns ``(outcomes, patched shipments)``.
+    """
+    if party not in PATCH_PARTIES:
+        raise ValueError("party must be 'recipient' or 'sender'")
+    fields = [f for f in ADDRESS_FIELDS if f in patches.columns]
+    live = shipments.filter(is_live()).select(F.col("id").alias("shipment_id"), F.lit(True).alias("_live"))
+    p = patches.join(live, "shipment_id", "left")
+    reason = F.when(F.col("_live").isNull(), "not_found")
+    for f in fields:
+        reason = reason.when(_patch_problem(f).isNotNull(), _patch_problem(f))
+    p = p.withColumn("reject_reason", reason)
+    outcomes = p.select("patch_id", "shipment_id", "at", F.col("reject_reason").isNull().alias("accepted"),
+                        "reject_reason")
+    ok = p.filter(F.col("reject_reason").isNull())
+    latest = ok.groupBy("shipment_id").agg(*[
+        F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.struct("at", "patch_id"))).alias(f"_{f}")
+        for f in fields])
+    s = shipments.join(latest.withColumnRenamed("shipment_id", "id"), "id", "left")
+    block = F.col(party)
+    merged = F.struct(*[
+        (F.when(F.col(f"_{f}").isNull(), block[f])
+         .when(F.col(f"_{f}") == "", F.lit(None).cast("string"))
+         .otherwise(F.col(f"_{f}")) if f in fields else block[f]).alias(f)
+        for f in ADDRESS_FIELDS])
+    flags = [F.col(f"_{f}").isNotNull() for f in fields]
+    touched = F.lit(False)
+    for flag in flags:
+        touched = touched | F.coalesce(flag, F.lit(False))
+    patched = s.withColumn(party, F.when(touched, merged).otherwise(block)).select(*shipments.columns)
+    return outcomes, patched
+
+
+CARRIER_TYPES = ("ground", "air", "sea", "rail", "express")
