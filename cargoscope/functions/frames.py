@@ -62,15 +62,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def exact_median(df: DataFrame, key: str, value: str, out: str = "median") -> DataFrame:
-    """Interpolated median of ``value`` per ``key`` (as ``percentile_cont(0.5)``), skew-proof.
+def exact_percentile(df: DataFrame, key: str, value: str, p: float, out: str = "percentile") -> DataFrame:
+    """Interpolated percentile ``p`` of ``value`` per ``key`` (as ``percentile_cont``), skew-proof.
 
     No key's values are gathered in one buffer or sorted in one task: rows
     are range-partitioned by (key, value), so a hot key spans many
     partitions in value order; each row's rank within its key is its rank
     within (partition, key) plus the key's row counts in earlier partitions,
-    and only the one or two middle ranks are kept.
+    and only the two ranks around ``p * (n - 1)`` are kept.
     """
+    if not 0.0 <= p <= 1.0:
+        raise ValueError("p must be within [0, 1]")
     n = df.groupBy(key).agg(F.count(value).alias("_n"))
     r = (df.select(key, value).filter(F.col(value).isNotNull())
          .repartitionByRange(key, value).withColumn("_pid", F.spark_partition_id()))
@@ -80,7 +82,14 @@ def exact_median(df: DataFrame, key: str, value: str, out: str = "median") -> Da
     ranked = (r.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid", key).orderBy(value)))
               .join(offsets, ["_pid", key]).withColumn("_rank", F.col("_off") + F.col("_rn") - 1)
               .join(n, key))
-    lo = F.floor((F.col("_n") - 1) / 2)
-    hi = F.ceil((F.col("_n") - 1) / 2)
+    pos = F.lit(float(p)) * (F.col("_n") - 1)
+    lo, hi = F.floor(pos), F.ceil(pos)
     mid = ranked.filter((F.col("_rank") == lo) | (F.col("_rank") == hi))
-    return mid.groupBy(key).agg(((F.min(value) + F.max(value)) / 2).alias(out))
+    g = mid.groupBy(key).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.first("_n").alias("_n"))
+    frac = F.lit(float(p)) * (F.col("_n") - 1) - F.floor(F.lit(float(p)) * (F.col("_n") - 1))
+    return g.select(key, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias(out))
+
+
+def exact_median(df: DataFrame, key: str, value: str, out: str = "median") -> DataFrame:
+    """Interpolated median of ``value`` per ``key``; see ``exact_percentile``."""
+    return exact_percentile(df, key, value, 0.5, out)
