@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargoscope.functions.columns import blank, is_live
+from cargoscope.functions.columns import is_live
 from cargoscope.functions.frames import attach_totals, spread
 
 # The fifteen envelope types the bus carries.
@@ -196,8 +196,8 @@ def event_notifications(decoded: DataFrame) -> DataFrame:
         "event_id", _text_payload("$.user_id").alias("user_id"), _text_payload("$.type").alias("type"),
         F.lit(None).cast("string").alias("entity_id"), _text_payload("$.title").alias("title"),
         _text_payload("$.message").alias("message"), F.col("event_time").alias("created_at"))
-    send = send.filter(~blank("user_id") & (F.col("user_id") != "") & ~blank("type")
-                       & (F.col("type") != ""))
+    send = send.filter(F.col("user_id").isNotNull() & (F.col("user_id") != "")
+                       & F.col("type").isNotNull() & (F.col("type") != ""))
     return generated.unionByName(send)
 
 
