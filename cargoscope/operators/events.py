@@ -323,15 +323,40 @@ def auto_shipments(decoded: DataFrame, shipments: DataFrame, orders: DataFrame,
                     "recipient_name"))
 
 
-def shipment_created_events(new_shipments: DataFrame) -> DataFrame:
-    """A ``logistics.shipment_created`` envelope per new shipment, keyed by the order."""
-    data = F.to_json(F.struct(F.col("order_id"), F.col("carrier_id"), F.col("status"),
-                              F.col("tracking_number")))
-    eid = F.md5(F.concat(F.lit("shipment_created:"), F.col("order_id")))
-    return new_shipments.select(
-        F.lit("logistics.shipment_created").alias("subject"),
-        F.to_json(F.struct(eid.alias("id"), F.lit("logistics.shipment_created").alias("type"),
-                           F.lit("logistics-service").alias("source"),
-                           F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-                           .alias("timestamp"),
-                           F.parse_json(data).alias("data"))).alias("body"))
+def envelopes(df: DataFrame, subject: str, key_cols, data_cols, at: str, source: str) -> DataFrame:
+    """Rows as bus messages ``(subject, received_at, body)`` with envelope ``{id, type, source,
+    timestamp, data}``.
+
+    The envelope id is derived from the subject and the row's key, so
+    re-emitting the same change yields the same id and consumers drop it as
+    a repeat.
+    """
+    key = F.concat_ws("|", F.lit(subject), *[F.col(c).cast("string") for c in key_cols])
+    hexid = F.md5(key)
+    eid = F.concat_ws("-", *[F.substring(hexid, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
+    ts = F.date_format(F.col(at), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    body = F.to_json(F.struct(eid.alias("id"), F.lit(subject).alias("type"), F.lit(source).alias("source"),
+                              ts.alias("timestamp"), F.struct(*[F.col(c) for c in data_cols]).alias("data")))
+    return df.select(F.lit(subject).alias("subject"), F.col(at).alias("received_at"), body.alias("body"))
+
+
+def order_created_events(orders: DataFrame) -> DataFrame:
+    """``order.created`` per accepted order (``id, customer_name, status, total_amount, item_count, created_at``)."""
+    o = orders.select(F.col("id").alias("order_id"), "customer_name", "status",
+                      F.col("total_amount").cast("double").alias("total_amount"), "item_count", "created_at")
+    return envelopes(o, "order.created", ["order_id"],
+                     ["order_id", "customer_name", "status", "total_amount", "item_count"], "created_at",
+                     "order-service")
+
+
+def low_stock_events(alerts: DataFrame) -> DataFrame:
+    """``inventory.low_stock`` per alert (``movement_id, product_id, warehouse_id, available,
+    min_threshold, at``)."""
+    return envelopes(alerts, "inventory.low_stock", ["movement_id"],
+                     ["product_id", "warehouse_id", "available", "min_threshold"], "at", "inventory-service")
+
+
+def shipment_created_events(new_shipments: DataFrame, at: str = "created_at") -> DataFrame:
+    """``logistics.shipment_created`` per new shipment, keyed by its order."""
+    return envelopes(new_shipments, "logistics.shipment_created", ["order_id"],
+                     ["order_id", "carrier_id", "status", "tracking_number"], at, "logistics-service")

@@ -248,3 +248,23 @@ def test_inventory_snapshot_and_summary(spark):
     s = inventory.inventory_summary(snaps).collect()[0]
     assert (s.total_quantity, s.total_reserved, s.total_available, s.low_stock_count) == (150, 30, 120, 1)
     assert s.turnover_rate == pytest.approx(0.2)
+
+
+def test_emitted_envelopes_decode_back_exactly(spark):
+    # Made-up accepted orders and low-stock alerts.
+    orders = spark.createDataFrame(
+        [("o1", "Ann", "pending", decimal.Decimal("12.50"), 2, D0), ("o2", "Bo", "pending", decimal.Decimal("3.00"), 1, D0)],
+        "id string, customer_name string, status string, total_amount decimal(12,2), item_count long, "
+        "created_at timestamp")
+    alerts = spark.createDataFrame([("m1", "p1", "w1", 3, 10, D0)],
+                                   "movement_id string, product_id string, warehouse_id string, available int, "
+                                   "min_threshold int, at timestamp")
+    raw = events.order_created_events(orders).unionByName(events.low_stock_events(alerts))
+    raw = raw.unionByName(events.order_created_events(orders.limit(1)))
+    dec = events.decode_events(raw, with_body=True)
+    rows = dec.collect()
+    assert all(r.valid for r in rows) and len({r.event_id for r in rows}) == 3
+    live = {r.date: (r.total_orders, float(r.total_revenue)) for r in events.live_sales_daily(dec).collect()}
+    assert live == {D0.date(): (2, 15.5)}
+    notes = sorted((r.type, r.entity_id) for r in events.event_notifications(dec).collect())
+    assert notes == [("low_stock", "p1"), ("order_created", "o1"), ("order_created", "o2")]

@@ -58,3 +58,24 @@ def test_stream_with_restart_equals_batch(spark, kind):
     got = sorted(tuple(norm(v) for v in r) for r in read_rollup(spark, out).select(*cols).collect())
     want = sorted(tuple(norm(v) for v in r) for r in batch.collect())
     assert len(want) > 0 and got == want
+
+
+@pytest.mark.parametrize("feed", ["metric_changes", "role_feed", "notifications"])
+def test_event_feed_stream_equals_batch(spark, feed):
+    from cargoscope.streaming.feeds import FEEDS, start_event_feed
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    work = tempfile.mkdtemp(prefix="event-feed-")
+    staged, inbox = os.path.join(work, "staged"), os.path.join(work, "inbox")
+    os.makedirs(staged)
+    os.makedirs(inbox)
+    files = split_capture(src, staged, 3)
+    ckpt, out = os.path.join(work, "checkpoint"), os.path.join(work, "feed")
+    for batch in (files[:2], files[2:] + [os.path.join(staged, "staged-repeat.parquet")]):
+        for name in batch:
+            os.link(name, os.path.join(inbox, os.path.basename(name)))
+        start_event_feed(bus_stream(spark, inbox, files_per_batch=1), feed, out, ckpt).awaitTermination()
+    want_df = FEEDS[feed](events.decode_events(read_table(spark, src, "bus_event"), with_body=True))
+    cols = [c for c in want_df.columns if c not in ("title", "message")]
+    got = sorted(tuple(norm(v) for v in r) for r in spark.read.parquet(out).select(*cols).collect())
+    want = sorted(tuple(norm(v) for v in r) for r in want_df.select(*cols).collect())
+    assert len(want) > 0 and got == want
