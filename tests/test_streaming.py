@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cargoscope.operators import events
 from cargoscope.sources.sinks import read_rollup
@@ -79,3 +80,59 @@ def test_event_feed_stream_equals_batch(spark, feed):
     got = sorted(tuple(norm(v) for v in r) for r in spark.read.parquet(out).select(*cols).collect())
     want = sorted(tuple(norm(v) for v in r) for r in want_df.select(*cols).collect())
     assert len(want) > 0 and got == want
+
+
+def test_low_stock_alert_stream_equals_batch(spark):
+    from cargoscope.operators import ledger
+    from cargoscope.sources.tables import SCHEMAS
+    from cargoscope.streaming.stock import start_low_stock_alerts
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    work = tempfile.mkdtemp(prefix="stock-stream-")
+    inbox = os.path.join(work, "ledger")
+    os.makedirs(inbox)
+    t = pq.read_table(os.path.join(src, "stock_movement.parquet")).sort_by([("created_at", "ascending"),
+                                                                            ("id", "ascending")])
+    n = t.num_rows
+    stock = read_table(spark, src, "stock")
+    out, evs, ckpt = (os.path.join(work, x) for x in ("alerts", "events", "checkpoint"))
+    for part in range(3):
+        pq.write_table(t.slice(part * n // 3, (part + 1) * n // 3 - part * n // 3),
+                       os.path.join(inbox, f"part-{part}.parquet"))
+        stream = (spark.readStream.schema(SCHEMAS["stock_movement"]).option("maxFilesPerTrigger", 1)
+                  .parquet(inbox))
+        start_low_stock_alerts(stream, stock, out, evs, ckpt).awaitTermination()
+    want = ledger.low_stock_alerts(ledger.replay_stock(stock, read_table(spark, src, "stock_movement")))
+    got = spark.read.parquet(out).select(*want.columns)
+    assert rows_of(got) == rows_of(want) and len(rows_of(want)) > 0
+    decoded = events.decode_events(spark.read.parquet(evs).drop("epoch"))
+    assert decoded.filter(~F.col("valid")).count() == 0 and decoded.count() == got.count()
+
+
+def rows_of(df):
+    return sorted(tuple(norm(v) for v in r) for r in df.collect())
+
+
+def test_auto_shipment_stream_creates_each_shipment_once(spark):
+    from cargoscope.streaming.shipments import start_auto_shipments
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    work = tempfile.mkdtemp(prefix="auto-ship-")
+    staged, inbox = os.path.join(work, "staged"), os.path.join(work, "inbox")
+    os.makedirs(staged)
+    os.makedirs(inbox)
+    files = split_capture(src, staged, 3)
+    # Keep half of the stored shipments so that some confirmed orders lack one.
+    ships = read_table(spark, src, "shipment").filter(F.col("order_id") < "8")
+    orders, carriers = read_table(spark, src, "customer_order"), read_table(spark, src, "carrier")
+    out, evs, ckpt = (os.path.join(work, x) for x in ("new", "events", "checkpoint"))
+    for batch in (files[:1], files[1:] + [os.path.join(staged, "staged-repeat.parquet")], []):
+        for name in batch:
+            os.link(name, os.path.join(inbox, os.path.basename(name)))
+        start_auto_shipments(bus_stream(spark, inbox, files_per_batch=1), ships, orders, carriers,
+                             out, evs, ckpt).awaitTermination()
+    got = spark.read.parquet(out)
+    want = events.auto_shipments(events.decode_events(read_table(spark, src, "bus_event"), with_body=True),
+                                 ships, orders, carriers)
+    assert got.count() == got.select("order_id").distinct().count() > 0
+    assert rows_of(got.select("order_id", "carrier_id", "recipient_name")) == rows_of(
+        want.select("order_id", "carrier_id", "recipient_name"))
+    assert spark.read.parquet(evs).count() == got.count()
