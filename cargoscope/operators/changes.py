@@ -68,7 +68,6 @@ def bulk_order_status(orders: DataFrame, ids: DataFrame, status: str,
     ok = found & order_move_allowed("previous_status", F.lit(status))
     outcome = F.when(~found, "not_found").when(~ok, "invalid_transition").otherwise("success")
     use_note = note is not None and note.strip() != ""
-    reason = F.when(ok, F.lit(note)) if use_note else F.lit(None).cast("string")
     return j.select(
         "order_id", outcome.alias("outcome"), "previous_status",
         F.when(ok, F.lit(status)).otherwise(F.col("previous_status")).alias("new_status"),

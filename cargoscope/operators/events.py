@@ -31,9 +31,6 @@ MILESTONES = ("out_for_delivery", "delivered", "attempted", "returned", "redirec
 # ISO-8601 date-time with seconds and a zone designator or numeric offset.
 ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
-DECODED_COLUMNS = ("subject", "received_at", "event_id", "event_type", "source", "event_time",
-                   "data", "valid", "reject_reason")
-
 
 def _field(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "variant")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargoscope.functions.columns import (
-    as_date, as_datetime, is_live, utc_ts, within_instants)
+    as_date, as_datetime, is_live, within_instants)
 from cargoscope.functions.frames import attach_totals
 from cargoscope.operators.sales import NET_PRODUCT_STATUSES
 
