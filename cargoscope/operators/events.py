@@ -353,6 +353,25 @@ def low_stock_events(alerts: DataFrame) -> DataFrame:
                      ["product_id", "warehouse_id", "available", "min_threshold"], "at", "inventory-service")
 
 
+def order_status_events(outcomes: DataFrame, at: str = "at") -> DataFrame:
+    """``order.status_changed`` per successful status move (``order_id, previous_status, new_status``)."""
+    ok = outcomes.filter((F.col("outcome") == "success") & (F.col("previous_status") != F.col("new_status")))
+    return envelopes(ok, "order.status_changed", ["order_id", "new_status", at],
+                     ["order_id", "previous_status", "new_status"], at, "order-service")
+
+
+def stock_changed_events(replayed: DataFrame, movements: DataFrame) -> DataFrame:
+    """``inventory.stock_changed`` per accepted stock command, with the levels after it."""
+    m = movements.select(F.col("id").alias("movement_id"), F.col("created_at").alias("at"))
+    ok = (replayed.filter("accepted").join(m, "movement_id")
+          .select("movement_id", F.col("type").alias("operation"), "product_id", "warehouse_id",
+                  F.col("quantity_after").alias("quantity"), F.col("reserved_after").alias("reserved"),
+                  (F.col("quantity_after") - F.col("reserved_after")).alias("available"), "at"))
+    return envelopes(ok, "inventory.stock_changed", ["movement_id"],
+                     ["operation", "product_id", "warehouse_id", "quantity", "reserved", "available"], "at",
+                     "inventory-service")
+
+
 def shipment_created_events(new_shipments: DataFrame, at: str = "created_at") -> DataFrame:
     """``logistics.shipment_created`` per new shipment, keyed by its order."""
     return envelopes(new_shipments, "logistics.shipment_created", ["order_id"],

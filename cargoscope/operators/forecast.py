@@ -230,3 +230,24 @@ def backtest(series: DataFrame, methods=("linear", "rolling", "holt"), by=(),
     conf = (F.when(F.col("mape") <= 15, "high").when(F.col("mape") <= 30, "medium")
             .otherwise("low"))
     return _unkeyed(out.select(*keys, "method", "mape", conf.alias("confidence"), "backtested"), by)
+
+
+def forecast_auto(series: DataFrame, horizon=14, by=(), switch_above: float = 30.0) -> DataFrame:
+    """Forecast with linear trend unless its backtest MAPE exceeds ``switch_above``.
+
+    Then the backtested method with the lowest MAPE is used (ties keep the
+    order linear, rolling, holt). Rows carry the ``method`` chosen per series.
+    """
+    series, keys = _keyed(series, by)
+    order = F.create_map(*[x for i, m in enumerate(METHODS) for x in (F.lit(m), F.lit(i))])
+    bt = backtest(series, by=keys).withColumn("_o", F.element_at(order, F.col("method")))
+    linear = bt.filter(F.col("method") == "linear").select(
+        *keys, ((F.col("mape") > switch_above) & F.col("backtested")).alias("_switch"))
+    best = (bt.filter("backtested").groupBy(*keys)
+            .agg(F.min_by("method", F.struct("mape", "_o")).alias("_best")))
+    choice = linear.join(best, keys, "left").select(
+        *keys, F.when(F.col("_switch"), F.coalesce("_best", F.lit("linear"))).otherwise(F.lit("linear"))
+        .alias("method"))
+    parts = [fn(series, horizon, by=keys).withColumn("method", F.lit(name)) for name, fn in METHODS.items()]
+    allf = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return _unkeyed(allf.join(choice, [*keys, "method"], "inner"), by)

@@ -72,15 +72,24 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Timestamp text in JSON and CSV tables: ISO-8601 with microseconds and offset.
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_table(spark: SparkSession, location: str, name: str,
                fmt: str = "parquet") -> DataFrame:
-    """Read ``name`` from ``location`` (a folder of ``<name>.<fmt>``) with its schema."""
+    """Read ``name`` from ``location`` (a folder of ``<name>.<fmt>``) with its schema.
+
+    JSON and CSV tables carry nested blocks as JSON objects (JSON only) and
+    timestamps as ISO-8601 text with microseconds.
+    """
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}")
     reader = spark.read.schema(SCHEMAS[name])
     path = f"{location.rstrip('/')}/{name}.{fmt}"
     if fmt == "parquet":
         return reader.parquet(path)
+    reader = reader.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
     if fmt == "json":
         return reader.json(path)
     if fmt == "csv":
@@ -88,6 +97,20 @@ def read_table(spark: SparkSession, location: str, name: str,
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def write_table(df: DataFrame, location: str, name: str, fmt: str = "parquet") -> None:
+    """Write a table so that ``read_table`` reads it back exactly (new folder only)."""
+    path = f"{location.rstrip('/')}/{name}.{fmt}"
+    w = df.write.mode("errorifexists")
+    if fmt == "parquet":
+        w.parquet(path)
+    elif fmt == "json":
+        w.option("timestampFormat", TEXT_TIMESTAMP_FORMAT).json(path)
+    elif fmt == "csv":
+        w.option("timestampFormat", TEXT_TIMESTAMP_FORMAT).option("header", "true").csv(path)
+    else:
+        raise ValueError(f"unsupported format {fmt!r}")
+
+
 class Tables:
     """Lazy accessors for the tables stored under one folder."""
 
