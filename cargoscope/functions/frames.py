@@ -10,7 +10,9 @@ def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Append the columns of ``totals`` (a global aggregate: exactly one row) to every row.
 
     A global aggregate always has exactly one row, so broadcasting it is
-    bounded by construction; this is the DataFrame form of a scalar subquery.
+    bounded by construction; this is the DataFrame form of a scalar subquery
+    and plans as a broadcast nested-loop join against that single row, so it
+    never pairs rows of two data-sized inputs.
     """
     return df.join(F.broadcast(totals), how="cross")
 
