@@ -64,34 +64,60 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+def rank_within(df: DataFrame, key: str, order: list[str], rank: str = "_rank") -> DataFrame:
+    """``df`` with the 0-based rank of each row within ``key`` by ``order``, skew-proof.
+
+    Rows are range-partitioned by (key, order), so a hot key spans many
+    partitions in order; a row's rank is its row number within (partition,
+    key) plus the key's row counts in earlier partitions. No key is sorted
+    in one task. The partition id is kept as ``_pid``.
+    """
+    r = df.repartitionByRange(key, *order).withColumn("_pid", F.spark_partition_id())
+    counts = r.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", key, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_pid", key).orderBy(*order)
+    return (r.withColumn("_rn", F.row_number().over(within)).join(offsets, ["_pid", key])
+            .withColumn(rank, F.col("_off") + F.col("_rn") - 1).drop("_rn", "_off"))
+
+
 def exact_percentile(df: DataFrame, key: str, value: str, p: float, out: str = "percentile") -> DataFrame:
     """Interpolated percentile ``p`` of ``value`` per ``key`` (as ``percentile_cont``), skew-proof.
 
-    No key's values are gathered in one buffer or sorted in one task: rows
-    are range-partitioned by (key, value), so a hot key spans many
-    partitions in value order; each row's rank within its key is its rank
-    within (partition, key) plus the key's row counts in earlier partitions,
-    and only the two ranks around ``p * (n - 1)`` are kept.
+    Uses ``rank_within``, so no key's values are gathered in one buffer or
+    sorted in one task; only the two ranks around ``p * (n - 1)`` are kept.
     """
     if not 0.0 <= p <= 1.0:
         raise ValueError("p must be within [0, 1]")
     n = df.groupBy(key).agg(F.count(value).alias("_n"))
-    r = (df.select(key, value).filter(F.col(value).isNotNull())
-         .repartitionByRange(key, value).withColumn("_pid", F.spark_partition_id()))
-    counts = r.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", key, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
-    ranked = (r.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid", key).orderBy(value)))
-              .join(offsets, ["_pid", key]).withColumn("_rank", F.col("_off") + F.col("_rn") - 1)
-              .join(n, key))
+    ranked = rank_within(df.select(key, value).filter(F.col(value).isNotNull()), key, [value]).join(n, key)
     pos = F.lit(float(p)) * (F.col("_n") - 1)
-    lo, hi = F.floor(pos), F.ceil(pos)
-    mid = ranked.filter((F.col("_rank") == lo) | (F.col("_rank") == hi))
+    mid = ranked.filter((F.col("_rank") == F.floor(pos)) | (F.col("_rank") == F.ceil(pos)))
     g = mid.groupBy(key).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.first("_n").alias("_n"))
     frac = F.lit(float(p)) * (F.col("_n") - 1) - F.floor(F.lit(float(p)) * (F.col("_n") - 1))
     return g.select(key, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias(out))
 
 
+def probe_unique(df: DataFrame, key: str, code: str, tiebreak: str, out: str = "_unique") -> DataFrame:
+    """Unique integer codes per ``key``: each row keeps its ``code`` unless taken, else the next free.
+
+    Linear probing in (code, tiebreak) order, exact and without a per-key
+    sort in one task: with rank ``i`` and ``v_j = code_j - j``, the assigned
+    code is ``i + max(v_j for j <= i)``, which is at least the row's own code
+    and strictly increasing, hence unique. The running maximum is taken
+    within each range partition and carried over from earlier partitions.
+    """
+    r = rank_within(df, key, [code, tiebreak]).withColumn("_v", F.col(code) - F.col("_rank"))
+    run = Window.partitionBy("_pid", key).orderBy("_rank").rowsBetween(Window.unboundedPreceding, 0)
+    r = r.withColumn("_m", F.max("_v").over(run))
+    pmax = r.groupBy("_pid", key).agg(F.max("_v").alias("_pm"))
+    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    pmax = pmax.select("_pid", key, F.max("_pm").over(earlier).alias("_prev"))
+    r = r.join(pmax, ["_pid", key])
+    best = F.when(F.col("_prev").isNull(), F.col("_m")).otherwise(F.greatest("_m", "_prev"))
+    return r.withColumn(out, F.col("_rank") + best).drop("_pid", "_rank", "_v", "_m", "_prev")
+
+
 def exact_median(df: DataFrame, key: str, value: str, out: str = "median") -> DataFrame:
     """Interpolated median of ``value`` per ``key``; see ``exact_percentile``."""
     return exact_percentile(df, key, value, 0.5, out)

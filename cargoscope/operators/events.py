@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargoscope.functions.columns import is_live
-from cargoscope.functions.frames import attach_totals, spread
+from cargoscope.functions.frames import attach_totals, probe_unique, spread
 
 # The fifteen envelope types the bus carries.
 EVENT_TYPES = (
@@ -282,22 +282,20 @@ def confirmed_orders(decoded: DataFrame) -> DataFrame:
         F.min("event_time").alias("confirmed_at"))
 
 
-def _tracking(order_id: Column, year: Column, attempt: int) -> Column:
-    code = F.upper(F.substring(F.md5(F.concat(order_id, F.lit(f"#{attempt}") if attempt else F.lit(""))),
-                               1, 6))
-    return F.concat(F.lit("CO-"), year.cast("string"), F.lit("-"), code)
+HEX6 = 16 ** 6
 
 
 def auto_shipments(decoded: DataFrame, shipments: DataFrame, orders: DataFrame,
-                   carriers: DataFrame, rounds: int = 4) -> DataFrame:
+                   carriers: DataFrame) -> DataFrame:
     """One new ``label_created`` shipment per order confirmed on the bus without a live shipment.
 
     The carrier is picked among active carriers by a hash of the order id
     (carriers numbered by id, a small fixed dimension). Tracking numbers are
-    ``CO-<year>-<6 hex of md5(order id)>``; codes that collide within a year
-    are re-derived from a salted hash, keeping the smallest order id, for a
-    few rounds (the 6-hex space holds about 16.7 million codes per year).
-    Repeated confirmations and repeated envelopes change nothing.
+    ``CO-<year>-<6 hex>``: the code starts from the first six hex digits of
+    md5(order id) and a code already taken that year moves to the next free
+    one (exact linear probing, see ``probe_unique``); the space holds about
+    16.7 million codes per year. Repeated confirmations and repeated
+    envelopes change nothing.
     """
     todo = confirmed_orders(decoded).join(
         shipments.filter(is_live()).select("order_id"), "order_id", "left_anti")
@@ -307,13 +305,11 @@ def auto_shipments(decoded: DataFrame, shipments: DataFrame, orders: DataFrame,
     picked = (attach_totals(todo, n).filter(F.col("_n") > 0)
               .withColumn("_idx", F.pmod(F.xxhash64("order_id"), F.col("_n")).cast("int"))
               .join(numbered, "_idx", "inner"))
-    year = F.year("confirmed_at")
-    s = picked.withColumn("tracking_number", _tracking(F.col("order_id"), year, 0))
-    for attempt in range(1, rounds):
-        w = Window.partitionBy("tracking_number").orderBy("order_id")
-        clash = F.row_number().over(w) > 1
-        s = s.withColumn("tracking_number", F.when(clash, _tracking(F.col("order_id"), year, attempt))
-                         .otherwise(F.col("tracking_number")))
+    s = picked.select("order_id", "carrier_id", F.year("confirmed_at").alias("_year"),
+                      F.conv(F.substring(F.md5("order_id"), 1, 6), 16, 10).cast("long").alias("_h"))
+    s = probe_unique(s, "_year", "_h", "order_id", "_code")
+    code = F.lpad(F.upper(F.hex(F.pmod(F.col("_code"), F.lit(HEX6)))), 6, "0")
+    s = s.withColumn("tracking_number", F.concat(F.lit("CO-"), F.col("_year").cast("string"), F.lit("-"), code))
     names = orders.groupBy(F.col("id").alias("order_id")).agg(F.min("customer_name").alias("recipient_name"))
     return (s.join(names, "order_id", "left")
             .select("order_id", F.lit("label_created").alias("status"), "carrier_id", "tracking_number",

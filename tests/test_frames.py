@@ -29,3 +29,18 @@ def test_top_per_group_and_page(spark):
     assert [(r.g, r.i, r.total_count) for r in p] == [("a", 8, 20), ("b", 8, 20), ("a", 7, 20)]
     with pytest.raises(ValueError):
         page(df, [F.col("i")], limit=0)
+
+
+def test_probe_unique_matches_sequential_linear_probing(spark):
+    from cargoscope.functions.frames import probe_unique
+    rng = random.Random(3)
+    rows = [("hot" if rng.random() < 0.7 else "cold", rng.randrange(40), f"id{i:04d}") for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, c long, t string").repartition(5)
+    got = {(r.k, r.t): r.code for r in probe_unique(df, "k", "c", "t", "code").collect()}
+    want = {}
+    for k in ("hot", "cold"):
+        last = None
+        for c, t in sorted((c, t) for kk, c, t in rows if kk == k):
+            code = c if last is None else max(c, last + 1)
+            want[(k, t)] = last = code
+    assert got == want
