@@ -58,9 +58,10 @@ def apply_dimension_changes(table: str, current: DataFrame, changes: DataFrame)
     ch = changes.withColumn("check", _field_checks(table, changes))
     if u:
         # Updates and deletes belong to the fold of the row's value: stored rows first, then creates.
-        known = cur.groupBy("id").agg(F.first("uval").alias("_ku")).unionByName(
-            changes.filter(F.col("op") == "create").groupBy("id").agg(F.min(u).alias("_ku")))
-        known = known.groupBy("id").agg(F.first("_ku", ignorenulls=True).alias("_ku"))
+        # A stored row's value wins over a create's; min() keeps the pick deterministic.
+        known = cur.groupBy("id").agg(F.min("uval").alias("_ku"), F.lit(0).alias("_src")).unionByName(
+            changes.filter(F.col("op") == "create").groupBy("id").agg(F.min(u).alias("_ku"), F.lit(1).alias("_src")))
+        known = known.groupBy("id").agg(F.min_by("_ku", F.struct(F.col("_ku").isNull(), "_src")).alias("_ku"))
         ch = ch.join(known, "id", "left").withColumn(
             "uval", F.when(F.col("op") == "create", F.col(u)).otherwise(F.col("_ku")))
         ch = ch.withColumn("check", F.coalesce(

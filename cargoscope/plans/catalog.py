@@ -89,5 +89,6 @@ JOBS = {
     "unread_counts": notifications.unread_counts,
     "route_notifications": notifications.route_notifications,
     "replay_shipment_commands": logistics.replay_shipment_commands,
+    "shipment_status_drift": logistics.shipment_status_drift,
     "report_export": sales.report_export,
 }

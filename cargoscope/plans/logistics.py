@@ -65,3 +65,10 @@ def replay_shipment_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracking events replayed as commands on each shipment under the shipment state machine."""
     t = tables(spark, tables_dir)
     return ledger.replay_shipments(t.shipment(), ledger.tracking_commands(t.shipment_event()))
+
+
+def shipment_status_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live shipments whose stored status disagrees with the replay of their tracking events."""
+    t = tables(spark, tables_dir)
+    cmds = ledger.tracking_commands(t.shipment_event())
+    return ledger.shipment_status_drift(t.shipment(), ledger.replay_shipments(t.shipment(), cmds), cmds)

@@ -84,3 +84,20 @@ def test_read_table_other_formats_round_trip(spark, sf001, fmt):
         back = read_table(spark, d, name, fmt)
         assert back.schema == df.schema
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_status_drift_agrees_with_the_replay(spark, sf001):
+    from cargoscope.plans import logistics as plans_logistics
+    drift = plans_logistics.shipment_status_drift(spark, sf001)
+    rep = plans_logistics.replay_shipment_commands(spark, sf001)
+    ship = read_table(spark, sf001, "shipment").filter(F.col("deleted_at").isNull())
+    last = {}
+    events_at = {r.id: r.occurred_at for r in read_table(spark, sf001, "shipment_event").collect()}
+    for r in rep.collect():
+        if r.status_after is not None:
+            key = (events_at[r.event_id], r.event_id)
+            if r.shipment_id not in last or key > last[r.shipment_id][0]:
+                last[r.shipment_id] = (key, r.status_after)
+    want = {s.id for s in ship.collect() if s.id in last and last[s.id][1] != s.status}
+    got = {r.shipment_id for r in drift.collect()}
+    assert got == want and len(got) > 0
