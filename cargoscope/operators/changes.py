@@ -141,6 +141,18 @@ def accepted_orders(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
             .withColumn("total_amount", F.col("_t").cast("decimal(12,2)")).drop("_t"))
 
 
+def accepted_items(lines: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Lines of accepted submissions with ``subtotal = quantity * unit_price``."""
+    ok = outcomes.filter("accepted").select("order_id")
+    return reconciled_lines(lines.join(ok, "order_id", "left_semi"))
+
+
+def rejected_orders(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Rejected submissions with their reason, for a quarantine table."""
+    bad = outcomes.filter(~F.col("accepted")).select(F.col("order_id").alias("id"), "reject_reason")
+    return orders.join(bad, "id", "inner")
+
+
 DEFAULT_REASSIGN_STATUSES = ("created", "label_created", "awaiting_pickup", "picked_up",
                              "in_transit", "at_hub")
 

@@ -285,6 +285,40 @@ def confirmed_orders(decoded: DataFrame) -> DataFrame:
 HEX6 = 16 ** 6
 
 
+def create_shipments(requests: DataFrame, carriers: DataFrame) -> DataFrame:
+    """New ``label_created`` shipments for requests (``request_id, order_id, carrier_id, at``).
+
+    A named carrier must exist (else ``unknown_carrier``); a missing one is
+    picked among active carriers by a hash of the order id (carriers numbered
+    by id), and ``no_active_carrier`` when there is none. Accepted requests
+    get a tracking number ``CO-<year>-<6 hex>``, unique per year by exact
+    linear probing. Returns outcomes with the new shipment's columns.
+    """
+    known = carriers.select(F.col("id").alias("carrier_id"), F.lit(True).alias("_known"))
+    active = carriers.filter(F.col("is_active")).select(F.col("id").alias("_pick")).distinct()
+    numbered = active.withColumn("_idx", F.row_number().over(Window.orderBy("_pick")) - 1)
+    n = active.agg(F.count(F.lit(1)).alias("_n"))
+    r = attach_totals(requests.join(known, "carrier_id", "left"), n)
+    r = r.withColumn("_idx", F.when(F.col("carrier_id").isNull() & (F.col("_n") > 0),
+                                    F.pmod(F.xxhash64("order_id"), F.col("_n")).cast("int")))
+    r = r.join(numbered, "_idx", "left").withColumn("carrier_id", F.coalesce("carrier_id", "_pick"))
+    reason = (F.when(F.col("carrier_id").isNull(), "no_active_carrier")
+              .when(F.col("_pick").isNull() & F.col("_known").isNull(), "unknown_carrier"))
+    r = r.withColumn("reject_reason", reason)
+    ok = r.filter(F.col("reject_reason").isNull()).select(
+        "request_id", F.year("at").alias("_year"),
+        F.conv(F.substring(F.md5("order_id"), 1, 6), 16, 10).cast("long").alias("_h"))
+    ok = probe_unique(ok, "_year", "_h", "request_id", "_code")
+    code = F.lpad(F.upper(F.hex(F.pmod(F.col("_code"), F.lit(HEX6)))), 6, "0")
+    ok = ok.select("request_id", F.concat(F.lit("CO-"), F.col("_year").cast("string"), F.lit("-"), code)
+                   .alias("tracking_number"))
+    out = r.join(ok, "request_id", "left")
+    accepted = F.col("reject_reason").isNull()
+    return out.select("request_id", "order_id", accepted.alias("accepted"), "reject_reason",
+                      F.when(accepted, F.col("carrier_id")).alias("carrier_id"),
+                      F.when(accepted, F.lit("label_created")).alias("status"), "tracking_number", "at")
+
+
 def auto_shipments(decoded: DataFrame, shipments: DataFrame, orders: DataFrame,
                    carriers: DataFrame) -> DataFrame:
     """One new ``label_created`` shipment per order confirmed on the bus without a live shipment.

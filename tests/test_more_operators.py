@@ -101,3 +101,30 @@ def test_status_drift_agrees_with_the_replay(spark, sf001):
     want = {s.id for s in ship.collect() if s.id in last and last[s.id][1] != s.status}
     got = {r.shipment_id for r in drift.collect()}
     assert got == want and len(got) > 0
+
+
+def test_create_shipments_checks_and_picks_carriers(spark):
+    carriers = frame(spark, "carrier", [{"id": c, "name": c, "type": "air", "cost_per_km": 1,
+                                         "is_active": c != "off", "created_at": D0, "updated_at": D0}
+                                        for c in ("c1", "c2", "off")])
+    req = spark.createDataFrame([("r1", "o1", "off", D0), ("r2", "o2", None, D0), ("r3", "o3", "ghost", D0)]
+                                + [(f"x{i}", f"o{i}", None, D0) for i in range(4, 40)],
+                                "request_id string, order_id string, carrier_id string, at timestamp")
+    out = {r.request_id: r for r in events.create_shipments(req, carriers).collect()}
+    assert out["r1"].accepted and out["r1"].carrier_id == "off"
+    assert out["r2"].accepted and out["r2"].carrier_id in ("c1", "c2")
+    assert out["r3"].reject_reason == "unknown_carrier" and out["r3"].tracking_number is None
+    codes = [r.tracking_number for r in out.values() if r.accepted]
+    assert len(codes) == len(set(codes)) == 38 and all(c.startswith("CO-2026-") for c in codes)
+
+
+def test_intake_outputs(spark, sf001):
+    orders, lines = read_table(spark, sf001, "customer_order"), read_table(spark, sf001, "order_line")
+    out = changes.order_intake(orders, lines, read_table(spark, sf001, "product"))
+    items = changes.accepted_items(lines, out)
+    bad = changes.rejected_orders(orders, out)
+    assert items.filter(F.col("subtotal") != F.col("quantity") * F.col("unit_price")).count() == 0
+    assert bad.count() == out.filter(~F.col("accepted")).count() > 0
+    totals = {r.order_id: r.total_amount for r in out.filter("accepted").collect()}
+    sums = {r.order_id: r.s for r in items.groupBy("order_id").agg(F.sum("subtotal").alias("s")).collect()}
+    assert totals == sums
