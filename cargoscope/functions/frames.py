@@ -67,18 +67,23 @@ def spread(df: DataFrame) -> DataFrame:
 def rank_within(df: DataFrame, key: str, order: list[str], rank: str = "_rank") -> DataFrame:
     """``df`` with the 0-based rank of each row within ``key`` by ``order``, skew-proof.
 
-    Rows are range-partitioned by (key, order), so a hot key spans many
-    partitions in order; a row's rank is its row number within (partition,
-    key) plus the key's row counts in earlier partitions. No key is sorted
-    in one task. The partition id is kept as ``_pid``.
+    Rows are range-partitioned by (key, order) and sorted within each
+    partition, so a hot key spans many partitions in order and each row's
+    position in its partition is known without another shuffle
+    (``monotonically_increasing_id`` counts rows in partition order). A row's
+    rank is its position after the key's first row in the partition plus the
+    key's row counts in earlier partitions, taken from a small per
+    (partition, key) summary. No key is sorted in one task. The partition id
+    is kept as ``_pid``.
     """
-    r = df.repartitionByRange(key, *order).withColumn("_pid", F.spark_partition_id())
-    counts = r.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_c"))
+    r = (df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+         .withColumn("_pid", F.spark_partition_id()).withColumn("_idx", F.monotonically_increasing_id()))
+    counts = r.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_c"), F.min("_idx").alias("_first"))
     before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", key, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_pid", key).orderBy(*order)
-    return (r.withColumn("_rn", F.row_number().over(within)).join(offsets, ["_pid", key])
-            .withColumn(rank, F.col("_off") + F.col("_rn") - 1).drop("_rn", "_off"))
+    offsets = counts.select("_pid", key, "_first", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    return (r.join(offsets, ["_pid", key])
+            .withColumn(rank, F.col("_off") + F.col("_idx") - F.col("_first"))
+            .drop("_idx", "_first", "_off"))
 
 
 def exact_percentile(df: DataFrame, key: str, value: str, p: float, out: str = "percentile") -> DataFrame:
