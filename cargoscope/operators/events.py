@@ -137,7 +137,12 @@ def _lookup(mapping: dict, key: Column, pick) -> Column:
 
 def metric_change_feed(decoded: DataFrame) -> DataFrame:
     """One metric-change notice per envelope id of the ten metric-moving subjects."""
-    u = unique_events(decoded, METRIC_SOURCES)
+    return metric_changes_of(unique_events(decoded, METRIC_SOURCES))
+
+
+def metric_changes_of(u: DataFrame) -> DataFrame:
+    """Metric-change notices of envelopes already kept to one row per id (batch or stream)."""
+    u = u.filter(F.col("event_type").isin(*METRIC_SOURCES))
     delta = F.when(F.col("event_type") == "order.created",
                    F.coalesce(payload("$.total_amount", "double"), F.lit(0.0))).otherwise(F.lit(0.0))
     return u.select("event_id",
@@ -161,7 +166,12 @@ SEND_TYPE = "events.notifications.send"
 
 def event_notifications(decoded: DataFrame) -> DataFrame:
     """Typed inbox messages for order, stock and shipment events; send requests pass through."""
-    u = unique_events(decoded, [*NOTIFICATION_TYPES, SEND_TYPE])
+    return notifications_of(unique_events(decoded, [*NOTIFICATION_TYPES, SEND_TYPE]))
+
+
+def notifications_of(u: DataFrame) -> DataFrame:
+    """Inbox messages of envelopes already kept to one row per id (batch or stream)."""
+    u = u.filter(F.col("event_type").isin(*NOTIFICATION_TYPES, SEND_TYPE))
     et = F.col("event_type")
     entity = (F.when(et.startswith("order."), _text_payload("$.order_id"))
               .when(et.startswith("inventory."), _text_payload("$.product_id"))
@@ -232,7 +242,11 @@ def role_may_see(role: Column, subject: Column) -> Column:
 
 def role_feed(decoded: DataFrame) -> DataFrame:
     """Each envelope renamed to its feed type and fanned out to the roles allowed to see it."""
-    u = unique_events(decoded)
+    return roles_of(unique_events(decoded))
+
+
+def roles_of(u: DataFrame) -> DataFrame:
+    """Feed rows of envelopes already kept to one row per id (batch or stream)."""
     et = F.col("event_type")
     roles = F.filter(F.array(*[F.lit(r) for r in ROLES]), lambda r: role_may_see(r, et))
     return u.select("event_id", F.explode(roles).alias("role"),

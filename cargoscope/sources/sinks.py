@@ -1,30 +1,34 @@
 """Sinks: keyed upserts of daily rollups, snapshot and append writes, report exports.
 
-Plain Parquet has no MERGE, so an upsert by date writes the rollup
-partitioned by ``date`` and overwrites only the partitions present in the
-new rows (dynamic partition overwrite). Stored dates outside the run keep
-their rows, and rerunning the same rows leaves the table unchanged, which
-makes the write safe to retry. A job never overwrites a path its own plan
-reads: snapshots are written to a new folder.
+No sink deletes or overwrites existing files. Plain Parquet has no MERGE,
+so an upsert by date appends the new rows as a new ``version`` partition and
+readers take the newest row per date: stored dates outside the run keep
+their rows, and rerunning the same rows (or retrying a write) yields the
+same table. Snapshots and exports go to new folders only.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoscope.functions.columns import as_date
 
 
-def upsert_by_date(df: DataFrame, path: str, key: str = "date") -> None:
-    """Insert or replace rows by ``key`` in the date-partitioned table at ``path``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(key).parquet(path))
+def upsert_by_date(df: DataFrame, path: str, version: int | None = None, key: str = "date") -> None:
+    """Insert or replace rows by ``key``: append them as ``version`` (default: now, in ms)."""
+    v = int(time.time() * 1000) if version is None else int(version)
+    df.withColumn("version", F.lit(v).cast("long")).write.mode("append").partitionBy("version").parquet(path)
 
 
-def read_rollup(spark: SparkSession, path: str) -> DataFrame:
-    """A date-partitioned rollup written by ``upsert_by_date``."""
-    return spark.read.parquet(path)
+def read_rollup(spark: SparkSession, path: str, key: str = "date") -> DataFrame:
+    """The current rows of a table written by ``upsert_by_date``: the newest version per key."""
+    df = spark.read.parquet(path)
+    cols = [c for c in df.columns if c not in (key, "version")]
+    latest = df.groupBy(key).agg(F.max_by(F.struct(*cols), "version").alias("_r"))
+    return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -72,11 +76,14 @@ def report_rows(rollups: dict[str, DataFrame], kind: str, start=None, end=None)
 
 def export_report(rollups: dict[str, DataFrame], kind: str, out_dir: str, fmt: str = "csv",
                   start=None, end=None) -> None:
-    """Write each section as its own CSV (with header) or JSON-lines dataset under ``out_dir``."""
+    """Write each section as its own CSV (with header) or JSON-lines dataset under ``out_dir``.
+
+    ``out_dir`` must not hold the sections yet; nothing is replaced.
+    """
     if fmt not in ("csv", "json"):
         raise ValueError("format must be 'csv' or 'json'")
     for section, df in report_rows(rollups, kind, start, end).items():
-        w = df.orderBy("date").write.mode("overwrite")
+        w = df.orderBy("date").write.mode("errorifexists")
         if fmt == "csv":
             w.option("header", "true").csv(f"{out_dir.rstrip('/')}/{section}")
         else:

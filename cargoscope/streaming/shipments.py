@@ -2,10 +2,11 @@
 
 Each micro-batch takes the confirmations it brings (envelope ids already seen
 are dropped by streaming state), leaves out orders that have a live shipment
-or got one from an earlier batch, and writes the new shipments and their
-``logistics.shipment_created`` envelopes to the ``epoch=<batch id>`` partition
-of the sinks. A retried batch ignores its own earlier attempt and rewrites
-its partition, so a stop and restart never creates a second shipment.
+or got one from an earlier batch, and appends the new shipments and their
+``logistics.shipment_created`` envelopes as the ``epoch=<batch id>`` partition
+of the sinks. A batch whose partition is already written (a retry after its
+write committed) writes nothing, so a stop and restart never creates a
+second shipment; nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -35,7 +36,17 @@ def start_auto_shipments(raw: DataFrame, shipments: DataFrame, orders: DataFrame
              .filter(F.col("valid") & (F.col("event_type") == "order.status_changed"))
              .dropDuplicates(["event_id"]))
 
+    def written(path: str, epoch: int) -> bool:
+        try:
+            return spark.read.parquet(path).filter(F.col("epoch") == epoch).limit(1).count() > 0
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return False
+            raise
+
     def write(batch: DataFrame, epoch: int) -> None:
+        if written(out_path, epoch):
+            return
         taken = shipments.select("order_id", "deleted_at")
         if os.path.isdir(out_path) or "://" in out_path:
             try:
@@ -48,12 +59,10 @@ def start_auto_shipments(raw: DataFrame, shipments: DataFrame, orders: DataFrame
         new = ev.auto_shipments(batch, taken, orders, carriers)
         confirmed = ev.confirmed_orders(batch)
         new = new.join(confirmed, "order_id").select(*CREATED_COLUMNS, F.col("confirmed_at").alias("created_at"))
-        new = new.withColumn("epoch", F.lit(epoch))
-        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(out_path)
-        if events_path:
+        new.withColumn("epoch", F.lit(epoch)).write.mode("append").partitionBy("epoch").parquet(out_path)
+        if events_path and not written(events_path, epoch):
             (ev.shipment_created_events(spark.read.parquet(out_path).filter(F.col("epoch") == epoch))
-             .withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(events_path))
+             .withColumn("epoch", F.lit(epoch)).write.mode("append").partitionBy("epoch").parquet(events_path))
 
     w = fresh.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")

@@ -63,24 +63,23 @@ def low_stock_alert_stream(movements: DataFrame, stock: DataFrame) -> DataFrame:
 
 
 def start_low_stock_alerts(movements: DataFrame, stock: DataFrame, out_path: str,
-                           events_path: str | None = None, checkpoint: str | None = None,
-                           available_now: bool = True) -> StreamingQuery:
-    """Write alerts (and, with ``events_path``, their ``inventory.low_stock`` envelopes) per epoch."""
-    if checkpoint is None:
-        shared = movements.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not shared:
-            raise ValueError("pass a checkpoint folder or set spark.checkpoint.dir")
-        checkpoint = f"{shared.rstrip('/')}/low_stock_alerts"
+                           checkpoint: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Append alerts to ``out_path`` through Spark's exactly-once file sink."""
+    from cargoscope.streaming.feeds import shared_checkpoint
+    w = (low_stock_alert_stream(movements, stock).writeStream.format("parquet").outputMode("append")
+         .option("path", out_path)
+         .option("checkpointLocation", shared_checkpoint(movements, "low_stock_alerts", checkpoint)))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+    return w.start()
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        def put(df, path):
-            (df.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
-        put(batch, out_path)
-        if events_path:
-            put(low_stock_events(batch), events_path)
 
-    w = (low_stock_alert_stream(movements, stock).writeStream.outputMode("append")
-         .option("checkpointLocation", checkpoint).foreachBatch(write))
+def start_alert_events(spark, alerts_path: str, events_path: str, checkpoint: str | None = None,
+                       available_now: bool = True) -> StreamingQuery:
+    """Stream the alert table into ``inventory.low_stock`` bus messages (one per alert)."""
+    from cargoscope.streaming.feeds import shared_checkpoint
+    alerts = spark.readStream.schema(ALERT_SCHEMA).parquet(alerts_path)
+    w = (low_stock_events(alerts).writeStream.format("parquet").outputMode("append")
+         .option("path", events_path)
+         .option("checkpointLocation", shared_checkpoint(alerts, "low_stock_events", checkpoint)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()

@@ -11,13 +11,14 @@ from cargoscope.sources.tables import read_table
 
 
 def test_upsert_by_date_replaces_only_touched_days(spark, sf001):
+    """Appended versions: the newest row per date wins; a retried write changes nothing."""
     daily = sales.sales_daily(read_table(spark, sf001, "customer_order"))
     path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "sales_daily")
     first = daily.filter(F.col("date") < F.lit("2026-01-01"))
-    upsert_by_date(first, path)
+    upsert_by_date(first, path, version=1)
     changed = daily.filter(F.col("date") >= F.lit("2025-12-01")).withColumn("total_orders", F.lit(7).cast("long"))
-    upsert_by_date(changed, path)
-    upsert_by_date(changed, path)
+    upsert_by_date(changed, path, version=2)
+    upsert_by_date(changed, path, version=2)
     got = {r.date: r.total_orders for r in read_rollup(spark, path).collect()}
     want = {r.date: r.total_orders for r in first.collect()}
     want.update({r.date: 7 for r in changed.collect()})

@@ -75,7 +75,7 @@ def test_event_feed_stream_equals_batch(spark, feed):
         for name in batch:
             os.link(name, os.path.join(inbox, os.path.basename(name)))
         start_event_feed(bus_stream(spark, inbox, files_per_batch=1), feed, out, ckpt).awaitTermination()
-    want_df = FEEDS[feed](events.decode_events(read_table(spark, src, "bus_event"), with_body=True))
+    want_df = FEEDS[feed][0](events.decode_events(read_table(spark, src, "bus_event"), with_body=True))
     cols = [c for c in want_df.columns if c not in ("title", "message")]
     got = sorted(tuple(norm(v) for v in r) for r in spark.read.parquet(out).select(*cols).collect())
     want = sorted(tuple(norm(v) for v in r) for r in want_df.select(*cols).collect())
@@ -85,7 +85,7 @@ def test_event_feed_stream_equals_batch(spark, feed):
 def test_low_stock_alert_stream_equals_batch(spark):
     from cargoscope.operators import ledger
     from cargoscope.sources.tables import SCHEMAS
-    from cargoscope.streaming.stock import start_low_stock_alerts
+    from cargoscope.streaming.stock import start_alert_events, start_low_stock_alerts
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     work = tempfile.mkdtemp(prefix="stock-stream-")
     inbox = os.path.join(work, "ledger")
@@ -100,11 +100,12 @@ def test_low_stock_alert_stream_equals_batch(spark):
                        os.path.join(inbox, f"part-{part}.parquet"))
         stream = (spark.readStream.schema(SCHEMAS["stock_movement"]).option("maxFilesPerTrigger", 1)
                   .parquet(inbox))
-        start_low_stock_alerts(stream, stock, out, evs, ckpt).awaitTermination()
+        start_low_stock_alerts(stream, stock, out, ckpt).awaitTermination()
+        start_alert_events(spark, out, evs, ckpt + "-events").awaitTermination()
     want = ledger.low_stock_alerts(ledger.replay_stock(stock, read_table(spark, src, "stock_movement")))
     got = spark.read.parquet(out).select(*want.columns)
     assert rows_of(got) == rows_of(want) and len(rows_of(want)) > 0
-    decoded = events.decode_events(spark.read.parquet(evs).drop("epoch"))
+    decoded = events.decode_events(spark.read.parquet(evs))
     assert decoded.filter(~F.col("valid")).count() == 0 and decoded.count() == got.count()
 
 
