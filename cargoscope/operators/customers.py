@@ -2,8 +2,8 @@
 
 A customer is an exact ``customer_name``. One name may hold a large share of
 all orders, so per-customer work is either a partial aggregation (which
-combines map-side) or a window over (customer, day): the order-gap sequence is
-built per day and stitched across days per customer, so a hot customer's
+combines map-side) or a window over (customer, hour): the order-gap sequence
+is built per hour and stitched across hours per customer, so a hot customer's
 orders are spread over many tasks instead of one.
 """
 
@@ -51,12 +51,12 @@ def customer_summary(orders: DataFrame, window_start=None, window_end=None) -> D
 def order_gaps(orders: DataFrame, key: str = CUSTOMER, ts: str = "created_at") -> DataFrame:
     """Gaps in fractional days between consecutive ``ts`` values per ``key``.
 
-    Within a UTC day the gap comes from ``lag`` over (key, day); the first
-    order of each day is linked to the last order of the key's previous
-    active day by a window over the per-day summary, which has at most one
-    row per key and day.
+    Within an hour the gap comes from ``lag`` over (key, hour); the first
+    order of each hour is linked to the last order of the key's previous
+    active hour by a window over the per-hour summary, which has at most one
+    row per key and hour.
     """
-    d = orders.select(key, ts, F.to_date(ts).alias("_day"))
+    d = orders.select(key, ts, F.date_trunc("hour", ts).alias("_day"))
     w_in = Window.partitionBy(key, "_day").orderBy(ts)
     inner = (d.withColumn("_prev", F.lag(ts).over(w_in))
              .filter(F.col("_prev").isNotNull())

@@ -44,3 +44,16 @@ def test_probe_unique_matches_sequential_linear_probing(spark):
             code = c if last is None else max(c, last + 1)
             want[(k, t)] = last = code
     assert got == want
+
+
+def test_loop_guard_blocks_do_not_change_results(spark):
+    import datetime as dt
+    from cargoscope.operators import oplogs
+    # Made-up call log: one long session cycling through a few tools, plus a second user.
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(i, 1, t0 + dt.timedelta(minutes=i), ["a", "b", "a", "c", "a", "d"][i % 6], "{}") for i in range(200)]
+    rows += [(1000 + i, 2, t0 + dt.timedelta(days=4 * (i // 5), minutes=i), "x", "{}") for i in range(20)]
+    log = spark.createDataFrame(rows, "event_id long, user_id long, ts timestamp_ntz, event_type string, props string")
+    big = {(r.event_id, r.repeats) for r in oplogs.repeated_calls(log).collect()}
+    small = {(r.event_id, r.repeats) for r in oplogs.repeated_calls(log, block=9).collect()}
+    assert big == small and len(big) > 0
