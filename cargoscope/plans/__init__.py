@@ -20,3 +20,18 @@ def reference_sql(name: str) -> str | None:
 def reference_sql_names() -> list[str]:
     d = resources.files(__package__)
     return sorted(p.name[:-4] for p in d.iterdir() if p.name.endswith(".sql"))
+
+
+def open_columns(sql: str) -> set[str]:
+    """Columns a reference SQL leaves open (declared as ``-- open columns: a, b``)."""
+    out: set[str] = set()
+    for line in sql.splitlines():
+        line = line.strip()
+        if line.startswith("-- open columns:"):
+            out |= {c.strip() for c in line.split(":", 1)[1].split(",") if c.strip()}
+    return out
+
+
+def exact_reference_sql_names() -> list[str]:
+    """Jobs whose reference SQL states every output column exactly."""
+    return [n for n in reference_sql_names() if not open_columns(reference_sql(n))]

@@ -9,6 +9,7 @@ import os
 
 import duckdb
 
+from cargoscope.plans import open_columns
 from cargoscope.sources.tables import SCHEMAS
 
 TABLES = tuple(SCHEMAS)
@@ -79,16 +80,6 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in rows]
 
 
-def open_columns(sql: str) -> set[str]:
-    """Columns whose content the SQL leaves open (``-- open columns: a, b``)."""
-    out: set[str] = set()
-    for line in sql.splitlines():
-        line = line.strip()
-        if line.startswith("-- open columns:"):
-            out |= {c.strip() for c in line.split(":", 1)[1].split(",") if c.strip()}
-    return out
-
-
 def assert_same(df, tables_dir: str, sql: str, ordered: bool = False) -> int:
     """Assert the Spark DataFrame equals the SQL result; returns the row count.
 
