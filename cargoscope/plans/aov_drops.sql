@@ -1,12 +1,12 @@
 -- Rollup days whose average order value falls more than two population deviations below the mean.
 -- open columns: message
 WITH s AS (
-  SELECT created_at::DATE AS date, count(*) AS n, sum(total_amount) AS rev
+  SELECT timezone('UTC', created_at)::DATE AS date, count(*) AS n, sum(total_amount) AS rev
   FROM customer_order
   WHERE deleted_at IS NULL AND status NOT IN ('cancelled', 'returned')
   GROUP BY 1
 ), days AS (
-  SELECT date FROM s UNION SELECT DISTINCT created_at::DATE FROM shipment WHERE deleted_at IS NULL
+  SELECT date FROM s UNION SELECT DISTINCT timezone('UTC', created_at)::DATE FROM shipment WHERE deleted_at IS NULL
 ), r AS (
   SELECT d.date, coalesce(s.n, 0) AS n, coalesce(s.rev, 0) AS rev FROM days d LEFT JOIN s ON s.date = d.date
 ), a AS (

@@ -1,12 +1,12 @@
 -- The union of the five anomaly rules over the whole range.
 -- open columns: message
 WITH s AS (
-  SELECT created_at::DATE AS date, count(*) AS n, sum(total_amount) AS rev
+  SELECT timezone('UTC', created_at)::DATE AS date, count(*) AS n, sum(total_amount) AS rev
   FROM customer_order
   WHERE deleted_at IS NULL AND status NOT IN ('cancelled', 'returned')
   GROUP BY 1
 ), days AS (
-  SELECT date FROM s UNION SELECT DISTINCT created_at::DATE FROM shipment WHERE deleted_at IS NULL
+  SELECT date FROM s UNION SELECT DISTINCT timezone('UTC', created_at)::DATE FROM shipment WHERE deleted_at IS NULL
 ), r AS (
   SELECT d.date, coalesce(s.n, 0) AS n, coalesce(s.rev, 0) AS rev FROM days d LEFT JOIN s ON s.date = d.date
 ), st AS (
@@ -20,7 +20,7 @@ WITH s AS (
 ), ast AS (
   SELECT (SELECT count(*) FROM r) AS rows_all, count(*) AS with_orders, avg(aov) AS m, stddev_pop(aov) AS sd FROM a
 ), l AS (
-  SELECT created_at::DATE AS date, count(*) AS total,
+  SELECT timezone('UTC', created_at)::DATE AS date, count(*) AS total,
          count(*) FILTER (WHERE status IN ('failed', 'returned', 'returned_to_sender')) AS failed,
          round(100.0 * count(*) FILTER (WHERE status = 'delivered') / count(*), 2) AS on_time_rate
   FROM shipment WHERE deleted_at IS NULL GROUP BY 1

@@ -1,6 +1,6 @@
 -- 14-day forecast from the least-squares line through the 31-day net revenue history.
 WITH s AS (
-  SELECT created_at::DATE AS date, sum(total_amount) AS v FROM customer_order
+  SELECT timezone('UTC', created_at)::DATE AS date, sum(total_amount) AS v FROM customer_order
   WHERE deleted_at IS NULL AND status NOT IN ('cancelled', 'returned') GROUP BY 1
 ), ser AS (
   SELECT g.d::DATE AS date, (g.d::DATE - DATE '2026-12-02') AS i, coalesce(s.v, 0)::DOUBLE AS y, s.v IS NOT NULL AS obs

@@ -1,7 +1,7 @@
 -- Days whose failure rate tops 20 percent (critical) or whose on-time rate lies strictly between 0 and 80 (warning).
 -- open columns: message
 WITH l AS (
-  SELECT created_at::DATE AS date, count(*) AS total,
+  SELECT timezone('UTC', created_at)::DATE AS date, count(*) AS total,
          count(*) FILTER (WHERE status IN ('failed', 'returned', 'returned_to_sender')) AS failed,
          round(100.0 * count(*) FILTER (WHERE status = 'delivered') / count(*), 2) AS on_time_rate
   FROM shipment WHERE deleted_at IS NULL GROUP BY 1

@@ -1,6 +1,6 @@
 -- Summed shipment counts, delivery-weighted mean hours (rounded daily means) and on-time rate.
 WITH l AS (
-  SELECT created_at::DATE AS date, count(*) AS total,
+  SELECT timezone('UTC', created_at)::DATE AS date, count(*) AS total,
          count(*) FILTER (WHERE status = 'delivered') AS delivered,
          count(*) FILTER (WHERE status IN ('failed', 'returned', 'returned_to_sender')) AS failed,
          round(coalesce(avg((epoch_us(delivered_at) - epoch_us(created_at)) / 3600000000.0)

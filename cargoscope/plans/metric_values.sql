@@ -2,7 +2,7 @@
 WITH m AS (
   SELECT (DATE '2026-01-01' + to_months(i::INTEGER))::DATE AS ps FROM range(12) t(i)
 ), o AS (
-  SELECT date_trunc('month', created_at)::DATE AS ps,
+  SELECT date_trunc('month', timezone('UTC', created_at))::DATE AS ps,
          count(*) FILTER (WHERE status NOT IN ('cancelled', 'returned')) AS n,
          sum(total_amount) FILTER (WHERE status NOT IN ('cancelled', 'returned')) AS rev,
          count(*) AS live, count(*) FILTER (WHERE status = 'cancelled') AS canc
@@ -11,7 +11,7 @@ WITH m AS (
     AND created_at < TIMESTAMPTZ '2027-01-01 00:00:00+00'
   GROUP BY 1
 ), s AS (
-  SELECT date_trunc('month', created_at)::DATE AS ps, count(*) AS shipments,
+  SELECT date_trunc('month', timezone('UTC', created_at))::DATE AS ps, count(*) AS shipments,
          count(*) FILTER (WHERE status = 'delivered') AS delivered,
          count(*) FILTER (WHERE status = 'delivered'
                           AND (epoch_us(updated_at) - epoch_us(created_at)) / 3600000000.0 <= 168) AS on_time

@@ -1,9 +1,9 @@
 -- 14-day least-squares unit forecasts per product sold on at least three of the 31 history days.
 WITH d AS (
-  SELECT l.product_id, o.created_at::DATE AS date, sum(l.quantity) AS q
+  SELECT l.product_id, timezone('UTC', o.created_at)::DATE AS date, sum(l.quantity) AS q
   FROM order_line l JOIN customer_order o ON o.id = l.order_id
   WHERE o.deleted_at IS NULL AND o.status NOT IN ('cancelled', 'returned')
-    AND o.created_at::DATE BETWEEN DATE '2026-12-02' AND DATE '2027-01-01'
+    AND timezone('UTC', o.created_at)::DATE BETWEEN DATE '2026-12-02' AND DATE '2027-01-01'
   GROUP BY 1, 2
 ), keys AS (
   SELECT product_id FROM d GROUP BY 1 HAVING count(*) >= 3

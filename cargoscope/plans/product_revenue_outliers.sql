@@ -1,6 +1,6 @@
 -- Per product, days of net-order revenue more than two population deviations from the product's mean day.
 WITH d AS (
-  SELECT l.product_id, o.created_at::DATE AS date, sum(l.subtotal)::DOUBLE AS v
+  SELECT l.product_id, timezone('UTC', o.created_at)::DATE AS date, sum(l.subtotal)::DOUBLE AS v
   FROM order_line l JOIN customer_order o ON o.id = l.order_id
   WHERE o.deleted_at IS NULL AND o.status NOT IN ('cancelled', 'returned')
   GROUP BY 1, 2

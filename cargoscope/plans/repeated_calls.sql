@@ -13,4 +13,4 @@ WITH o AS (
   SELECT *, count(*) OVER (PARTITION BY user_id, session, event_type ORDER BY pos RANGE BETWEEN 7 PRECEDING AND CURRENT ROW) AS repeats
   FROM p
 )
-SELECT event_id, user_id, ts::TIMESTAMPTZ AS ts, event_type, repeats::INTEGER AS repeats FROM c WHERE repeats >= 3 AND event_type IS NOT NULL
+SELECT event_id, user_id, timezone('UTC', ts) AS ts, event_type, repeats::INTEGER AS repeats FROM c WHERE repeats >= 3 AND event_type IS NOT NULL

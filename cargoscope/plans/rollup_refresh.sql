@@ -1,11 +1,11 @@
 -- Daily sales of net orders and logistics of live shipments, one row per day with either.
 WITH s AS (
-  SELECT created_at::DATE AS date, count(*) AS n, sum(total_amount) AS rev
+  SELECT timezone('UTC', created_at)::DATE AS date, count(*) AS n, sum(total_amount) AS rev
   FROM customer_order
   WHERE deleted_at IS NULL AND status NOT IN ('cancelled', 'returned')
   GROUP BY 1
 ), l AS (
-  SELECT created_at::DATE AS date, count(*) AS total_shipments,
+  SELECT timezone('UTC', created_at)::DATE AS date, count(*) AS total_shipments,
          count(*) FILTER (WHERE status = 'delivered') AS delivered_count,
          count(*) FILTER (WHERE status IN ('failed', 'returned', 'returned_to_sender')) AS failed_count,
          avg((epoch_us(delivered_at) - epoch_us(created_at)) / 3600000000.0)

@@ -1,6 +1,6 @@
 -- Revenue, units and distinct net orders by product category and calendar month.
 SELECT CASE WHEN p.category IS NULL OR p.category = '' THEN 'Uncategorized' ELSE p.category END AS category,
-       date_trunc('month', o.created_at)::DATE AS month,
+       date_trunc('month', timezone('UTC', o.created_at))::DATE AS month,
        sum(l.subtotal)::DECIMAL(22,2) AS revenue, sum(l.quantity)::BIGINT AS units,
        count(DISTINCT o.id)::BIGINT AS orders
 FROM order_line l

@@ -1,6 +1,6 @@
 -- Daily net sales between 2026-04-01 and 2026-06-30 in date order.
 WITH s AS (
-  SELECT created_at::DATE AS date, count(*) AS n, sum(total_amount) AS rev
+  SELECT timezone('UTC', created_at)::DATE AS date, count(*) AS n, sum(total_amount) AS rev
   FROM customer_order
   WHERE deleted_at IS NULL AND status NOT IN ('cancelled', 'returned')
   GROUP BY 1

@@ -1,6 +1,6 @@
 -- Revenue, order count and average order value of net orders from 2025-01-01 to 2026-12-31.
 WITH s AS (
-  SELECT created_at::DATE AS date, count(*) AS n, sum(total_amount) AS rev
+  SELECT timezone('UTC', created_at)::DATE AS date, count(*) AS n, sum(total_amount) AS rev
   FROM customer_order
   WHERE deleted_at IS NULL AND status NOT IN ('cancelled', 'returned')
   GROUP BY 1
