@@ -75,7 +75,7 @@ def bulk_order_status(orders: DataFrame, ids: DataFrame, status: str,
          else F.col("cancel_reason")).alias("cancel_reason"))
 
 
-def apply_order_outcomes(orders: DataFrame, outcomes: DataFrame, at_col=None) -> DataFrame:
+def apply_order_outcomes(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The order snapshot with successful outcomes applied (status and cancel reason)."""
     ok = outcomes.filter(F.col("outcome") == "success").select(
         F.col("order_id").alias("id"), F.col("new_status").alias("_s"),

@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from cargoscope.functions.columns import as_date
 
 
-def upsert_by_date(df: DataFrame, path: str, version: int | None = None, key: str = "date") -> None:
-    """Insert or replace rows by ``key``: append them as ``version`` (default: now, in ms)."""
+def upsert_by_date(df: DataFrame, path: str, version: int | None = None) -> None:
+    """Insert or replace rows by date: append them as ``version`` (default: now, in ms).
+
+    ``read_rollup`` then returns the newest version of each date.
+    """
     v = int(time.time() * 1000) if version is None else int(version)
     df.withColumn("version", F.lit(v).cast("long")).write.mode("append").partitionBy("version").parquet(path)
 
