@@ -295,3 +295,20 @@ def patch_addresses(shipments: DataFrame, patches: DataFrame, party: str = "reci
 
 
 CARRIER_TYPES = ("ground", "air", "sea", "rail", "express")
+
+
+def apply_reassignment(shipments: DataFrame, moved: DataFrame) -> DataFrame:
+    """The shipment snapshot with moved shipments on their new carrier."""
+    m = moved.select(F.col("shipment_id").alias("id"), F.col("to_carrier_id").alias("_to"))
+    j = shipments.join(m, "id", "left")
+    return j.select(*[F.coalesce("_to", F.col(c)).alias(c) if c == "carrier_id" else F.col(c)
+                      for c in shipments.columns])
+
+
+def apply_shipment_columns(shipments: DataFrame, updates: DataFrame, columns) -> DataFrame:
+    """The shipment snapshot with ``columns`` replaced from ``updates`` (keyed by ``shipment_id``)."""
+    u = updates.select(F.col("shipment_id").alias("id"), *[F.col(c).alias(f"_new_{c}") for c in columns],
+                       F.lit(True).alias("_hit"))
+    j = shipments.join(u, "id", "left")
+    return j.select(*[F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in columns
+                      else F.col(c) for c in shipments.columns])

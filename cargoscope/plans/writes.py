@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cargoscope.operators import changes, events, inventory, ledger, quality
+from cargoscope.operators import changes, events, inventory, ledger, logistics, quality
 from cargoscope.operators import sales as sl
+from cargoscope.plans import changes as change_jobs
 from cargoscope.plans.common import AS_OF, tables
 from cargoscope.sources.sinks import export_report, upsert_by_date, write_snapshot
 
@@ -94,6 +95,57 @@ def replay_stock(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     write_snapshot(events.low_stock_events(alerts), _path(out_dir, "events"))
 
 
+def bulk_dispatch(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Move the audited bulk-update ids to shipped: new order snapshot, outcomes, one audit row."""
+    t = tables(spark, tables_dir)
+    write_snapshot(change_jobs.bulk_order_status(spark, tables_dir), _path(out_dir, "outcomes"))
+    outcomes = spark.read.parquet(_path(out_dir, "outcomes"))
+    write_snapshot(changes.apply_order_outcomes(t.customer_order(), outcomes), _path(out_dir, "customer_order"))
+    write_snapshot(changes.audit_record(outcomes, "orders.bulk_update_status", "order"), _path(out_dir, "audit"))
+
+
+def record_attempts(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Number delivery attempts and write the shipments' resulting status and attempt counts."""
+    t = tables(spark, tables_dir)
+    write_snapshot(changes.apply_delivery_attempts(t.delivery_attempt(), t.shipment()), _path(out_dir, "outcomes"))
+    outcomes = spark.read.parquet(_path(out_dir, "outcomes"))
+    write_snapshot(changes.shipments_after_attempts(t.shipment(), outcomes), _path(out_dir, "shipment"))
+
+
+def reassign_busiest_carrier(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Move open shipments off the busiest carrier: moves, new shipment snapshot, one audit row."""
+    t = tables(spark, tables_dir)
+    moved = changes.reassign_carrier(t.shipment(), changes.busiest_carrier_move(t.shipment(), t.carrier()))
+    write_snapshot(moved, _path(out_dir, "moved"))
+    moved = spark.read.parquet(_path(out_dir, "moved"))
+    write_snapshot(changes.apply_reassignment(t.shipment(), moved), _path(out_dir, "shipment"))
+    write_snapshot(changes.audit_record(moved.withColumn("outcome", F.lit("success")), "shipments.reassign_carrier",
+                                        "shipment"), _path(out_dir, "audit"))
+
+
+def repair_shipments(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the shipment snapshot with current locations from tracking and backfilled contacts."""
+    t = tables(spark, tables_dir)
+    ships = t.shipment()
+    located = changes.apply_shipment_columns(
+        ships, logistics.current_locations(ships, t.shipment_event()),
+        ["current_location_city", "current_location_hub"])
+    filled = changes.backfill_shipments(ships, t.customer_order(), t.warehouse())
+    write_snapshot(changes.apply_shipment_columns(located, filled, ["recipient", "sender"]),
+                   _path(out_dir, "shipment"))
+
+
+def complete_stock(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Append zero rows for the missing live product and warehouse pairs to a new stock snapshot."""
+    t = tables(spark, tables_dir)
+    stock = t.stock()
+    missing = inventory.complete_stock_grid(stock, t.product(), t.warehouse())
+    new_rows = missing.select(
+        F.md5(F.concat_ws("|", F.lit("stock"), "product_id", "warehouse_id")).alias("id"), "product_id",
+        "warehouse_id", "quantity", "reserved", "min_threshold", F.lit(None).cast("timestamp").alias("updated_at"))
+    write_snapshot(stock.unionByName(new_rows), _path(out_dir, "stock"))
+
+
 WRITERS = {
     "refresh_rollups": refresh_rollups,
     "snapshot_inventory": snapshot_inventory,
@@ -102,4 +154,9 @@ WRITERS = {
     "intake_orders": intake_orders,
     "reconcile_totals": reconcile_totals,
     "replay_stock": replay_stock,
+    "bulk_dispatch": bulk_dispatch,
+    "record_attempts": record_attempts,
+    "reassign_busiest_carrier": reassign_busiest_carrier,
+    "repair_shipments": repair_shipments,
+    "complete_stock": complete_stock,
 }

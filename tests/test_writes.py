@@ -29,7 +29,8 @@ def test_rollup_refresh_twice_leaves_the_same_tables(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["snapshot_inventory", "export_reports", "quarantine_tables", "intake_orders",
-                                  "reconcile_totals", "replay_stock"])
+                                  "reconcile_totals", "replay_stock", "bulk_dispatch", "record_attempts",
+                                  "reassign_busiest_carrier", "repair_shipments", "complete_stock"])
 def test_pipelines_write_and_refuse_to_replace(spark, sf001, name):
     out = tempfile.mkdtemp(prefix="writes-")
     WRITERS[name](spark, sf001, out)
@@ -66,3 +67,24 @@ def test_stock_after_replay_takes_the_last_command_in_time(spark):
     rep = ledger.replay_stock(stock, moves)
     after = ledger.stock_after_replay(stock, rep, moves).collect()[0]
     assert (after.quantity, after.reserved) == (10, 5)
+
+
+def test_snapshot_writers_apply_their_outcomes(spark, sf001):
+    from cargoscope.sources.tables import read_table
+    out = tempfile.mkdtemp(prefix="writes-")
+    WRITERS["bulk_dispatch"](spark, sf001, out)
+    ok = spark.read.parquet(os.path.join(out, "outcomes")).filter(F.col("outcome") == "success")
+    orders = spark.read.parquet(os.path.join(out, "customer_order"))
+    shipped = orders.join(ok.select(F.col("order_id").alias("id")), "id", "left_semi")
+    assert shipped.filter(F.col("status") != "shipped").count() == 0
+    assert orders.count() == read_table(spark, sf001, "customer_order").count()
+    WRITERS["reassign_busiest_carrier"](spark, sf001, out + "/r")
+    moved = spark.read.parquet(os.path.join(out, "r", "moved"))
+    ships = spark.read.parquet(os.path.join(out, "r", "shipment"))
+    to = moved.select("to_carrier_id").distinct().collect()
+    assert moved.count() > 0 and len(to) == 1
+    assert ships.join(moved.select(F.col("shipment_id").alias("id")), "id", "left_semi").filter(
+        F.col("carrier_id") != to[0].to_carrier_id).count() == 0
+    WRITERS["complete_stock"](spark, sf001, out + "/s")
+    stock = spark.read.parquet(os.path.join(out, "s", "stock"))
+    assert stock.groupBy("product_id", "warehouse_id").count().filter("count > 1").count() == 0
