@@ -17,6 +17,7 @@ from cargoscope.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen command."""
     p = argparse.ArgumentParser(prog="cargoscope")
     sub = p.add_subparsers(dest="cmd", required=True)
     sub.add_parser("list")

@@ -39,6 +39,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -64,6 +65,7 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
 
 
 def minutes_between(start: str | Column, end: str | Column) -> Column:
+    """Fractional minutes from ``start`` to ``end``."""
     return micros_between(start, end) / F.lit(float(MICROS_PER_MINUTE))
 
 
@@ -107,6 +109,7 @@ def utc_ts(value: str | _dt.datetime | _dt.date) -> Column:
 
 
 def as_date(value: str | _dt.date) -> _dt.date:
+    """A calendar date from a date, a datetime or ISO text."""
     if isinstance(value, _dt.datetime):
         return value.date()
     if isinstance(value, _dt.date):
@@ -115,12 +118,20 @@ def as_date(value: str | _dt.date) -> _dt.date:
 
 
 def as_datetime(value: str | _dt.datetime | _dt.date) -> _dt.datetime:
+    """A naive UTC datetime from a datetime, a date (midnight) or ISO text.
+
+    Values with a zone or offset (``Z``, ``+02:00``) are converted to UTC;
+    naive values are taken as UTC already.
+    """
     if isinstance(value, _dt.datetime):
-        return value.replace(tzinfo=None)
-    if isinstance(value, _dt.date):
+        dt = value
+    elif isinstance(value, _dt.date):
         return _dt.datetime(value.year, value.month, value.day)
-    text = str(value).replace("Z", "").replace("T", " ")
-    return _dt.datetime.fromisoformat(text).replace(tzinfo=None)
+    else:
+        dt = _dt.datetime.fromisoformat(str(value).replace("Z", "+00:00"))
+    if dt.tzinfo is not None:
+        dt = dt.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    return dt
 
 
 def within_days(ts: str | Column, start: str | _dt.date | None,

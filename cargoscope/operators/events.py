@@ -275,6 +275,7 @@ def live_logistics_daily(decoded: DataFrame) -> DataFrame:
 
 
 def logistics_day_totals(u: DataFrame) -> DataFrame:
+    """Per UTC day: shipments created, delivered and returned, and the delivered share."""
     et = F.col("event_type")
     g = u.groupBy(F.to_date("event_time").alias("date")).agg(
         F.count_if(et == "logistics.shipment_created").alias("total_shipments"),

@@ -72,10 +72,12 @@ def daily_rollup(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 
 
 def sales_part(rollup: DataFrame) -> DataFrame:
+    """The sales columns of the daily rollup."""
     return rollup.select("date", *SALES_COLUMNS)
 
 
 def logistics_part(rollup: DataFrame) -> DataFrame:
+    """The logistics columns of the daily rollup."""
     return rollup.select("date", *LOGISTICS_COLUMNS)
 
 

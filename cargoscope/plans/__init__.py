@@ -18,6 +18,7 @@ def reference_sql(name: str) -> str | None:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     d = resources.files(__package__)
     return sorted(p.name[:-4] for p in d.iterdir() if p.name.endswith(".sql"))
 

@@ -57,3 +57,13 @@ def test_loop_guard_blocks_do_not_change_results(spark):
     big = {(r.event_id, r.repeats) for r in oplogs.repeated_calls(log).collect()}
     small = {(r.event_id, r.repeats) for r in oplogs.repeated_calls(log, block=9).collect()}
     assert big == small and len(big) > 0
+
+
+def test_instants_are_read_as_utc():
+    import datetime as dt
+    from cargoscope.functions.columns import as_date, as_datetime
+    assert as_datetime("2027-01-01T00:00:00Z") == dt.datetime(2027, 1, 1)
+    assert as_datetime("2027-01-01T02:00:00+02:00") == dt.datetime(2027, 1, 1)
+    assert as_datetime("2027-01-01 05:30:00") == dt.datetime(2027, 1, 1, 5, 30)
+    assert as_datetime(dt.date(2026, 7, 1)) == dt.datetime(2026, 7, 1)
+    assert as_date("2026-12-31T23:00:00Z") == dt.date(2026, 12, 31)
