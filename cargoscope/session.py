@@ -21,6 +21,26 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Settings for a large cluster, sized from the bytes the biggest job reads.
+
+    Shuffles start with about one partition per ``target_partition_bytes`` of
+    input (adaptive execution coalesces small ones and splits skewed ones);
+    scans split files at the same size; streaming state lives in RocksDB on
+    local disk with checkpointed snapshots.
+    """
+    partitions = max(200, input_bytes // target_partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "cargoscope",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above plus ``conf``."""
