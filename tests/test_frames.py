@@ -67,3 +67,10 @@ def test_instants_are_read_as_utc():
     assert as_datetime("2027-01-01 05:30:00") == dt.datetime(2027, 1, 1, 5, 30)
     assert as_datetime(dt.date(2026, 7, 1)) == dt.datetime(2026, 7, 1)
     assert as_date("2026-12-31T23:00:00Z") == dt.date(2026, 12, 31)
+
+
+def test_cluster_conf_bounds_shuffle_partitions():
+    from cargoscope.session import cluster_conf
+    assert cluster_conf(10 * 1024 ** 3)["spark.sql.shuffle.partitions"] == "200"
+    assert cluster_conf(2 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "8192"
+    assert cluster_conf(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "65536"
