@@ -268,3 +268,11 @@ def test_emitted_envelopes_decode_back_exactly(spark):
     assert live == {D0.date(): (2, 15.5)}
     notes = sorted((r.type, r.entity_id) for r in events.event_notifications(dec).collect())
     assert notes == [("low_stock", "p1"), ("order_created", "o1"), ("order_created", "o2")]
+
+
+def test_in_transit_summary_of_nothing_still_has_totals(spark):
+    ship = frame(spark, "shipment", [{"id": "s", "order_id": "o", "warehouse_id": "w", "carrier_id": "c",
+                                      "status": "delivered", "tracking_number": "t", "address": "",
+                                      "delivery_attempts": 0, "created_at": D0, "updated_at": D0}])
+    out = {(r.dimension, r.key): r.shipments for r in logistics.in_transit_summary(ship, "2026-12-31").collect()}
+    assert out == {("total", None): 0, ("eta_today", None): 0}
