@@ -81,10 +81,10 @@ def best_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     chosen = leaves.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= branches)
 
     def climb(path: DataFrame, table: DataFrame) -> DataFrame:
-        higher = path.join(table, ["tree", "node"]).select("tree", "leaf", "rank", F.col("up").alias("node"))
-        return path.union(higher)
+        both = F.filter(F.array("node", "up"), lambda n: n.isNotNull())
+        return path.join(table, ["tree", "node"], "left").select("tree", "leaf", "rank", F.explode(both).alias("node"))
 
-    paths = reduce(climb, reversed(ancestors), chosen.select("tree", F.col("node").alias("leaf"), "rank", "node"))
+    paths = stored(reduce(climb, reversed(ancestors), chosen.select("tree", F.col("node").alias("leaf"), "rank", "node")), "paths")
     role = escaped(F.replace(F.replace("role", F.lit("\\"), F.lit("\\b")), F.lit("\n"), F.lit("\\n")))
     turns = paths.join(nodes.select("tree", "node", "depth"), ["tree", "node"]).join(unique.select("tree", "node", "role", "text"), ["tree", "node"]).select(
         "tree", "leaf", "rank", "depth", F.concat(F.lit(OPEN), role, F.lit("\n")).alias("head"), escaped(F.col("text")).alias("body"),
