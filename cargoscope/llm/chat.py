@@ -49,11 +49,12 @@ def _ancestors(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         "tree", "node", F.when(F.col("known"), F.col("up")).alias("up"), F.lit(1).cast("long").alias("depth"), "score"), "replies")
     tables, reach, longest = [], 1, step.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     while reach <= longest and not step.filter("up is not null").isEmpty():
-        tables.append(step.filter("up is not null").select("tree", "node", "up"))
+        climbing = step.filter("up is not null")
+        tables.append(climbing.select("tree", "node", "up"))
         above = step.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("score").alias("plus"))
-        step = stored(step.join(above, ["tree", "up"], "left").select(
-            "tree", "node", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("score") + F.coalesce("plus", F.lit(0.0))).alias("score")), "replies")
+        higher = climbing.join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("score") + F.col("plus")).alias("score"))
+        step = stored(step.filter("up is null").union(higher), "replies")
         reach *= 2
     return step.filter("up is null").select("tree", "node", "depth", "score"), tables
 
