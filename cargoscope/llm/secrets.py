@@ -21,8 +21,8 @@ CLASS_CHANGES = r"[0-9](?=[^0-9])|[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[^A-Za-z0-9](?
 KINDS = [*PATTERNS, "random"]
 
 # Ordinary long strings (words, paths, identifiers): how often two characters are equal, and how often neighbours
-# are of different classes (digits, lower case, upper case, signs).
-ORDINARY_EQUAL, ORDINARY_CHANGES = 0.07, 0.12
+# are of different classes (digits, lower case, upper case, signs), with letters of one case or as inNamesLikeThis.
+ORDINARY_EQUAL, ONE_CASE_CHANGES, MIXED_CHANGES = 0.07, 0.12, 0.35
 MOST_BITS = 3000  # scores are counted up to p = 10^-300
 
 
@@ -92,7 +92,8 @@ def randomness(value: Column) -> Column:
         joint = sums["xy"] - mean * (2 * sums["x"] - sums["first"] - sums["last"]) + (n - 1) * mean * mean
         serial = F.when(spread > 0, joint / spread * F.sqrt(n)).otherwise(F.lit(99.0))
         passes = (a["size"] > 10) & (evenness(1 / a["size"]) < 4) & (F.abs(run_rate(a["changes"])) < 4) & (F.abs(serial) < 4)
-        surprise = (run_rate(F.lit(ORDINARY_CHANGES)) - F.when(a["size"] > 16, evenness(F.lit(ORDINARY_EQUAL))).otherwise(F.lit(0.0))) / F.when(
+        ordinary = F.when(a["size"] > 32, MIXED_CHANGES).otherwise(ONE_CASE_CHANGES)
+        surprise = (run_rate(ordinary) - F.when(a["size"] > 16, evenness(F.lit(ORDINARY_EQUAL))).otherwise(F.lit(0.0))) / F.when(
             a["size"] > 16, F.lit(math.sqrt(2))).otherwise(F.lit(1.0))
         return F.when(passes, _tail(surprise)).otherwise(F.lit(0.0))
 
