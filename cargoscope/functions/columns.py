@@ -94,6 +94,12 @@ def ratio(num: str | Column, den: str | Column) -> Column:
                       F.lit(0.0))
 
 
+def percent(part: str | Column, whole: str | Column) -> Column:
+    """``100 * part / whole`` rounded half-up to two places, 0 when the whole is 0 or null."""
+    share = F.try_divide(F.lit(100.0) * col(part), col(whole).cast("double"))
+    return F.coalesce(F.round(share, 2), F.lit(0.0))
+
+
 def blank(c: str | Column) -> Column:
     """True for NULL or an all-whitespace string."""
     return col(c).isNull() | (F.trim(col(c)) == "")

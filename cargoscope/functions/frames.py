@@ -48,79 +48,57 @@ def page(df: DataFrame, order, limit: int | None = 20, offset: int = 0) -> DataF
     return attach_totals(rows, total)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
-
-    For CPU-heavy per-row work (JSON decoding) on an input stored as a few
-    unsplittable files. Large inputs already scan as many partitions and are
-    returned unchanged, so they pay no extra shuffle; so are streams, whose
-    micro-batches are split by their source.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def rank_within(df: DataFrame, key: str, order: list[str], rank: str = "_rank") -> DataFrame:
-    """``df`` with the 0-based rank of each row within ``key`` by ``order``, skew-proof.
-
-    Rows are range-partitioned by (key, order) and sorted within each
-    partition, so a hot key spans many partitions in order and each row's
-    position in its partition is known without another shuffle
-    (``monotonically_increasing_id`` counts rows in partition order). A row's
-    rank is its position after the key's first row in the partition plus the
-    key's row counts in earlier partitions, taken from a small per
-    (partition, key) summary. No key is sorted in one task. The partition id
-    is kept as ``_pid``.
-    """
-    r = (df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
-         .withColumn("_pid", F.spark_partition_id()).withColumn("_idx", F.monotonically_increasing_id()))
-    counts = r.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_c"), F.min("_idx").alias("_first"))
-    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", key, "_first", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
-    return (r.join(offsets, ["_pid", key])
-            .withColumn(rank, F.col("_off") + F.col("_idx") - F.col("_first"))
-            .drop("_idx", "_first", "_off"))
-
-
 def exact_percentile(df: DataFrame, key: str, value: str, p: float, out: str = "percentile") -> DataFrame:
     """Interpolated percentile ``p`` of ``value`` per ``key`` (as ``percentile_cont``), skew-proof.
 
-    Uses ``rank_within``, so no key's values are gathered in one buffer or
-    sorted in one task; only the two ranks around ``p * (n - 1)`` are kept.
+    Equal values are counted before they are shuffled, and values fall into
+    buckets about 1.5 percent wide. A value's rank is what lies in lower
+    buckets plus its place in its own, so no key's values are gathered in one
+    buffer or sorted in one task.
     """
     if not 0.0 <= p <= 1.0:
         raise ValueError("p must be within [0, 1]")
-    n = df.groupBy(key).agg(F.count(value).alias("_n"))
-    ranked = rank_within(df.select(key, value).filter(F.col(value).isNotNull()), key, [value]).join(n, key)
-    pos = F.lit(float(p)) * (F.col("_n") - 1)
-    mid = ranked.filter((F.col("_rank") == F.floor(pos)) | (F.col("_rank") == F.ceil(pos)))
-    g = mid.groupBy(key).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.first("_n").alias("_n"))
-    frac = F.lit(float(p)) * (F.col("_n") - 1) - F.floor(F.lit(float(p)) * (F.col("_n") - 1))
+    v = df.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    v = v.withColumn("_bucket", F.floor(F.signum(value) * F.log1p(F.abs(value)) * 64))
+    inside = Window.partitionBy(key, "_bucket").orderBy(value)
+    v = v.withColumn("_upto", F.sum("_c").over(inside))
+    below = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    b = v.groupBy(key, "_bucket").agg(F.sum("_c").alias("_n")).select(
+        key, "_bucket", F.coalesce(F.sum("_n").over(below), F.lit(0)).alias("_below"),
+        F.sum("_n").over(Window.partitionBy(key)).alias("_total"))
+    pos = F.lit(float(p)) * (F.col("_total") - 1)
+    last = F.col("_below") + F.col("_upto") - 1
+    first = last - F.col("_c") + 1
+    mid = v.join(b, [key, "_bucket"]).filter((first <= F.ceil(pos)) & (last >= F.floor(pos)))
+    g = mid.groupBy(key).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.first(pos).alias("_pos"))
+    frac = F.col("_pos") - F.floor("_pos")
     return g.select(key, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias(out))
 
 
-def probe_unique(df: DataFrame, key: str, code: str, tiebreak: str, out: str = "_unique") -> DataFrame:
+def probe_unique(df: DataFrame, key: str, code: str, tiebreak: str, out: str = "_unique",
+                 capacity: int | None = None, bucket: int = 4096) -> DataFrame:
     """Unique integer codes per ``key``: each row keeps its ``code`` unless taken, else the next free.
 
     Linear probing in (code, tiebreak) order, exact and without a per-key
-    sort in one task: with rank ``i`` and ``v_j = code_j - j``, the assigned
-    code is ``i + max(v_j for j <= i)``, which is at least the row's own code
-    and strictly increasing, hence unique. The running maximum is taken
-    within each range partition and carried over from earlier partitions.
+    sort in one task: rows are numbered within buckets of ``bucket`` codes,
+    and a small row per bucket says how many rows lie below it and how far
+    they push into it. Codes pushed beyond ``capacity`` move down to the
+    highest free ones instead, so all stay unique and below it as long as a key
+    has no more rows than that.
     """
-    r = rank_within(df, key, [code, tiebreak]).withColumn("_v", F.col(code) - F.col("_rank"))
-    run = Window.partitionBy("_pid", key).orderBy("_rank").rowsBetween(Window.unboundedPreceding, 0)
-    r = r.withColumn("_m", F.max("_v").over(run))
-    pmax = r.groupBy("_pid", key).agg(F.max("_v").alias("_pm"))
-    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    pmax = pmax.select("_pid", key, F.max("_pm").over(earlier).alias("_prev"))
-    r = r.join(pmax, ["_pid", key])
-    best = F.when(F.col("_prev").isNull(), F.col("_m")).otherwise(F.greatest("_m", "_prev"))
-    return r.withColumn(out, F.col("_rank") + best).drop("_pid", "_rank", "_v", "_m", "_prev")
+    r = df.withColumn("_bucket", F.floor(F.col(code) / bucket))
+    w = Window.partitionBy(key, "_bucket").orderBy(code, tiebreak)
+    r = r.withColumn("_i", F.row_number().over(w) - 1)
+    r = r.withColumn("_push", F.max(F.col(code) - F.col("_i")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    b = r.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.max("_push").alias("_last"))
+    lower = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_below", F.coalesce(F.sum("_n").over(lower), F.lit(0)))
+    b = b.select(key, "_bucket", "_below", F.max(F.col("_last") - F.col("_below")).over(lower).alias("_from"),
+                 F.sum("_n").over(Window.partitionBy(key)).alias("_total"))
+    free = F.col("_i") + F.greatest("_push", F.col("_below") + F.col("_from"))
+    if capacity is not None:
+        free = F.least(free, F.lit(capacity) - F.col("_total") + F.col("_below") + F.col("_i"))
+    return r.join(b, [key, "_bucket"]).withColumn(out, free).drop("_bucket", "_i", "_push", "_below", "_from", "_total")
 
 
 def exact_median(df: DataFrame, key: str, value: str, out: str = "median") -> DataFrame:

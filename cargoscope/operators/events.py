@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargoscope.functions.columns import is_live
-from cargoscope.functions.frames import attach_totals, probe_unique, spread
+from cargoscope.functions.frames import attach_totals, probe_unique
 
 # The fifteen envelope types the bus carries.
 EVENT_TYPES = (
@@ -55,7 +55,7 @@ def decode_events(raw: DataFrame, with_body: bool = False) -> DataFrame:
     character of each field's own (small) JSON text, which is much cheaper
     than deriving a schema for the whole envelope.
     """
-    d = spread(raw).select("subject", "received_at", "body", F.try_parse_json("body").alias("_v"))
+    d = raw.select("subject", "received_at", "body", F.try_parse_json("body").alias("_v"))
     is_obj = F.col("_v").isNotNull() & F.ltrim("body").startswith("{")
     d = d.select("subject", "received_at", "body", is_obj.alias("_obj"),
                  *[_field(F.col("_v"), f"$.{f}").alias(f"_{f}")
@@ -96,14 +96,14 @@ def unique_events(decoded: DataFrame, types=None) -> DataFrame:
 
     ``decoded`` comes from ``decode_events(raw, with_body=True)``. A grouped
     ``min_by`` keeps partial aggregation, so repeats of a hot id combine map-side.
+    ``types`` keeps ids whose chosen envelope has one of these types.
     """
     v = decoded.filter(F.col("valid"))
-    if types is not None:
-        v = v.filter(F.col("event_type").isin(*types))
     cols = [c for c in decoded.columns if c not in ("event_id", "body")]
     best = v.groupBy("event_id").agg(
         F.min_by(F.struct(*cols), F.struct("received_at", "body")).alias("_e"))
-    return best.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in cols])
+    best = best.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in cols])
+    return best if types is None else best.filter(F.col("event_type").isin(*types))
 
 
 def payload(path: str, type_: str = "string") -> Column:
@@ -194,18 +194,15 @@ def notifications_of(u: DataFrame) -> DataFrame:
                .when(et == "logistics.shipment_created",
                      F.concat(F.lit("Shipment "), label, F.lit(" was created")))
                .otherwise(F.concat(F.lit("Shipment "), label, F.lit(" is now "), status_text)))
-    generated = u.filter(et != SEND_TYPE).select(
-        "event_id", F.lit("system").alias("user_id"),
-        _lookup(NOTIFICATION_TYPES, et, lambda v: v).alias("type"),
-        entity.alias("entity_id"), title.alias("title"), message.alias("message"),
+    sent = et == SEND_TYPE
+    rows = u.select(
+        "event_id", F.when(sent, _text_payload("$.user_id")).otherwise("system").alias("user_id"),
+        F.when(sent, _text_payload("$.type")).otherwise(_lookup(NOTIFICATION_TYPES, et, lambda v: v)).alias("type"),
+        F.when(~sent, entity).alias("entity_id"),
+        F.when(sent, _text_payload("$.title")).otherwise(title).alias("title"),
+        F.when(sent, _text_payload("$.message")).otherwise(message).alias("message"),
         F.col("event_time").alias("created_at"))
-    send = u.filter(et == SEND_TYPE).select(
-        "event_id", _text_payload("$.user_id").alias("user_id"), _text_payload("$.type").alias("type"),
-        F.lit(None).cast("string").alias("entity_id"), _text_payload("$.title").alias("title"),
-        _text_payload("$.message").alias("message"), F.col("event_time").alias("created_at"))
-    send = send.filter(F.col("user_id").isNotNull() & (F.col("user_id") != "")
-                       & F.col("type").isNotNull() & (F.col("type") != ""))
-    return generated.unionByName(send)
+    return rows.filter((F.col("user_id") != "") & (F.col("type") != ""))
 
 
 def inbox_rows(messages: DataFrame) -> DataFrame:
@@ -323,8 +320,8 @@ def create_shipments(requests: DataFrame, carriers: DataFrame) -> DataFrame:
     ok = r.filter(F.col("reject_reason").isNull()).select(
         "request_id", F.year("at").alias("_year"),
         F.conv(F.substring(F.md5("order_id"), 1, 6), 16, 10).cast("long").alias("_h"))
-    ok = probe_unique(ok, "_year", "_h", "request_id", "_code")
-    code = F.lpad(F.upper(F.hex(F.pmod(F.col("_code"), F.lit(HEX6)))), 6, "0")
+    ok = probe_unique(ok, "_year", "_h", "request_id", "_code", HEX6)
+    code = F.lpad(F.upper(F.hex(F.col("_code"))), 6, "0")
     ok = ok.select("request_id", F.concat(F.lit("CO-"), F.col("_year").cast("string"), F.lit("-"), code)
                    .alias("tracking_number"))
     out = r.join(ok, "request_id", "left")
@@ -356,8 +353,8 @@ def auto_shipments(decoded: DataFrame, shipments: DataFrame, orders: DataFrame,
               .join(numbered, "_idx", "inner"))
     s = picked.select("order_id", "carrier_id", F.year("confirmed_at").alias("_year"),
                       F.conv(F.substring(F.md5("order_id"), 1, 6), 16, 10).cast("long").alias("_h"))
-    s = probe_unique(s, "_year", "_h", "order_id", "_code")
-    code = F.lpad(F.upper(F.hex(F.pmod(F.col("_code"), F.lit(HEX6)))), 6, "0")
+    s = probe_unique(s, "_year", "_h", "order_id", "_code", HEX6)
+    code = F.lpad(F.upper(F.hex(F.col("_code"))), 6, "0")
     s = s.withColumn("tracking_number", F.concat(F.lit("CO-"), F.col("_year").cast("string"), F.lit("-"), code))
     names = orders.groupBy(F.col("id").alias("order_id")).agg(F.min("customer_name").alias("recipient_name"))
     return (s.join(names, "order_id", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cargoscope.functions.frames import attach_totals
 from cargoscope.functions.columns import (
-    FAILED_SHIPMENT_STATES, as_date, hours_between, is_live, is_net_order, ratio,
+    FAILED_SHIPMENT_STATES, as_date, hours_between, is_live, is_net_order, percent, ratio,
     transit_hours, utc_ts, within_days)
 
 DEC = "decimal(22,2)"
@@ -47,8 +47,7 @@ def logistics_daily(shipments: DataFrame) -> DataFrame:
     return g.select(
         "date", "total_shipments", "delivered_count", "failed_count",
         F.round(F.coalesce("_h", F.lit(0.0)), 2).alias("avg_delivery_hours"),
-        F.round(F.lit(100.0) * ratio("delivered_count", "total_shipments"), 2)
-        .alias("on_time_rate"))
+        percent("delivered_count", "total_shipments").alias("on_time_rate"))
 
 
 SALES_COLUMNS = ("total_orders", "total_revenue", "avg_order_size")

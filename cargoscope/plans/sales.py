@@ -20,8 +20,7 @@ def rollup_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logistics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shipment counts, delivery-weighted mean hours and on-time rate over the whole rollup."""
-    t = tables(spark, tables_dir)
-    return sl.logistics_summary(sl.logistics_part(sl.daily_rollup(t.customer_order(), t.shipment())))
+    return sl.logistics_summary(sl.logistics_daily(tables(spark, tables_dir).shipment()))
 
 
 def sales_rollup_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,15 +31,13 @@ def sales_rollup_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, order count and average order value for 2025-01-01 .. 2026-12-31."""
-    t = tables(spark, tables_dir)
-    daily = sl.sales_part(sl.daily_rollup(t.customer_order(), t.shipment()))
+    daily = sl.sales_daily(tables(spark, tables_dir).customer_order())
     return sl.sales_summary(daily, "2025-01-01", "2026-12-31")
 
 
 def sales_trends_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily sales rollup summed by ISO week."""
-    t = tables(spark, tables_dir)
-    daily = sl.sales_part(sl.daily_rollup(t.customer_order(), t.shipment()))
+    daily = sl.sales_daily(tables(spark, tables_dir).customer_order())
     return sl.sales_trends(daily, "week")
 
 

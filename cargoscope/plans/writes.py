@@ -146,6 +146,25 @@ def complete_stock(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     write_snapshot(stock.unionByName(new_rows), _path(out_dir, "stock"))
 
 
+def replay_orders(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Replay order commands from the bus: their outcomes and every order's rebuilt status."""
+    decoded = events.decode_events(tables(spark, tables_dir).bus_event(), with_body=True)
+    write_snapshot(ledger.replay_orders(decoded), _path(out_dir, "outcomes"))
+    replayed = spark.read.parquet(_path(out_dir, "outcomes"))
+    write_snapshot(ledger.orders_after_replay(replayed), _path(out_dir, "order_status"))
+
+
+def quarantine_events(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Set aside bus messages that don't decode, with the reason and their raw text."""
+    write_snapshot(events.rejected_events(tables(spark, tables_dir).bus_event()), _path(out_dir, "rejected_events"))
+
+
+def fill_inbox(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the messages that bus events call for as inbox rows with status ``pending``."""
+    decoded = events.decode_events(tables(spark, tables_dir).bus_event(), with_body=True)
+    write_snapshot(events.inbox_rows(events.event_notifications(decoded)), _path(out_dir, "inbox"))
+
+
 WRITERS = {
     "refresh_rollups": refresh_rollups,
     "snapshot_inventory": snapshot_inventory,
@@ -159,4 +178,7 @@ WRITERS = {
     "reassign_busiest_carrier": reassign_busiest_carrier,
     "repair_shipments": repair_shipments,
     "complete_stock": complete_stock,
+    "replay_orders": replay_orders,
+    "quarantine_events": quarantine_events,
+    "fill_inbox": fill_inbox,
 }

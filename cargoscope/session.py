@@ -25,12 +25,12 @@ def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2
     """Settings for a large cluster, sized from the bytes the biggest job reads.
 
     Shuffles start with about one partition per ``target_partition_bytes`` of
-    input, between 200 and 65,536 so shuffle bookkeeping stays small
-    (adaptive execution coalesces small partitions and splits skewed ones);
+    input, 200 at least (adaptive execution coalesces small partitions and
+    splits skewed ones);
     scans split files at the same size; streaming state lives in RocksDB on
     local disk with checkpointed snapshots.
     """
-    partitions = min(max(200, input_bytes // target_partition_bytes), 65_536)
+    partitions = max(200, input_bytes // target_partition_bytes)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),

@@ -34,14 +34,24 @@ def read_rollup(spark: SparkSession, path: str, key: str = "date") -> DataFrame:
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+def compact_rollup(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write the current rows of a rollup as the only version of a new one.
+
+    A stream adds a version per batch; once readers and writers use
+    ``new_path``, the old folder can go.
+    """
+    rows = read_rollup(spark, path)
+    write_snapshot(rows.withColumn("version", F.lit(int(time.time() * 1000)).cast("long")), new_path, ["version"])
+
+
 def append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append rows (new shipments, ledger entries, audit records, outbox rows)."""
     df.write.mode("append").format(fmt).save(path)
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
+def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a new snapshot folder; fails rather than replace an existing one."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
 
 
 # Fixed column order of each exported rollup section.

@@ -5,10 +5,11 @@ with the batch decoder, kept to valid envelopes of the counted subjects,
 deduplicated by envelope id (streaming state keyed by id, so a repeat is
 dropped however late it arrives), and aggregated per UTC day of the
 envelope time in update mode. Each batch's changed days carry their running
-totals and are appended as that batch's version of those days
-(``upsert_by_date``, read back with ``read_rollup``), so a retried batch adds
-the same values again and a restart from the checkpoint resumes without
-double counting; nothing is overwritten.
+totals and are appended as the newest version of those days
+(``upsert_by_date``, read back with ``read_rollup``). Versions are times, for
+streams and batch refreshes alike, so whichever wrote a day last counts. A
+retried batch adds the same values again and a restart from the checkpoint
+resumes without double counting; nothing is overwritten.
 
 The id state grows with the number of distinct envelopes; on a cluster use
 the RocksDB state store provider so it lives on local disk with checkpointed
@@ -80,7 +81,7 @@ def start_live_rollup(raw: DataFrame, kind: str, rollup_path: str, checkpoint: s
         checkpoint = f"{shared.rstrip('/')}/live_{kind}_daily"
 
     def write(batch: DataFrame, epoch: int) -> None:
-        upsert_by_date(finish_rows(batch, kind), rollup_path, version=epoch)
+        upsert_by_date(finish_rows(batch, kind), rollup_path)
 
     w = (_running_totals(raw, kind).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint).foreachBatch(write))

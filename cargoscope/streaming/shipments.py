@@ -4,15 +4,14 @@ Each micro-batch takes the confirmations it brings (envelope ids already seen
 are dropped by streaming state), leaves out orders that have a live shipment
 or got one from an earlier batch, and appends the new shipments and their
 ``logistics.shipment_created`` envelopes as the ``epoch=<batch id>`` partition
-of the sinks. A batch whose partition is already written (a retry after its
-write committed) writes nothing, so a stop and restart never creates a
-second shipment; nothing is overwritten.
+of the sinks. A retried batch writes only to the sinks that lack its
+partition, so a stop and restart never creates a second shipment and never
+leaves out its event; nothing is overwritten.
 """
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,31 +35,30 @@ def start_auto_shipments(raw: DataFrame, shipments: DataFrame, orders: DataFrame
              .filter(F.col("valid") & (F.col("event_type") == "order.status_changed"))
              .dropDuplicates(["event_id"]))
 
-    def written(path: str, epoch: int) -> bool:
+    def stored(path: str) -> DataFrame | None:
+        """What earlier batches wrote, or None before the first; any file system will do."""
         try:
-            return spark.read.parquet(path).filter(F.col("epoch") == epoch).limit(1).count() > 0
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return False
+            return spark.read.parquet(path)
+        except AnalysisException as exc:
+            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
             raise
 
+    def written(path: str, epoch: int) -> bool:
+        rows = stored(path)
+        return rows is not None and not rows.filter(F.col("epoch") == epoch).isEmpty()
+
     def write(batch: DataFrame, epoch: int) -> None:
-        if written(out_path, epoch):
-            return
-        taken = shipments.select("order_id", "deleted_at")
-        if os.path.isdir(out_path) or "://" in out_path:
-            try:
-                earlier = spark.read.parquet(out_path).filter(F.col("epoch") < epoch)
-                taken = taken.unionByName(earlier.select("order_id", F.lit(None).cast("timestamp")
-                                                         .alias("deleted_at")))
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                    raise
-        new = ev.auto_shipments(batch, taken, orders, carriers)
-        confirmed = ev.confirmed_orders(batch)
-        new = new.join(confirmed, "order_id").select(*CREATED_COLUMNS, F.col("confirmed_at").alias("created_at"))
-        new.withColumn("epoch", F.lit(epoch)).write.mode("append").partitionBy("epoch").parquet(out_path)
-        if events_path and not written(events_path, epoch):
+        if not written(out_path, epoch):
+            taken, earlier = shipments.select("order_id", "deleted_at"), stored(out_path)
+            if earlier is not None:
+                live = F.lit(None).cast("timestamp").alias("deleted_at")
+                taken = taken.unionByName(earlier.filter(F.col("epoch") < epoch).select("order_id", live))
+            new = ev.auto_shipments(batch, taken, orders, carriers)
+            confirmed = ev.confirmed_orders(batch)
+            new = new.join(confirmed, "order_id").select(*CREATED_COLUMNS, F.col("confirmed_at").alias("created_at"))
+            new.withColumn("epoch", F.lit(epoch)).write.mode("append").partitionBy("epoch").parquet(out_path)
+        if events_path and written(out_path, epoch) and not written(events_path, epoch):
             (ev.shipment_created_events(spark.read.parquet(out_path).filter(F.col("epoch") == epoch))
              .withColumn("epoch", F.lit(epoch)).write.mode("append").partitionBy("epoch").parquet(events_path))
 

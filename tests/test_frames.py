@@ -46,6 +46,20 @@ def test_probe_unique_matches_sequential_linear_probing(spark):
     assert got == want
 
 
+def test_probe_unique_keeps_every_row_and_column(spark):
+    from cargoscope.functions.frames import probe_unique
+    df = spark.range(60_000).selectExpr("'k' k", "pmod(xxhash64(id), 50000) c", "id t", "repeat('x', 50) more").repartition(11)
+    out = probe_unique(df, "k", "c", "t", "code").agg(F.count("*"), F.countDistinct("code"), F.count("more")).first()
+    assert tuple(out) == (60_000,) * 3
+
+
+def test_probe_unique_stays_below_its_capacity(spark):
+    from cargoscope.functions.frames import probe_unique
+    rows = [("k", c, i) for i, c in enumerate([9, 9, 8, 0, 9, 1, 9])]
+    df = spark.createDataFrame(rows, "k string, c long, t long")
+    assert sorted(r.code for r in probe_unique(df, "k", "c", "t", "code", capacity=10, bucket=4).collect()) == [0, 1, 5, 6, 7, 8, 9]
+
+
 def test_loop_guard_blocks_do_not_change_results(spark):
     import datetime as dt
     from cargoscope.operators import oplogs
@@ -69,8 +83,8 @@ def test_instants_are_read_as_utc():
     assert as_date("2026-12-31T23:00:00Z") == dt.date(2026, 12, 31)
 
 
-def test_cluster_conf_bounds_shuffle_partitions():
+def test_cluster_conf_sizes_shuffle_partitions():
     from cargoscope.session import cluster_conf
     assert cluster_conf(10 * 1024 ** 3)["spark.sql.shuffle.partitions"] == "200"
     assert cluster_conf(2 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "8192"
-    assert cluster_conf(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "65536"
+    assert cluster_conf(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "409600"

@@ -102,6 +102,26 @@ def test_reorder_plan_examples(spark):
     assert out["b"].reason == "stock_out" and a.reason == "depleting"
 
 
+def test_reorder_candidates_ranked_by_hand(spark):
+    # Made-up positions of one product: healthy, out of stock, two equally short ones with different demand, no threshold.
+    level = {"ok": (20, 0, 10), "out": (4, 4, 10), "a": (5, 0, 10), "b": (6, 1, 10), "c": (5, 0, 10), "free": (0, 0, 0)}
+    stock = frame(spark, "stock", [{"id": k, "product_id": "p", "warehouse_id": f"w-{k}", "quantity": q, "reserved": r,
+                                    "min_threshold": m, "updated_at": D0} for k, (q, r, m) in level.items()])
+    products = frame(spark, "product", [{"id": "p", "sku": "s", "name": "n", "category": "c", "unit_price": 1, "created_at": D0, "updated_at": D0}])
+    places = frame(spark, "warehouse", [{"id": f"w-{k}", "name": k, "address": "a", "is_active": True, "created_at": D0, "updated_at": D0} for k in level])
+    now = dt.datetime(2027, 1, 1)
+    moves = frame(spark, "stock_movement", [
+        {"id": str(i), "stock_id": k, "product_id": "p", "warehouse_id": f"w-{k}", "type": kind, "quantity": n, "reference": "", "created_at": now - dt.timedelta(days=d)}
+        for i, (k, kind, n, d) in enumerate([("b", "outbound", 7, 1), ("b", "reserve", 2, 2), ("b", "inbound", 50, 2), ("b", "outbound", 90, 45), ("out", "outbound", 1, 3)])])
+    got = inventory.reorder_candidates(stock, moves, products, places, "2027-01-01T00:00:00Z").orderBy("rank").collect()
+    assert [(r.stock_id, r.available, r.outbound_qty, r["rank"]) for r in got] == [("out", 0, 1, 1), ("b", 5, 9, 2), ("a", 5, 0, 3), ("c", 5, 0, 4)]
+
+
+def test_shares_are_rounded_after_multiplying(spark):
+    from cargoscope.functions.columns import percent
+    assert [r.p for r in spark.sql("select 23L a, 160L b union all select 1L, 0L").select(percent("a", "b").alias("p")).collect()] == [14.38, 0.0]
+
+
 def test_scorecard_sla_boundary_and_idle_carrier(spark):
     carriers = frame(spark, "carrier", [{"id": c, "name": c, "type": "ground", "cost_per_km": 1,
                                          "is_active": True, "created_at": D0, "updated_at": D0}

@@ -30,7 +30,8 @@ def test_rollup_refresh_twice_leaves_the_same_tables(spark, sf001):
 
 @pytest.mark.parametrize("name", ["snapshot_inventory", "export_reports", "quarantine_tables", "intake_orders",
                                   "reconcile_totals", "replay_stock", "bulk_dispatch", "record_attempts",
-                                  "reassign_busiest_carrier", "repair_shipments", "complete_stock"])
+                                  "reassign_busiest_carrier", "repair_shipments", "complete_stock",
+                                  "replay_orders", "quarantine_events", "fill_inbox"])
 def test_pipelines_write_and_refuse_to_replace(spark, sf001, name):
     out = tempfile.mkdtemp(prefix="writes-")
     WRITERS[name](spark, sf001, out)
@@ -40,6 +41,29 @@ def test_pipelines_write_and_refuse_to_replace(spark, sf001, name):
             WRITERS[name](spark, sf001, out)
 
 
+def test_event_writers_store_statuses_rejects_and_pending_messages(spark, sf001):
+    out = tempfile.mkdtemp(prefix="writes-")
+    for name in ("replay_orders", "quarantine_events", "fill_inbox"):
+        WRITERS[name](spark, sf001, out)
+    read = lambda name: spark.read.parquet(os.path.join(out, name))
+    status, outcomes = read("order_status"), read("outcomes")
+    assert status.count() == outcomes.filter("status_after is not null").select("order_id").distinct().count() > 0
+    bus = spark.read.parquet(os.path.join(sf001, "bus_event.parquet"))
+    assert read("rejected_events").count() == events.decode_events(bus).filter("not valid").count() > 0
+    assert [r.status for r in read("inbox").select("status").distinct().collect()] == ["pending"]
+
+
+def test_refresh_and_stream_replace_each_other(spark, sf001):
+    from cargoscope.sources.sinks import compact_rollup, upsert_by_date
+    out = tempfile.mkdtemp(prefix="writes-")
+    path = os.path.join(out, "rollup")
+    for total in (1, 2, 3):  # a refresh, a live batch, a refresh
+        upsert_by_date(spark.createDataFrame([("2026-01-01", total)], "date string, total int"), path)
+    assert read_rollup(spark, path).first().total == 3
+    compact_rollup(spark, path, path + "-new")
+    assert os.listdir(path + "-new") and read_rollup(spark, path + "-new").collect() == read_rollup(spark, path).collect()
+
+
 def test_intake_writes_match_outcomes(spark, sf001):
     out = tempfile.mkdtemp(prefix="writes-")
     WRITERS["intake_orders"](spark, sf001, out)
