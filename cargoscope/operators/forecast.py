@@ -19,7 +19,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargoscope.functions.columns import as_date, is_net_order
+from cargoscope.functions.columns import as_date, is_live, is_net_order
 
 BAND_SIGMAS = 1.5
 
@@ -59,6 +59,20 @@ def revenue_series(orders: DataFrame, as_of, history_days: int = 30) -> DataFram
     return zero_fill(daily, start, end)
 
 
+def volume_series(orders: DataFrame, shipments: DataFrame, as_of, history_days: int = 30, min_observed: int = 3) -> DataFrame:
+    """Zero-filled daily counts of net orders and live shipments, as metrics ``order_count`` and ``shipment_count``.
+
+    A metric seen on fewer than ``min_observed`` dates is left out.
+    """
+    start, end = history_window(as_of, history_days)
+    day = F.to_date("created_at")
+    counts = [df.filter(keep & day.between(F.lit(start), F.lit(end))).groupBy(F.lit(metric).alias("metric"), day.alias("date")).agg(
+        F.count(F.lit(1)).alias("value")) for metric, df, keep in (("order_count", orders, is_net_order()), ("shipment_count", shipments, is_live()))]
+    daily = counts[0].unionByName(counts[1])
+    keys = daily.groupBy("metric").count().filter(F.col("count") >= min_observed).select("metric")
+    return zero_fill(daily.join(keys, "metric", "left_semi"), start, end, ("metric",), keys=keys)
+
+
 def product_units_series(orders: DataFrame, lines: DataFrame, as_of, history_days: int = 30,
                          min_observed: int = 3) -> DataFrame:
     """Zero-filled daily units per product for products sold on ``min_observed`` dates or more."""

@@ -217,6 +217,28 @@ def _tag_periods(df: DataFrame, periods) -> DataFrame:
             .withColumn("period_start", F.col("_p.ps")).drop("_p"))
 
 
+def discount_by_product(orders: DataFrame, lines: DataFrame, products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per product sold in net orders: units, their value at catalogue prices and as sold, and the discount.
+
+    A line's catalogue price is the latest change to its product's price up to
+    the order's time, or the stored price if there is none. A product's price
+    changes are gathered into one short array, so a best-seller's lines are
+    never sorted.
+    """
+    price = F.col("values.unit_price")
+    moved = changes.filter((F.col("table_name") == "product") & (F.col("op") == "update") & (price > 0)).groupBy(
+        F.col("key").alias("product_id")).agg(F.array_sort(F.collect_list(F.struct("at", "id", price.alias("price")))).alias("_moves"))
+    p = products.select(F.col("id").alias("product_id"), F.col("unit_price").alias("_stored")).join(moved, "product_id", "left")
+    o = orders.filter(is_net_order()).select(F.col("id").alias("order_id"), "created_at")
+    sold = lines.select("order_id", "product_id", "quantity", "unit_price").join(o, "order_id").join(p, "product_id")
+    latest = F.try_element_at(F.filter("_moves", lambda m: m["at"] <= F.col("created_at")), F.lit(-1))
+    listed = F.coalesce(latest["price"], "_stored")
+    g = sold.groupBy("product_id").agg(
+        F.sum("quantity").cast("long").alias("units"), F.sum(F.col("quantity") * listed).cast(DEC).alias("list_value"),
+        F.sum(F.col("quantity") * F.col("unit_price")).cast(DEC).alias("sold_value"))
+    return g.withColumn("discount", (F.col("list_value") - F.col("sold_value")).cast(DEC))
+
+
 def metric_values(orders: DataFrame, shipments: DataFrame, stock: DataFrame, periods,
                   sla_hours: float = 168.0) -> DataFrame:
     """Seven business metrics per period, one row per (period_start, metric).

@@ -91,4 +91,16 @@ JOBS = {
     "replay_shipment_commands": logistics.replay_shipment_commands,
     "shipment_status_drift": logistics.shipment_status_drift,
     "report_export": sales.report_export,
+    "carrier_lane_quotes": logistics.carrier_lane_quotes,
+    "lane_costs": logistics.lane_costs,
+    "stage_dwell_times": logistics.stage_dwell_times,
+    "discount_by_product": sales.discount_by_product,
+    "apply_dimension_changes": changes.apply_dimension_changes,
+    "volume_forecast": forecasts.volume_forecast,
+    "search_spans": oplogs.search_spans,
+    "span_stats": oplogs.span_stats,
+    "workflow_outcomes": oplogs.workflow_outcomes,
+    "trace_report": oplogs.trace_report,
+    "apply_read_receipts": notifications.apply_read_receipts,
+    "notification_delivery": notifications.notification_delivery,
 }

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoscope.operators import changes as ch
+from cargoscope.operators import dimensions
 from cargoscope.operators import quality as qa
 from cargoscope.plans.common import tables
 
@@ -53,3 +56,19 @@ def apply_delivery_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations per key and constraint rule over the raw tables."""
     return qa.data_quality_report(tables(spark, tables_dir))
+
+
+def apply_dimension_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded changes to products, warehouses, carriers and users: accepted, or rejected with a reason."""
+    t = tables(spark, tables_dir)
+    people = t.action_log().filter("actor_user_id is not null").groupBy(F.col("actor_user_id").alias("id")).agg(F.min("actor_email").alias("email"))
+    parts = []
+    for name, table, current, fields in (
+            ("product", "product", t.product(), ("sku", "name", "category", "unit_price")),
+            ("warehouse", "warehouse", t.warehouse(), ("name", "address", "is_active")),
+            ("carrier", "carrier", t.carrier(), ("name", "type", "cost_per_km", "is_active")),
+            ("app_user", "users", people, ("email", "role"))):
+        wanted = t.dimension_change().filter(F.col("table_name") == name).select(
+            F.col("id").alias("change_id"), "at", "op", F.col("key").alias("id"), *[F.col(f"values.{f}").alias(f) for f in fields])
+        parts.append(dimensions.apply_dimension_changes(table, current, wanted).select(F.lit(name).alias("table"), "*"))
+    return reduce(DataFrame.unionByName, parts)

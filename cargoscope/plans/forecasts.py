@@ -45,3 +45,9 @@ def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     series = fc.product_units_series(t.customer_order(), t.order_line(), AS_OF, HISTORY_DAYS)
     return fc.forecast_linear(series, HORIZON, by=("product_id",))
+
+
+def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily order and shipment counts for the next 14 days."""
+    t = tables(spark, tables_dir)
+    return fc.forecast_linear(fc.volume_series(t.customer_order(), t.shipment(), AS_OF), by=("metric",))

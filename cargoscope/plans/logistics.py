@@ -72,3 +72,21 @@ def shipment_status_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     cmds = ledger.tracking_commands(t.shipment_event())
     return ledger.shipment_status_drift(t.shipment(), ledger.replay_shipments(t.shipment(), cmds), cmds)
+
+
+def carrier_lane_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost and travel time of every surveyed lane with every active carrier."""
+    t = tables(spark, tables_dir)
+    return lg.lane_quotes(t.lane(), t.carrier())
+
+
+def lane_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same with every carrier, active or not."""
+    t = tables(spark, tables_dir)
+    return lg.lane_quotes(t.lane(), t.carrier(), active_only=False)
+
+
+def stage_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long shipments stay in each stage, per carrier."""
+    t = tables(spark, tables_dir)
+    return lg.stage_dwell_times(t.shipment(), t.shipment_event())

@@ -87,3 +87,9 @@ def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def discount_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each product sold for against its catalogue price at the time."""
+    t = tables(spark, tables_dir)
+    return sl.discount_by_product(t.customer_order(), t.order_line(), t.product(), t.dimension_change())

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cargoscope.operators import changes, events, inventory, ledger, logistics, quality
+from cargoscope.operators import changes, events, inventory, ledger, logistics, notifications, quality
 from cargoscope.operators import sales as sl
 from cargoscope.plans import changes as change_jobs
+from cargoscope.plans import notifications as notification_jobs
 from cargoscope.plans.common import AS_OF, tables
 from cargoscope.sources.sinks import export_report, upsert_by_date, write_snapshot
 
@@ -165,6 +166,19 @@ def fill_inbox(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     write_snapshot(events.inbox_rows(events.event_notifications(decoded)), _path(out_dir, "inbox"))
 
 
+def deliver_notifications(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the inbox with read statuses, an outbox row per message and channel, and rejected receipts."""
+    t = tables(spark, tables_dir)
+    write_snapshot(notification_jobs.receipt_outcomes(t), _path(out_dir, "receipts"))
+    receipts = spark.read.parquet(_path(out_dir, "receipts"))
+    inbox = events.inbox_rows(events.event_notifications(events.decode_events(t.bus_event(), with_body=True)))
+    write_snapshot(notifications.delivered_messages(inbox, t.service_command(), receipts), _path(out_dir, "inbox"))
+    messages = spark.read.parquet(_path(out_dir, "inbox"))
+    channels = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in notifications.CHANNELS]))
+    write_snapshot(messages.select("id", "user_id", "type", "title", "message", F.explode(channels).alias("channel"), "created_at"), _path(out_dir, "outbox"))
+    write_snapshot(receipts.filter("not accepted"), _path(out_dir, "rejected_receipts"))
+
+
 WRITERS = {
     "refresh_rollups": refresh_rollups,
     "snapshot_inventory": snapshot_inventory,
@@ -181,4 +195,5 @@ WRITERS = {
     "replay_orders": replay_orders,
     "quarantine_events": quarantine_events,
     "fill_inbox": fill_inbox,
+    "deliver_notifications": deliver_notifications,
 }

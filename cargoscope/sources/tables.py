@@ -65,6 +65,19 @@ SCHEMAS: dict[str, T.StructType] = {
         ("entity_ids", T.ArrayType(S, True)), ("params_snip", S), ("result_status", S),
         ("success_count", I), ("failure_count", I), ("error_message", S), ("trace_id", S),
         ("created_at", TS)),
+    "lane": _schema(("id", S), ("origin", S), ("destination", S), ("distance_km", T.DecimalType(10, 1))),
+    "service_command": _schema(
+        ("id", S), ("kind", S), ("shipment_id", S), ("notification_id", S), ("status", S),
+        ("contact", ADDRESS), ("signature", S), ("photo_url", S), ("eta", TS), ("note", S),
+        ("notification_type", S), ("in_app", B), ("email", B), ("sms", B), ("issued_by", S), ("at", TS)),
+    "dimension_change": _schema(
+        ("id", S), ("table_name", S), ("op", S), ("key", S),
+        ("values", _schema(("sku", S), ("name", S), ("category", S), ("unit_price", MONEY), ("address", S), ("type", S),
+                           ("cost_per_km", T.DecimalType(10, 2)), ("is_active", B), ("email", S), ("role", S),
+                           ("min_threshold", I))), ("at", TS)),
+    "span": _schema(
+        ("id", S), ("trace_id", S), ("parent_id", S), ("name", S), ("start_time", TS),
+        ("duration_ns", T.LongType()), ("attributes", S)),
     # Request / tool-call log: one row per call by a user (or session) at ts.
     "events": _schema(
         ("event_id", T.LongType()), ("ts", T.TimestampNTZType()), ("user_id", T.LongType()),

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cargoscope.operators import changes, dimensions, logistics, notifications
+from cargoscope.sources.tables import Tables
 from tests.test_golden import D0, frame
 
 
@@ -60,13 +61,30 @@ def test_carrier_changes_checks(spark):
     assert out == {"1": "bad_type", "2": "bad_cost", "3": "not_deletable", "4": None}
 
 
-def test_lane_costs(spark):
+def test_lane_quotes(spark):
     carriers = frame(spark, "carrier", [
         {"id": c, "name": c, "type": t, "cost_per_km": k, "is_active": a, "created_at": D0, "updated_at": D0}
-        for c, t, k, a in (("a", "air", 2.5, True), ("s", "sea", 0.5, True), ("g", "ground", 1, False))])
-    lanes = spark.createDataFrame([("X", "Y", 800.0)], "origin string, destination string, distance_km double")
-    got = {r.carrier_id: (r.cost, r.duration_hours) for r in logistics.lane_costs(lanes, carriers).collect()}
-    assert got == {"a": (2000.0, 1.0), "s": (400.0, 26.67)}
+        for c, t, k, a in (("a", "air", 2.5, True), ("s", "sea", 0.55, True), ("g", "ground", 1, False))])
+    lanes = frame(spark, "lane", [{"id": "l", "origin": "X", "destination": "Y", "distance_km": 800.1}])
+    got = {r.carrier_id: (float(r.cost), float(r.duration_h)) for r in logistics.lane_quotes(lanes, carriers).collect()}
+    assert got == {"a": (2000.25, 1.0), "s": (440.06, 26.67)}
+    assert logistics.lane_quotes(lanes, carriers, active_only=False).count() == 3
+
+
+def test_dimension_changes_follow_the_rules(spark, sf001):
+    from cargoscope.plans import changes as jobs
+    t = Tables(spark, sf001)
+    rows = jobs.apply_dimension_changes(spark, sf001).join(t.dimension_change().withColumnRenamed("id", "change_id"), "change_id").collect()
+    reasons = {r.reason for r in rows}
+    assert len(rows) == t.dimension_change().filter("table_name <> 'stock'").count() and {None, "not_found"} <= reasons
+    for r in rows:
+        if r["values"] is not None and r["values"].unit_price is not None and r["values"].unit_price <= 0:
+            assert r.reason == "bad_price"
+        if r.table in ("carrier", "warehouse") and r[2] == "delete":
+            assert not r.accepted
+    created = [r["values"].sku for r in rows if r.table == "product" and r.accepted and r[2] == "create"]
+    deleted = {r.key for r in rows if r.table == "product" and r.accepted and r[2] == "delete"}
+    assert created and (len(set(created)) == len(created) or deleted)
 
 
 def test_read_receipts(spark):

@@ -31,7 +31,7 @@ def test_rollup_refresh_twice_leaves_the_same_tables(spark, sf001):
 @pytest.mark.parametrize("name", ["snapshot_inventory", "export_reports", "quarantine_tables", "intake_orders",
                                   "reconcile_totals", "replay_stock", "bulk_dispatch", "record_attempts",
                                   "reassign_busiest_carrier", "repair_shipments", "complete_stock",
-                                  "replay_orders", "quarantine_events", "fill_inbox"])
+                                  "replay_orders", "quarantine_events", "fill_inbox", "deliver_notifications"])
 def test_pipelines_write_and_refuse_to_replace(spark, sf001, name):
     out = tempfile.mkdtemp(prefix="writes-")
     WRITERS[name](spark, sf001, out)
