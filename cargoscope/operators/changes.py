@@ -249,7 +249,8 @@ def _patch_problem(col: str):
     """Reason a patch value is unacceptable, or NULL: phones need '+' and six characters,
     e-mails an '@' and a '.'; NULL keeps and '' clears, so both pass."""
     v = F.col(col)
-    bad_phone = (v != "") & ~(v.startswith("+") & (F.length(v) >= 6)) if col == "phone" else F.lit(False)
+    number = F.trim(v)
+    bad_phone = (v != "") & ~(number.startswith("+") & (F.length(number) >= 6)) if col == "phone" else F.lit(False)
     bad_email = (v != "") & ~(v.contains("@") & v.contains(".")) if col == "email" else F.lit(False)
     return (F.when(F.coalesce(bad_phone, F.lit(False)), "invalid_phone")
             .when(F.coalesce(bad_email, F.lit(False)), "invalid_email"))
@@ -294,6 +295,17 @@ def patch_addresses(shipments: DataFrame, patches: DataFrame, party: str = "reci
     return outcomes, patched
 
 
+def patched_contacts(shipments: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``update_recipient`` and ``update_sender`` commands: their outcomes, and the shipments after the accepted ones."""
+    outcomes = []
+    for party in PATCH_PARTIES:
+        patches = commands.filter(F.col("kind") == f"update_{party}").select(
+            F.col("id").alias("patch_id"), "shipment_id", "at", *[F.col(f"contact.{f}").alias(f) for f in ADDRESS_FIELDS])
+        verdicts, shipments = patch_addresses(shipments, patches, party)
+        outcomes.append(verdicts.withColumn("party", F.lit(party)))
+    return outcomes[0].unionByName(outcomes[1]), shipments
+
+
 CARRIER_TYPES = ("ground", "air", "sea", "rail", "express")
 
 

@@ -418,3 +418,42 @@ def shipment_created_events(new_shipments: DataFrame, at: str = "created_at") ->
     """``logistics.shipment_created`` per new shipment, keyed by its order."""
     return envelopes(new_shipments, "logistics.shipment_created", ["order_id"],
                      ["order_id", "carrier_id", "status", "tracking_number"], at, "logistics-service")
+
+
+# Milestone event of each shipment status that has one.
+STATUS_MILESTONES = {"out_for_delivery": "out_for_delivery", "delivered": "delivered", "delivery_attempted": "attempted",
+                     "returned": "returned", "returned_to_sender": "returned", "redirected": "redirected"}
+
+
+def implied_events(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Events that live orders and shipments must have caused: ``event_type``, ``entity_id``, ``event_time``."""
+    milestone = _lookup(STATUS_MILESTONES, F.col("status"), lambda m: f"logistics.shipment_{m}")
+    parts = []
+    for rows, created, later in ((orders, "order.created", F.when(F.col("status") == "cancelled", "order.cancelled")),
+                                 (shipments, "logistics.shipment_created", milestone)):
+        both = F.array(F.struct(F.lit(created).alias("event_type"), F.col("created_at").alias("event_time")),
+                       F.struct(later.alias("event_type"), F.col("updated_at").alias("event_time")))
+        parts.append(rows.filter(is_live()).select(F.col("id").alias("entity_id"), F.explode(both).alias("e")))
+    return parts[0].unionByName(parts[1]).select("e.event_type", "entity_id", "e.event_time").filter("event_type is not null")
+
+
+def missing_events(decoded: DataFrame, orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Implied events that no valid envelope on the bus carries."""
+    entity = F.when(F.col("event_type").startswith("order."), _text_payload("$.order_id")).otherwise(_text_payload("$.shipment_id"))
+    carried = decoded.filter("valid").select("event_type", entity.alias("entity_id")).distinct()
+    return implied_events(orders, shipments).join(carried, ["event_type", "entity_id"], "left_anti")
+
+
+def republished(missing: DataFrame, orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Missing events as bus messages with the payload of their subject."""
+    o = orders.select(F.col("id").alias("entity_id"), F.col("id").alias("order_id"), "customer_name", "status", F.col("total_amount").cast("double").alias("total_amount"),
+                      F.col("cancel_reason").alias("reason"))
+    s = shipments.select(F.col("id").alias("entity_id"), F.col("id").alias("shipment_id"), "order_id", "carrier_id", "status", "tracking_number")
+    of_orders, of_shipments = missing.join(o, "entity_id"), missing.join(s, "entity_id")
+    out = None
+    for kind in ("order.created", "order.cancelled", "logistics.shipment_created", *[f"logistics.shipment_{m}" for m in MILESTONES]):
+        rows, data, source = ((of_orders, ["order_id", "customer_name", "status", "total_amount", "reason"], "order-service") if kind.startswith("order.") else
+                              (of_shipments, ["shipment_id", "order_id", "carrier_id", "status", "tracking_number"], "logistics-service"))
+        part = envelopes(rows.filter(F.col("event_type") == kind), kind, ["entity_id"], data, "event_time", source)
+        out = part if out is None else out.unionByName(part)
+    return out

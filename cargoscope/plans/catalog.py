@@ -103,4 +103,7 @@ JOBS = {
     "trace_report": oplogs.trace_report,
     "apply_read_receipts": notifications.apply_read_receipts,
     "notification_delivery": notifications.notification_delivery,
+    "missing_events": events.missing_events,
+    "shipments_after_commands": changes.shipments_after_commands,
+    "patched_shipment_contacts": changes.patched_shipment_contacts,
 }

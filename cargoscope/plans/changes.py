@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoscope.operators import changes as ch
 from cargoscope.operators import dimensions
 from cargoscope.operators import quality as qa
+from cargoscope.operators import shipment_commands as sc
 from cargoscope.plans.common import tables
+from cargoscope.sources.tables import ADDRESS_FIELDS
 
 BULK_ACTION = "orders.bulk_update_status"
 
@@ -72,3 +74,25 @@ def apply_dimension_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("id").alias("change_id"), "at", "op", F.col("key").alias("id"), *[F.col(f"values.{f}").alias(f) for f in fields])
         parts.append(dimensions.apply_dimension_changes(table, current, wanted).select(F.lit(name).alias("table"), "*"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def shipments_after_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each live shipment stands after its commands."""
+    t = tables(spark, tables_dir)
+    outcomes = sc.command_outcomes(t.shipment(), t.service_command(), t.delivery_attempt())
+    after = sc.shipments_after(t.shipment(), t.service_command(), outcomes)
+    return after.filter("deleted_at is null").select(F.col("id").alias("shipment_id"), "status", "address", "estimated_delivery_at", "delivered_at")
+
+
+def patched_shipment_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recipient and sender of every shipment that a correction changed."""
+    t = tables(spark, tables_dir)
+    outcomes, after = ch.patched_contacts(t.shipment().filter("deleted_at is null"), t.service_command())
+    counts = outcomes.groupBy("shipment_id").agg(F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
+
+    def known(party: str) -> Column:
+        fields = [F.col(f"{party}.{f}") for f in ADDRESS_FIELDS]
+        return F.when(F.coalesce(*fields).isNotNull(), F.col(party)).alias(party)
+
+    return after.withColumnRenamed("id", "shipment_id").join(counts.filter("accepted > 0"), "shipment_id").select(
+        "shipment_id", known("recipient"), known("sender"), "accepted", "rejected")

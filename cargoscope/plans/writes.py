@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cargoscope.operators import changes, events, inventory, ledger, logistics, notifications, quality
+from cargoscope.operators import changes, events, inventory, ledger, logistics, notifications, quality, shipment_commands
 from cargoscope.operators import sales as sl
 from cargoscope.plans import changes as change_jobs
 from cargoscope.plans import notifications as notification_jobs
@@ -179,6 +179,27 @@ def deliver_notifications(spark: SparkSession, tables_dir: str, out_dir: str) ->
     write_snapshot(receipts.filter("not accepted"), _path(out_dir, "rejected_receipts"))
 
 
+def work_off_shipments(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Apply shipment commands: snapshot, timeline, bus events, audit records and rejected commands."""
+    t = tables(spark, tables_dir)
+    ships, commands = t.shipment(), t.service_command()
+    write_snapshot(shipment_commands.command_outcomes(ships, commands, t.delivery_attempt()), _path(out_dir, "outcomes"))
+    outcomes = spark.read.parquet(_path(out_dir, "outcomes"))
+    done = shipment_commands.applied(commands, outcomes)
+    write_snapshot(shipment_commands.shipments_after(ships, commands, outcomes), _path(out_dir, "shipment"))
+    write_snapshot(shipment_commands.timeline_events(done), _path(out_dir, "shipment_event"))
+    write_snapshot(shipment_commands.status_events(done, ships), _path(out_dir, "events"))
+    write_snapshot(shipment_commands.audit_records(done), _path(out_dir, "audit"))
+    write_snapshot(outcomes.filter("not accepted"), _path(out_dir, "rejected_commands"))
+
+
+def publish_missing_events(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write bus messages for the events that the tables imply but the bus lacks."""
+    t = tables(spark, tables_dir)
+    missing = events.missing_events(events.decode_events(t.bus_event()), t.customer_order(), t.shipment())
+    write_snapshot(events.republished(missing, t.customer_order(), t.shipment()), _path(out_dir, "bus_event"))
+
+
 WRITERS = {
     "refresh_rollups": refresh_rollups,
     "snapshot_inventory": snapshot_inventory,
@@ -196,4 +217,6 @@ WRITERS = {
     "quarantine_events": quarantine_events,
     "fill_inbox": fill_inbox,
     "deliver_notifications": deliver_notifications,
+    "work_off_shipments": work_off_shipments,
+    "publish_missing_events": publish_missing_events,
 }

@@ -87,6 +87,28 @@ def test_dimension_changes_follow_the_rules(spark, sf001):
     assert created and (len(set(created)) == len(created) or deleted)
 
 
+def test_shipments_after_commands_by_hand(spark):
+    # Made-up shipments and commands.
+    from cargoscope.operators import shipment_commands as sc
+    hour = lambda h: D0 + dt.timedelta(hours=h)
+    ship = frame(spark, "shipment", [
+        {"id": s, "order_id": "o", "warehouse_id": "w", "carrier_id": "c", "status": status, "tracking_number": s, "address": "old", "delivery_attempts": 0,
+         "created_at": D0, "updated_at": D0, "recipient": {"full_name": "Ann Lee", "country": "NO", "city": "Oslo"}, "deleted_at": gone}
+        for s, status, gone in (("a", "in_transit", None), ("b", "out_for_delivery", None), ("c", "created", D0), ("d", "created", None))])
+    commands = frame(spark, "service_command", [
+        {"id": str(i), "kind": kind, "shipment_id": s, "at": hour(i), "issued_by": "u", **more} for i, (s, kind, more) in enumerate([
+            ("a", "redirect", {"contact": {"street": "Main 1", "city": "Rome", "postcode": ""}}), ("a", "redirect", {"contact": {"street": "Side 2"}}),
+            ("a", "deliver", {"signature": ""}), ("a", "deliver", {"photo_url": "p"}), ("a", "hold", {}), ("b", "attempt", {}), ("b", "attempt", {}),
+            ("b", "reschedule", {"eta": hour(1)}), ("b", "reschedule", {"eta": hour(99)}), ("c", "hold", {}), ("b", "mark_read", {}), ("b", "reschedule", {})])])
+    tried = frame(spark, "delivery_attempt", [{"id": "1", "shipment_id": "b", "attempt_number": 1, "reason": "r", "occurred_at": D0}])
+    outcomes = sc.command_outcomes(ship, commands, tried)
+    assert {r.command_id: r.reason for r in outcomes.collect()} == {
+        "0": None, "1": "missing_address", "2": "missing_proof", "3": None, "4": None, "5": None, "6": None, "7": "eta_in_past", "8": None, "9": "not_found", "11": "eta_in_past"}
+    after = {r.id: (r.status, r.address, r.delivered_at, r.estimated_delivery_at) for r in sc.shipments_after(ship, commands, outcomes).collect()}
+    assert after == {"a": ("held_at_office", "Main 1, Rome, NO, ", hour(3), None), "b": ("returned_to_sender", "old", None, hour(99)),
+                     "c": ("created", "old", None, None), "d": ("created", "old", None, None)}
+
+
 def test_read_receipts(spark):
     inbox = spark.createDataFrame([("n1", "u1", "pending"), ("n2", "u2", "read")],
                                   "id string, user_id string, status string")

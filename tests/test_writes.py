@@ -31,7 +31,8 @@ def test_rollup_refresh_twice_leaves_the_same_tables(spark, sf001):
 @pytest.mark.parametrize("name", ["snapshot_inventory", "export_reports", "quarantine_tables", "intake_orders",
                                   "reconcile_totals", "replay_stock", "bulk_dispatch", "record_attempts",
                                   "reassign_busiest_carrier", "repair_shipments", "complete_stock",
-                                  "replay_orders", "quarantine_events", "fill_inbox", "deliver_notifications"])
+                                  "replay_orders", "quarantine_events", "fill_inbox", "deliver_notifications",
+                                  "work_off_shipments", "publish_missing_events"])
 def test_pipelines_write_and_refuse_to_replace(spark, sf001, name):
     out = tempfile.mkdtemp(prefix="writes-")
     WRITERS[name](spark, sf001, out)
@@ -53,6 +54,28 @@ def test_event_writers_store_statuses_rejects_and_pending_messages(spark, sf001)
     assert [r.status for r in read("inbox").select("status").distinct().collect()] == ["pending"]
 
 
+def test_published_events_are_no_longer_missing(spark, sf001):
+    from cargoscope.sources.tables import Tables
+    out = tempfile.mkdtemp(prefix="writes-")
+    WRITERS["publish_missing_events"](spark, sf001, out)
+    t = Tables(spark, sf001)
+    bus = t.bus_event().unionByName(spark.read.parquet(os.path.join(out, "bus_event")))
+    assert events.missing_events(events.decode_events(t.bus_event()), t.customer_order(), t.shipment()).count() > 0
+    assert events.missing_events(events.decode_events(bus), t.customer_order(), t.shipment()).count() == 0
+
+
+def test_shipment_commands_leave_consistent_outputs(spark, sf001):
+    out = tempfile.mkdtemp(prefix="writes-")
+    WRITERS["work_off_shipments"](spark, sf001, out)
+    read = lambda name: spark.read.parquet(os.path.join(out, name))
+    outcomes = read("outcomes")
+    done, moved = outcomes.filter("accepted").count(), outcomes.filter("accepted and previous_status <> new_status").count()
+    assert read("shipment_event").count() == read("audit").count() == done > 0
+    decoded = events.decode_events(read("events"))
+    assert decoded.filter("valid and event_type = 'logistics.shipment_status_changed'").count() == moved > 0
+    assert decoded.filter("not valid").count() == 0 and read("rejected_commands").count() > 0
+
+
 def test_refresh_and_stream_replace_each_other(spark, sf001):
     from cargoscope.sources.sinks import compact_rollup, upsert_by_date
     out = tempfile.mkdtemp(prefix="writes-")
