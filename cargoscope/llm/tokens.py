@@ -10,8 +10,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # How tokenizers with word ends split lower-case Latin-1 text (their own pattern, with its character classes spelled out).
-LETTER, NUMBER = "a-zªµºß-öø-ÿ", "0-9²³¹¼½¾"
-PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTER}]+|[{NUMBER}]|[^\s{LETTER}{NUMBER}\x1c-\x1f]+|[\x1c-\x1f]")
+LETTER, NUMBER, SPACE = "a-zªµºß-öø-ÿ", "0-9²³¹¼½¾", r" \t-\r\x85\xa0"
+PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTER}]+|[{NUMBER}]|[^{SPACE}{LETTER}{NUMBER}]+")
 SPLIT_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 MOST_WORDS = 400_000  # that are remembered; later ones are encoded each time
 
@@ -41,11 +41,16 @@ class TextTokenizer:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         plain = [self.by_word and self._is_plain(t) for t in texts]
         pieces = [PIECES.findall(t.lower()) if ok else [] for t, ok in zip(texts, plain)]
-        fresh = self._encode_words({w for words in pieces for w in words if w not in self.known})
-        ids = self.known | fresh if len(self.known) + len(fresh) > MOST_WORDS and fresh else self.known
+        room = len(self.known) < MOST_WORDS
+        fresh = [w for w in set().union(*pieces) if w not in self.known]
+        self._learn(fresh)
         others = iter(self.tokenizer.encode_batch_fast([t for t, ok in zip(texts, plain) if not ok], add_special_tokens=False))
-        return [np.frombuffer(b"".join(map(ids.__getitem__, words)), np.uint32) if ok else np.array(next(others).ids, np.uint32)
-                for words, ok in zip(pieces, plain)]
+        found = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.uint32) if ok else np.array(next(others).ids, np.uint32)
+                 for own, ok in zip(pieces, plain)]
+        if not room:
+            for word in fresh:
+                del self.known[word]
+        return found
 
     def _is_plain(self, text: str) -> bool:
         try:
@@ -54,18 +59,13 @@ class TextTokenizer:
             return False
         return not any(s in text for s in self.special)
 
-    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of new words, found in one go; they are remembered while there is room."""
-        if not words:
-            return {}
-        order = sorted(words)
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(order)], add_special_tokens=False)[0].ids, np.uint32)
-        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
-        data = ids.tobytes()
-        found = {w: data[a:b] for w, a, b in zip(order, [0, *ends[:-1].tolist()], ends.tolist(), strict=True)}
-        if len(self.known) < MOST_WORDS:
-            self.known |= found
-        return found
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words, found in one go: each word ends with a token that ends a word."""
+        if words:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+            data = ids.tobytes()
+            self.known |= {w: data[a:b] for w, a, b in zip(words, [0, *ends[:-1].tolist()], ends.tolist(), strict=True)}
 
 
 @lru_cache(maxsize=2)
