@@ -128,3 +128,22 @@ def test_intake_outputs(spark, sf001):
     totals = {r.order_id: r.total_amount for r in out.filter("accepted").collect()}
     sums = {r.order_id: r.s for r in items.groupBy("order_id").agg(F.sum("subtotal").alias("s")).collect()}
     assert totals == sums
+
+
+def test_inbox_counts_pages_and_channels(spark):
+    # Made-up inbox of two users, one of them with preferences.
+    import datetime as dt
+    from cargoscope.operators import notifications as nt
+    t0 = dt.datetime(2026, 5, 1)
+    rows = [(f"n{i}", "u1" if i < 4 else "u2", "low_stock" if i % 2 else "order_created", "title", "text", "read" if i == 0 else "pending", None, t0 + dt.timedelta(hours=i))
+            for i in range(6)]
+    inbox = spark.createDataFrame(rows, "id string, user_id string, type string, title string, message string, status string, read_at timestamp, created_at timestamp")
+    users = spark.createDataFrame([("u1", "a@x.org", None, None, "admin")], "id string, email string, first_name string, last_name string, role string")
+    assert {r.user_id: (r.unread, r.total, r.role) for r in nt.unread_counts(inbox, users).collect()} == {"u1": (3, 4, "admin"), "u2": (2, 2, None)}
+    page = nt.list_notifications(inbox, user_id="u1", is_read=False).collect()
+    assert [r.id for r in page] == ["n3", "n2", "n1"] and page[0].total_count == 3
+    assert [r.id for r in nt.list_notifications(inbox, user_id="u1", type="order_created").collect()] == ["n2", "n0"]
+    wants = spark.createDataFrame([("u1", "low_stock", False, None, True)], "user_id string, type string, in_app boolean, email boolean, sms boolean")
+    sent = nt.route_notifications(inbox.withColumnRenamed("id", "event_id"), wants).collect()
+    assert sorted((r.event_id, r.channel, r.status) for r in sent if r.event_id in ("n0", "n1")) == [
+        ("n0", "email", "queued"), ("n0", "in_app", "pending"), ("n1", "email", "queued"), ("n1", "sms", "queued")]
