@@ -73,6 +73,18 @@ def test_loop_guard_blocks_do_not_change_results(spark):
     assert big == small and len(big) > 0
 
 
+def test_loop_guard_sessions_end_after_short_pauses(spark):
+    import datetime as dt
+    from cargoscope.operators import oplogs
+    # Made-up calls: two, a pause of 20 minutes, then three within a session that runs past midnight.
+    t0 = dt.datetime(2024, 1, 1, 23, 30)
+    minutes = [0, 1, 21, 29, 31]
+    log = spark.createDataFrame([(i, 1, t0 + dt.timedelta(minutes=m), "x", "{}") for i, m in enumerate(minutes)],
+                                "event_id long, user_id long, ts timestamp_ntz, event_type string, props string")
+    assert [(r.event_id, r.repeats) for r in oplogs.repeated_calls(log, idle=dt.timedelta(minutes=10)).collect()] == [(4, 3)]
+    assert [r.repeats for r in oplogs.repeated_calls(log).orderBy("event_id").collect()] == [3, 4, 5]
+
+
 def test_instants_are_read_as_utc():
     import datetime as dt
     from cargoscope.functions.columns import as_date, as_datetime
