@@ -80,9 +80,11 @@ JOBS = {
     "auto_shipments": events.auto_shipments,
     "live_sales_daily": events.live_sales_daily,
     "live_logistics_daily": events.live_logistics_daily,
+    "live_stock_levels": events.live_stock_levels,
     "replay_order_commands": events.replay_order_commands,
     "replay_stock_ledger": ledger.replay_stock_ledger,
     "low_stock_alerts": ledger.low_stock_alerts,
+    "low_stock_time": ledger.low_stock_time,
     "quota_breaches": oplogs.quota_breaches,
     "repeated_calls": oplogs.repeated_calls,
     "list_notifications": notifications.list_notifications,

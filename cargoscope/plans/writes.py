@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cargoscope.operators import changes, events, inventory, ledger, logistics, notifications, quality, shipment_commands
 from cargoscope.operators import sales as sl
 from cargoscope.plans import changes as change_jobs
+from cargoscope.plans import ledger as ledger_jobs
 from cargoscope.plans import notifications as notification_jobs
 from cargoscope.plans.common import AS_OF, tables
 from cargoscope.sources.sinks import export_report, upsert_by_date, write_snapshot
@@ -96,6 +97,17 @@ def replay_stock(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     write_snapshot(events.low_stock_events(alerts), _path(out_dir, "events"))
 
 
+def replay_thresholds(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Replay the stock ledger together with threshold changes: time spent low, the new stock snapshot, rejected changes."""
+    t = tables(spark, tables_dir)
+    keys, levels = ["product_id", "warehouse_id"], ["quantity", "reserved", "min_threshold"]
+    write_snapshot(ledger_jobs.low_stock_time(spark, tables_dir), _path(out_dir, "low_stock_time"))
+    after = spark.read.parquet(_path(out_dir, "low_stock_time")).select(*keys, *levels)
+    stock = t.stock()
+    write_snapshot(stock.drop(*levels).join(after, keys).select(*stock.columns), _path(out_dir, "stock"))
+    write_snapshot(ledger.threshold_changes(stock, t.dimension_change()).filter("reject_reason is not null"), _path(out_dir, "rejected_thresholds"))
+
+
 def bulk_dispatch(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Move the audited bulk-update ids to shipped: new order snapshot, outcomes, one audit row."""
     t = tables(spark, tables_dir)
@@ -208,6 +220,7 @@ WRITERS = {
     "intake_orders": intake_orders,
     "reconcile_totals": reconcile_totals,
     "replay_stock": replay_stock,
+    "replay_thresholds": replay_thresholds,
     "bulk_dispatch": bulk_dispatch,
     "record_attempts": record_attempts,
     "reassign_busiest_carrier": reassign_busiest_carrier,

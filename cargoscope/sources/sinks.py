@@ -26,12 +26,13 @@ def upsert_by_date(df: DataFrame, path: str, version: int | None = None) -> None
     df.withColumn("version", F.lit(v).cast("long")).write.mode("append").partitionBy("version").parquet(path)
 
 
-def read_rollup(spark: SparkSession, path: str, key: str = "date") -> DataFrame:
-    """The current rows of a table written by ``upsert_by_date``: the newest version per key."""
+def read_rollup(spark: SparkSession, path: str, *key: str) -> DataFrame:
+    """The current rows of a table written by ``upsert_by_date``: the newest version per ``key`` (by default date)."""
     df = spark.read.parquet(path)
-    cols = [c for c in df.columns if c not in (key, "version")]
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*cols), "version").alias("_r"))
-    return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+    key = key or ("date",)
+    cols = [c for c in df.columns if c not in (*key, "version")]
+    latest = df.groupBy(*key).agg(F.max_by(F.struct(*cols), "version").alias("_r"))
+    return latest.select(*key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def compact_rollup(spark: SparkSession, path: str, new_path: str) -> None:

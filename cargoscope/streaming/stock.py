@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cargoscope.operators.events import low_stock_events
+from cargoscope.operators.events import decode_events, low_stock_events, newest_stock_levels
 from cargoscope.operators.ledger import is_missing, stock_command
+from cargoscope.sources.sinks import upsert_by_date
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("movement_id", T.StringType()), T.StructField("product_id", T.StringType()),
@@ -83,3 +84,19 @@ def start_alert_events(spark, alerts_path: str, events_path: str, checkpoint: st
          .option("checkpointLocation", shared_checkpoint(alerts, "low_stock_events", checkpoint)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
+
+
+def start_stock_levels(raw: DataFrame, table_path: str, checkpoint: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep the current levels of every position that raw bus messages report in ``table_path``.
+
+    Read them with ``read_rollup(spark, table_path, "product_id", "warehouse_id")``.
+    Streaming state holds each position's newest envelope, so one that arrives
+    late changes nothing, and a batch adds the positions that it changed.
+    """
+    from cargoscope.streaming.feeds import shared_checkpoint
+    fresh = decode_events(raw).filter(F.col("valid") & (F.col("event_type") == "inventory.stock_changed")).dropDuplicates(["event_id"])
+    w = (newest_stock_levels(fresh).writeStream.outputMode("update")
+         .option("checkpointLocation", shared_checkpoint(raw, "stock_levels", checkpoint))
+         .foreachBatch(lambda batch, epoch: upsert_by_date(batch, table_path)))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+    return w.start()

@@ -61,6 +61,24 @@ def test_stream_with_restart_equals_batch(spark, kind):
     assert len(want) > 0 and got == want
 
 
+def test_stock_levels_stream_with_late_events_equals_batch(spark):
+    from cargoscope.streaming.stock import start_stock_levels
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    work = tempfile.mkdtemp(prefix="stock-levels-")
+    staged, inbox = os.path.join(work, "staged"), os.path.join(work, "inbox")
+    os.makedirs(staged)
+    os.makedirs(inbox)
+    files = split_capture(src, staged, 3)
+    ckpt, out = os.path.join(work, "checkpoint"), os.path.join(work, "levels")
+    for late in (files[1:], [files[0], os.path.join(staged, "staged-repeat.parquet")]):  # the oldest events come last
+        for name in late:
+            os.link(name, os.path.join(inbox, os.path.basename(name)))
+        start_stock_levels(bus_stream(spark, inbox, files_per_batch=1), out, ckpt).awaitTermination()
+    batch = events.live_stock_levels(events.decode_events(read_table(spark, src, "bus_event"), with_body=True))
+    got = sorted(tuple(r) for r in read_rollup(spark, out, "product_id", "warehouse_id").select(*batch.columns).collect())
+    assert len(got) > 0 and got == sorted(tuple(r) for r in batch.collect())
+
+
 @pytest.mark.parametrize("feed", ["metric_changes", "role_feed", "notifications"])
 def test_event_feed_stream_equals_batch(spark, feed):
     from cargoscope.streaming.feeds import FEEDS, start_event_feed
