@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -76,7 +76,7 @@ def exact_percentile(df: DataFrame, key: str, value: str, p: float, out: str = "
 
 
 def probe_unique(df: DataFrame, key: str, code: str, tiebreak: str, out: str = "_unique",
-                 capacity: int | None = None, bucket: int = 4096) -> DataFrame:
+                 capacity: int | Column | None = None, bucket: int = 4096) -> DataFrame:
     """Unique integer codes per ``key``: each row keeps its ``code`` unless taken, else the next free.
 
     Linear probing in (code, tiebreak) order, exact and without a per-key
@@ -101,6 +101,38 @@ def probe_unique(df: DataFrame, key: str, code: str, tiebreak: str, out: str = "
     return r.join(b, [key, "_bucket"]).withColumn(out, free).drop("_bucket", "_i", "_push", "_below", "_from", "_total")
 
 
+def _used_upto(rows: DataFrame, key: str, value: str, distance: int, bucket: int) -> DataFrame:
+    """``rows`` with ``_n``: how many ``_used`` rows of their key have a value of at most their own plus ``distance``.
+
+    Counts within buckets of values, plus a small row per bucket for the lower ones.
+    ``distance`` is 0 or -1.
+    """
+    r = rows.withColumn("_bucket", F.floor(F.col(value) / bucket))
+    inside = Window.partitionBy(key, "_bucket").orderBy(value).rangeBetween(Window.unboundedPreceding, distance)
+    lower = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    b = r.groupBy(key, "_bucket").agg(F.count_if("_used").alias("_n")).select(key, "_bucket", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_below"))
+    return r.withColumn("_n", F.count_if("_used").over(inside)).join(b, [key, "_bucket"]).withColumn(
+        "_n", F.col("_n") + F.col("_below")).drop("_bucket", "_below")
+
+
+def probe_free(df: DataFrame, taken: DataFrame, key: str, code: str, tiebreak: str, out: str, capacity: int, bucket: int = 4096) -> DataFrame:
+    """``probe_unique`` where the codes in ``taken`` (``key``, ``code``) are in use already.
+
+    The free codes are numbered, rows are probed among those numbers, and the
+    numbers turned back into codes, so a row still gets its own code or the next
+    free one.
+    """
+    used = taken.select(key, code).distinct().withColumn("_used", F.lit(True))
+    room = used.groupBy(key).agg((capacity - F.count(F.lit(1))).alias("_room"))
+    rows = _used_upto(df.withColumn("_used", F.lit(False)).unionByName(used, True), key, code, -1, bucket)
+    rows = rows.withColumn("_free", F.col(code) - F.col("_n")).drop("_n")
+    new = rows.filter("not _used").join(room, key, "left").withColumn("_room", F.coalesce("_room", F.lit(capacity)))
+    new = probe_unique(new, key, "_free", tiebreak, "_free_code", F.col("_room"), bucket).drop("_room")
+    both = new.unionByName(rows.filter("_used").withColumn("_free_code", F.col("_free")))
+    return _used_upto(both, key, "_free_code", 0, bucket).filter("not _used").withColumn(
+        out, F.col("_free_code") + F.col("_n")).drop("_n", "_used", "_free", "_free_code")
+
+
 def exact_median(df: DataFrame, key: str, value: str, out: str = "median") -> DataFrame:
     """Interpolated median of ``value`` per ``key``; see ``exact_percentile``."""
     return exact_percentile(df, key, value, 0.5, out)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargoscope.functions.columns import is_live
-from cargoscope.functions.frames import attach_totals, probe_unique
+from cargoscope.functions.frames import attach_totals, probe_free, probe_unique
 
 # The fifteen envelope types the bus carries.
 EVENT_TYPES = (
@@ -353,7 +353,7 @@ def create_shipments(requests: DataFrame, carriers: DataFrame) -> DataFrame:
 
 
 def auto_shipments(decoded: DataFrame, shipments: DataFrame, orders: DataFrame,
-                   carriers: DataFrame) -> DataFrame:
+                   carriers: DataFrame, taken: DataFrame | None = None) -> DataFrame:
     """One new ``label_created`` shipment per order confirmed on the bus without a live shipment.
 
     The carrier is picked among active carriers by a hash of the order id
@@ -361,8 +361,9 @@ def auto_shipments(decoded: DataFrame, shipments: DataFrame, orders: DataFrame,
     ``CO-<year>-<6 hex>``: the code starts from the first six hex digits of
     md5(order id) and a code already taken that year moves to the next free
     one (exact linear probing, see ``probe_unique``); the space holds about
-    16.7 million codes per year. Repeated confirmations and repeated
-    envelopes change nothing.
+    16.7 million codes per year. New shipments also keep clear of the
+    ``tracking_number`` values in ``taken``, if given. Repeated confirmations
+    and repeated envelopes change nothing.
     """
     todo = confirmed_orders(decoded).join(
         shipments.filter(is_live()).select("order_id"), "order_id", "left_anti")
@@ -374,7 +375,13 @@ def auto_shipments(decoded: DataFrame, shipments: DataFrame, orders: DataFrame,
               .join(numbered, "_idx", "inner"))
     s = picked.select("order_id", "carrier_id", F.year("confirmed_at").alias("_year"),
                       F.conv(F.substring(F.md5("order_id"), 1, 6), 16, 10).cast("long").alias("_h"))
-    s = probe_unique(s, "_year", "_h", "order_id", "_code", HEX6)
+    if taken is None:
+        s = probe_unique(s, "_year", "_h", "order_id", "_code", HEX6)
+    else:
+        number = F.upper("tracking_number")
+        used = taken.filter(number.rlike(r"^CO-\d{4}-[0-9A-F]{6}$")).select(
+            F.substring(number, 4, 4).cast("int").alias("_year"), F.conv(F.substring(number, 9, 6), 16, 10).cast("long").alias("_h"))
+        s = probe_free(s, used, "_year", "_h", "order_id", "_code", HEX6)
     code = F.lpad(F.upper(F.hex(F.col("_code"))), 6, "0")
     s = s.withColumn("tracking_number", F.concat(F.lit("CO-"), F.col("_year").cast("string"), F.lit("-"), code))
     names = orders.groupBy(F.col("id").alias("order_id")).agg(F.min("customer_name").alias("recipient_name"))

@@ -2,7 +2,8 @@
 
 Each micro-batch takes the confirmations it brings (envelope ids already seen
 are dropped by streaming state), leaves out orders that have a live shipment
-or got one from an earlier batch, and appends the new shipments and their
+or got one from an earlier batch, gives the others tracking numbers that no
+shipment has yet, and appends the new shipments and their
 ``logistics.shipment_created`` envelopes as the ``epoch=<batch id>`` partition
 of the sinks. A retried batch writes only to the sinks that lack its
 partition, so a stop and restart never creates a second shipment and never
@@ -50,11 +51,11 @@ def start_auto_shipments(raw: DataFrame, shipments: DataFrame, orders: DataFrame
 
     def write(batch: DataFrame, epoch: int) -> None:
         if not written(out_path, epoch):
-            taken, earlier = shipments.select("order_id", "deleted_at"), stored(out_path)
+            taken, earlier = shipments.select("order_id", "deleted_at", "tracking_number"), stored(out_path)
             if earlier is not None:
                 live = F.lit(None).cast("timestamp").alias("deleted_at")
-                taken = taken.unionByName(earlier.filter(F.col("epoch") < epoch).select("order_id", live))
-            new = ev.auto_shipments(batch, taken, orders, carriers)
+                taken = taken.unionByName(earlier.filter(F.col("epoch") < epoch).select("order_id", live, "tracking_number"))
+            new = ev.auto_shipments(batch, taken, orders, carriers, taken)
             confirmed = ev.confirmed_orders(batch)
             new = new.join(confirmed, "order_id").select(*CREATED_COLUMNS, F.col("confirmed_at").alias("created_at"))
             new.withColumn("epoch", F.lit(epoch)).write.mode("append").partitionBy("epoch").parquet(out_path)

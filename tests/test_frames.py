@@ -53,6 +53,25 @@ def test_probe_unique_keeps_every_row_and_column(spark):
     assert tuple(out) == (60_000,) * 3
 
 
+@pytest.mark.parametrize("bucket", [4, 4096])
+def test_probe_free_keeps_clear_of_used_codes(spark, bucket):
+    from cargoscope.functions.frames import probe_free
+    rng = random.Random(5)
+    used = {"a": {rng.randrange(60) for _ in range(30)}, "b": set()}
+    rows = [(k, rng.randrange(40), i) for i, k in enumerate("aabab" * 8)]
+    df = spark.createDataFrame(rows, "k string, c long, t long")
+    taken = spark.createDataFrame([(k, c) for k in used for c in [*used[k], *used[k]]], "k string, c long")
+    got = {(r.k, r.t): r.code for r in probe_free(df, taken, "k", "c", "t", "code", 1000, bucket).collect()}
+    want = {}
+    for k, c, t in sorted(rows):
+        while c in used[k]:
+            c += 1
+        used[k].add(c)
+        want[k, t] = c
+    assert got.keys() == want.keys() and all(got[k, t] >= c for k, c, t in rows)
+    assert sorted((k, c) for (k, _), c in got.items()) == sorted((k, c) for (k, _), c in want.items())
+
+
 def test_probe_unique_stays_below_its_capacity(spark):
     from cargoscope.functions.frames import probe_unique
     rows = [("k", c, i) for i, c in enumerate([9, 9, 8, 0, 9, 1, 9])]

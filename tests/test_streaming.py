@@ -152,6 +152,8 @@ def test_auto_shipment_stream_creates_each_shipment_once(spark):
     want = events.auto_shipments(events.decode_events(read_table(spark, src, "bus_event"), with_body=True),
                                  ships, orders, carriers)
     assert got.count() == got.select("order_id").distinct().count() > 0
+    numbers = got.select("tracking_number").union(ships.select("tracking_number"))
+    assert numbers.count() == numbers.distinct().count()
     assert rows_of(got.select("order_id", "carrier_id", "recipient_name")) == rows_of(
         want.select("order_id", "carrier_id", "recipient_name"))
     assert spark.read.parquet(evs).count() == got.count()
