@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargoscope.llm.common import slices
+from cargoscope.llm.common import slices, stored
 
 WORD = re.compile(r"\w+")
 BASE = np.uint64(0x9E3779B97F4A7C15)  # an odd multiplier for hashes of word ids, modulo 2^64
@@ -114,7 +114,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, least_words: int = 5
     give repeated pairs.
 
     Tasks get the benchmark in blocks of about ``block_bytes``, one pass over the
-    documents for each, so it may be of any size; documents aren't shuffled.
+    documents for each, whose pairs are stored before the next; so neither tasks
+    nor the driver hold more of it, and documents aren't shuffled.
     """
     items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).filter("text is not null")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -138,5 +139,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, least_words: int = 5
 
         pairs = docs.filter(F.col(text).isNotNull()).select(key, F.col(text).alias("text")).mapInArrow(
             match, f"`{key}` {kinds[0]}, `{item}` {kinds[1]}, {RESULT}")
+        pairs = stored(pairs, "passages")
         found = pairs if found is None else found.union(pairs)
     return found

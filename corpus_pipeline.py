@@ -26,16 +26,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows that repeat an id stay or go together: they go if none of them is the first of its group.
+    """
     groups = near_duplicates(docs, shingle=3, max_bits=2)
-    copies = groups.filter("doc_id <> component_id").select("doc_id")
+    copies = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy")).filter("copy")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that hold benchmark items."""
     leaks = find_passages(docs, table(spark, tables_dir, "benchmark")).select("doc_id")
-    return docs.join(stored(leaks, "leaks"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
