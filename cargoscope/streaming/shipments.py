@@ -55,10 +55,12 @@ def start_auto_shipments(raw: DataFrame, shipments: DataFrame, orders: DataFrame
             if earlier is not None:
                 live = F.lit(None).cast("timestamp").alias("deleted_at")
                 taken = taken.unionByName(earlier.filter(F.col("epoch") < epoch).select("order_id", live, "tracking_number"))
+            batch.persist()  # several steps read it
             new = ev.auto_shipments(batch, taken, orders, carriers, taken)
             confirmed = ev.confirmed_orders(batch)
             new = new.join(confirmed, "order_id").select(*CREATED_COLUMNS, F.col("confirmed_at").alias("created_at"))
             new.withColumn("epoch", F.lit(epoch)).write.mode("append").partitionBy("epoch").parquet(out_path)
+            batch.unpersist()
         if events_path and written(out_path, epoch) and not written(events_path, epoch):
             (ev.shipment_created_events(spark.read.parquet(out_path).filter(F.col("epoch") == epoch))
              .withColumn("epoch", F.lit(epoch)).write.mode("append").partitionBy("epoch").parquet(events_path))
