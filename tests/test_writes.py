@@ -135,3 +135,14 @@ def test_snapshot_writers_apply_their_outcomes(spark, sf001):
     WRITERS["complete_stock"](spark, sf001, out + "/s")
     stock = spark.read.parquet(os.path.join(out, "s", "stock"))
     assert stock.groupBy("product_id", "warehouse_id").count().filter("count > 1").count() == 0
+
+
+def test_threshold_replay_writes_stock_and_rejected_changes(spark, sf001):
+    out = os.path.join(tempfile.mkdtemp(prefix="thresholds-"), "run")
+    WRITERS["replay_thresholds"](spark, sf001, out)
+    before = spark.read.parquet(os.path.join(sf001, "stock.parquet"))
+    after = spark.read.parquet(os.path.join(out, "stock"))
+    assert after.columns == before.columns and after.count() == before.count() == after.join(before, "id", "left_semi").count()
+    rejected = spark.read.parquet(os.path.join(out, "rejected_thresholds"))
+    reasons = {r.reject_reason for r in rejected.select("reject_reason").distinct().collect()}
+    assert reasons and reasons <= {"unknown_stock", "negative_threshold"}
