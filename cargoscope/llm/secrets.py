@@ -16,7 +16,8 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-RANDOM = r"[A-Za-z0-9+/_=-]{20,}"
+RANDOM_LEAST = 20
+RANDOM = rf"[A-Za-z0-9+/_=-]{{{RANDOM_LEAST},}}"
 CLASS_CHANGES = r"[0-9](?=[^0-9])|[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[^A-Za-z0-9](?=[A-Za-z0-9])"
 KINDS = [*PATTERNS, "random"]
 
@@ -48,6 +49,36 @@ def _ranked(kind: str) -> Callable[[Column], Column]:
     return lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"))
 
 
+def _place(s: Column) -> Column:
+    return F.struct(s["start"].alias("start"), s["end"].alias("end"))
+
+
+def _uncovered(match: Column, known: Column) -> Column:
+    """The parts (start, end, found) of a match that no known span covers, if they are long enough.
+
+    A sign that joins a part to a known span belongs to neither: it would hide the part's alphabet.
+    """
+    inside = F.filter(known, lambda s: (s["start"] < match["end"]) & (s["end"] > match["start"]))
+    # the end of the match cuts off its last part
+    cuts = F.array_append(F.array_sort(F.transform(inside, _place)), F.struct(match["end"].alias("start"), match["end"].alias("end")))
+
+    def sign(at: Column) -> Column:
+        return F.substring(match["found"], at - match["start"] + 1, F.lit(1)).rlike("[^A-Za-z0-9]").cast("int")
+
+    def part(at: Column, to: Column) -> Column:
+        start = at + F.when(at > match["start"], sign(at)).otherwise(0)
+        end = to - F.when(to < match["end"], sign(to - 1)).otherwise(0)
+        return F.struct(start.alias("start"), end.alias("end"), F.substring(match["found"], start - match["start"] + 1, end - start).alias("found"))
+
+    none = F.array().cast("array<struct<start: int, end: int, found: string>>")
+    parts = F.aggregate(cuts, F.struct(match["start"].alias("at"), none.alias("parts")), lambda a, s: F.struct(
+        F.greatest(a["at"], s["end"]).alias("at"),
+        F.when(s["start"] - a["at"] >= RANDOM_LEAST, F.array_append(a["parts"], part(a["at"], s["start"]))).otherwise(a["parts"]).alias("parts")),
+        lambda a: F.filter(a["parts"], lambda p: p["end"] - p["start"] >= RANDOM_LEAST))
+    whole = F.array(F.struct(match["start"].alias("start"), match["end"].alias("end"), match["found"].alias("found")))
+    return F.when(F.size(inside) == 0, whole).otherwise(parts)
+
+
 def _tail(z: Column) -> Column:
     """-10 log10 of (an upper bound of) the chance that a standard normal value exceeds ``z``."""
     bits = (z * z / 2 + F.log(z * math.sqrt(2 * math.pi))) * (10 / math.log(10))
@@ -121,15 +152,15 @@ def find_secrets(docs: DataFrame, *, key: str = "doc_id", text: str = "text", fa
     Positions count code points; ``end`` is exclusive. Spans of one kind don't
     overlap; they come in order of start, then kind. ``random`` spans are
     strings without a known pattern that pass the randomness tests; of those
-    found in all texts together, about ``false_share`` may be ordinary. They
-    are left out where a known pattern covers them. A null or empty text has
-    none; repeated rows are scanned one by one.
+    found in all texts together, about ``false_share`` may be ordinary. Where a
+    known pattern covers part of a string, the rest of it is tested by itself.
+    A null or empty text has none; repeated rows are scanned one by one.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    found = docs.select(key, *keep, *[_matches(body, *PATTERNS[k]).alias(f"_{k}") for k in PATTERNS], _matches(body, RANDOM, 0, 20).alias("_random"))
+    found = docs.select(key, *keep, *[_matches(body, *PATTERNS[k]).alias(f"_{k}") for k in PATTERNS], _matches(body, RANDOM, 0, RANDOM_LEAST).alias("_random"))
     known = F.concat(*[F.transform(f"_{kind}", _ranked(kind)) for kind in PATTERNS])
     found = found.select(key, *keep, known.alias("_known"), "_random")
-    fresh = F.filter("_random", lambda r: ~F.exists("_known", lambda s: (s["start"] < r["end"]) & (s["end"] > r["start"])))
+    fresh = F.flatten(F.transform("_random", lambda r: _uncovered(r, F.col("_known"))))
     scored = F.transform(fresh, lambda r: F.struct(_ranked("random")(r).alias("span"), randomness(r["found"]).alias("score")))
     found = stored(found.select(key, *keep, "_known", scored.alias("_random")), "secrets")
     least = _threshold(found.select(F.explode("_random.score").alias("score")), false_share)
