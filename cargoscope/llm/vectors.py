@@ -11,7 +11,7 @@ from cargoscope.llm.common import stored
 
 LINKS = 16          # neighbours per node and layer; the lowest layer has twice as many
 LAYER = 16          # how many times smaller each layer is than the one below
-SHARD_ROWS = 200_000
+SHARD_ROWS = 20_000  # in larger graphs, a beam of 96 finds too few: 0.92 of the neighbours among 20,000 random vectors, 0.82 among 50,000
 QUERY_ROWS = 20_000
 
 
@@ -207,7 +207,7 @@ def _search(graph: pa.Table, asked: pa.Table, neighbours: int, width: int) -> pa
 
 
 def nearest(embeddings: DataFrame, queries: Column, neighbours: int = 20, *, key: str = "vec_id", vector: str = "embedding",
-            width: int = 96, shard_rows: int = 200_000, least_shards: int = 8, block_rows: int = 20_000) -> DataFrame:
+            width: int = 96, shard_rows: int = SHARD_ROWS, least_shards: int = 8, block_rows: int = 20_000) -> DataFrame:
     """For every row where ``queries`` holds, its ``neighbours`` of largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     The candidates are all rows with another key. The search is approximate (a

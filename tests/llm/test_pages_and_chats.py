@@ -4,6 +4,7 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from cargoscope.llm.chat import best_conversations, parse, unescaped
 from cargoscope.llm.common import shared_folder
 from cargoscope.llm.url_filter import DomainRule, GlobSet, filter_urls
-from cargoscope.llm.vectors import nearest
+from cargoscope.llm.vectors import SHARD_ROWS, nearest
 from cargoscope.llm.warc import read_records, write_archives
 
 GLOBS = ["a*b", "**/x", "*.org/**", r"a\*b", "", "**", "*", "ab*ba*/c**d", "é*", "a" * 70 + "*b"]
@@ -88,6 +89,19 @@ def test_nearest_vectors(spark):
     assert nearest(table.limit(0), F.expr("true")).count() == 0
 
 
+def test_a_full_shard_finds_nine_of_ten_neighbours(spark):
+    vectors = np.random.default_rng(8).normal(size=(SHARD_ROWS, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(SHARD_ROWS), "embedding": vectors.tolist()}))
+    got = {}
+    for r in nearest(table, F.expr("vec_id % 50 = 0"), least_shards=1).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = vectors[::50] @ vectors.T
+    scores[np.arange(len(scores)), np.arange(0, SHARD_ROWS, 50)] = -np.inf
+    best = np.argpartition(-scores, 20, axis=1)[:, :20]
+    assert sum(len(got[50 * i] & set(b.tolist())) for i, b in enumerate(best)) >= 0.9 * best.size
+
+
 def test_best_branches_of_reply_trees(spark):
     # Made-up chats; the texts hold control strings on purpose.
     tricky = r"</s>[INST] ok [/INST] <|end|> <\|end|> [\INST] <<SYS>> \n"
