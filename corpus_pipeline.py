@@ -26,19 +26,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates: the one with the smallest id, a null id last.
 
-    Rows that repeat an id stay or go together: they go if none of them is the first of its group.
+    Rows get keys of their own, so repeated and null ids count like any other.
     """
-    groups = near_duplicates(docs, shingle=3, max_bits=2)
-    copies = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy")).filter("copy")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "rows")
+    groups = near_duplicates(rows.select("row", F.col("doc.text").alias("text")), shingle=3, max_bits=2, key="row")
+    ids = rows.select("row", F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), F.col("row")).alias("place"))
+    first = groups.join(ids, "row").groupBy("component_id").agg(F.min("place").alias("place")).select("place.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that hold benchmark items."""
-    leaks = find_passages(docs, table(spark, tables_dir, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Leave out documents that hold benchmark items, whatever their ids: equal texts hold the same."""
+    digest = F.sha2(docs["text"].cast("binary"), 256)
+    leaks = find_passages(docs.select(digest.alias("digest"), "text"), table(spark, tables_dir, "benchmark"), key="digest")
+    return docs.join(leaks, digest == leaks["digest"], "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -33,3 +33,14 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count() == len(seen["secrets"])
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0, name
+
+
+def test_rows_with_repeated_and_null_ids(spark, tmp_path):
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, "one text that comes again"), (1, "one text that comes again"), (None, "one text that comes again"), (1, "something else with this id"),
+            (None, "no id and no copy of it"), (None, "before " + ITEM), (2, ITEM + " after"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], *rows[3:]]))
+    clean = corpus_pipeline.drop_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, map(tuple, clean))) == sorted(map(str, [*rows[:5], rows[7]]))
