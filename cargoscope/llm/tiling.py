@@ -17,7 +17,7 @@ from cargoscope.llm.common import slices, stored
 
 WORD = re.compile(r"\w+")
 BASE = np.uint64(0x9E3779B97F4A7C15)  # an odd multiplier for hashes of word ids, modulo 2^64
-RESULT = "coverage double, tiles array<struct<item_start: int, doc_start: int, words: int>>"
+RESULT = "_times long, coverage double, tiles array<struct<item_start: int, doc_start: int, words: int>>"
 
 
 def rolling(ids: np.ndarray, size: int) -> np.ndarray:
@@ -113,32 +113,35 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, least_words: int = 5
     Items with fewer words, null and empty texts match nothing. Repeated rows
     give repeated pairs.
 
-    Tasks get the benchmark in blocks of about ``block_bytes``, one pass over the
+    Tasks get the benchmark in blocks of about ``block_bytes``, equal rows once, one pass over the
     documents for each, whose pairs are stored before the next; so neither tasks
     nor the driver hold more of it, and documents aren't shuffled.
     """
     items = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).filter("text is not null")
+    items = stored(items.groupBy("item", "text").agg(F.count("*").alias("times")), "benchmark")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = size // block_bytes + 1
     kinds = [docs.schema[key].dataType.simpleString(), benchmark.schema[item].dataType.simpleString()]
     found = None
     for block in range(blocks):
-        part = [tuple(r) for r in items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()]
+        part = [((r["item"], r["times"]), r["text"]) for r in items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()]
 
-        def match(batches: Iterator[pa.RecordBatch], part: list[tuple[object, str]] = part) -> Iterator[pa.RecordBatch]:
+        def match(batches: Iterator[pa.RecordBatch], part: list[tuple[tuple[object, int], str]] = part) -> Iterator[pa.RecordBatch]:
             known = _Items(part, least_words)
             for batch in slices(batches, "text"):
                 rows = [(k, *m) for k, t in zip(*(c.to_pylist() for c in batch.columns)) for m in known.matches(t, coverage)]
                 if rows:
-                    keys, item_keys, shares, found_tiles = zip(*rows)
+                    keys, matched, shares, found_tiles = zip(*rows)
+                    item_keys, times = zip(*matched)
                     tile = pa.struct([("item_start", pa.int32()), ("doc_start", pa.int32()), ("words", pa.int32())])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys, batch.column(0).type), pa.array(item_keys), pa.array(shares),
+                        [pa.array(keys, batch.column(0).type), pa.array(item_keys), pa.array(times), pa.array(shares),
                          pa.array([[dict(zip(("item_start", "doc_start", "words"), t)) for t in ts] for ts in found_tiles], pa.list_(tile))],
-                        names=[key, item, "coverage", "tiles"])
+                        names=[key, item, "_times", "coverage", "tiles"])
 
         pairs = docs.filter(F.col(text).isNotNull()).select(key, F.col(text).alias("text")).mapInArrow(
             match, f"`{key}` {kinds[0]}, `{item}` {kinds[1]}, {RESULT}")
         pairs = stored(pairs, "passages")
         found = pairs if found is None else found.union(pairs)
-    return found
+    again = found.withColumn("_times", F.explode(F.sequence(F.lit(1).cast("long"), "_times")))
+    return again.drop("_times")

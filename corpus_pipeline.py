@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that hold benchmark items, whatever their ids: equal texts hold the same."""
     digest = F.sha2(docs["text"].cast("binary"), 256)
-    leaks = find_passages(docs.select(digest.alias("digest"), "text"), table(spark, tables_dir, "benchmark"), key="digest")
+    leaks = find_passages(docs.select(digest.alias("digest"), "text"), table(spark, tables_dir, "benchmark"), key="digest").select("digest").distinct()
     return docs.join(leaks, digest == leaks["digest"], "left_anti")
 
 
