@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cargoscope.llm.common import shared_folder, table
 from cargoscope.llm.packing import pack
 from cargoscope.llm.quality import OrdinalModel, fit, grade
+from cargoscope.llm.repeats import remove_repeats
 from cargoscope.llm.secrets import PATTERNS, find_secrets
 from cargoscope.llm.sharding import shard_by_bytes
 from cargoscope.llm.simhash import near_duplicates
@@ -117,3 +118,10 @@ def leaked_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near duplicates it belongs to."""
     return near_duplicates(table(spark, tables_dir, "documents"), shingle=3, max_bits=2)
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without the passages of 200 bytes and more that occur elsewhere too."""
+    found = remove_repeats(table(spark, tables_dir, "documents"), 200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
