@@ -6,8 +6,12 @@ import tempfile
 from collections.abc import Iterator
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FILTER_BITS = 28  # a filter of 2^28 slots takes 32 MB, whatever the input
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -45,3 +49,21 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 <<
         rows = max(1, int(batch.num_rows * max_bytes / max(1, batch.column(column).nbytes)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def slot_filter(slots: DataFrame) -> np.ndarray:
+    """Bits of the slots in the long column ``slot`` (below 2^28), for ``passing``.
+
+    Things are dealt to slots by a hash. A filter says for sure what is not among
+    them; with more things than slots it lets others pass too, so callers must
+    come to the same result then, only with more work.
+    """
+    words = slots.groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits")).toArrow()
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bits
+
+
+def passing(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Which of ``slots`` have their bit in a ``slot_filter``."""
+    return (bits[slots >> 6] >> (slots & 63) & 1).astype(bool)

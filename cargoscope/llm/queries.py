@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cargoscope.llm.common import shared_folder, table
 from cargoscope.llm.packing import pack
+from cargoscope.llm.phrases import collocations
 from cargoscope.llm.quality import OrdinalModel, fit, grade
 from cargoscope.llm.repeats import remove_repeats
 from cargoscope.llm.secrets import PATTERNS, find_secrets
@@ -125,3 +126,8 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = remove_repeats(table(spark, tables_dir, "documents"), 200)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(table(spark, tables_dir, "documents"))

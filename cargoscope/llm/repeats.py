@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cargoscope.llm.common import slices, stored
+from cargoscope.llm.common import FILTER_BITS, passing, slices, slot_filter, stored
 
 BASE = 0x9E3779B97F4A7C15  # an odd multiplier for hashes modulo 2^64
 ANCHOR = 32                # bytes of a string that can be an anchor
-FILTER_BITS = 28           # anchors are counted in 2^28 slots; the filter takes 32 MB whatever the input
 PLACE_BITS = np.uint64(20)  # of a hash, these make room for its place in a chunk of text
 STRETCH = 1 << 12          # most windows in a stretch
 SPAN = pa.struct([("begin", pa.int64()), ("end", pa.int64())])
@@ -177,10 +176,7 @@ def repeated_anchors(docs: DataFrame, least: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(np.bincount(at, n).astype(np.int64))], names=["slot", "n"])
 
     slots = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).filter("n > 1")
-    words = slots.groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return bits
+    return slot_filter(slots)
 
 
 def cut_stretches(docs: DataFrame, least: int) -> DataFrame:
@@ -192,8 +188,7 @@ def cut_stretches(docs: DataFrame, least: int) -> DataFrame:
             rows = []
             for digest, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for first, end, anchors, _ in stretches(text, least):
-                    slot = _slots(anchors)
-                    kept = (known.value[slot >> 6] >> (slot & 63) & 1).astype(bool)
+                    kept = passing(known.value, _slots(anchors))
                     rows += [(digest, a, h, text[a:b + least - 1]) for a, b, h in zip(
                         first[kept].tolist(), end[kept].tolist(), anchors[kept].view(np.int64).tolist())]
             if rows:
