@@ -35,7 +35,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then neither repeat the work nor depend on any executor.
     """
     path = shared_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -52,18 +52,22 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 <<
 
 
 def slot_filter(slots: DataFrame) -> np.ndarray:
-    """Bits of the slots in the long column ``slot`` (below 2^28), for ``passing``.
+    """A filter of the slots in the long column ``slot`` (below 2^28), for ``passing``.
 
     Things are dealt to slots by a hash. A filter says for sure what is not among
-    them; with more things than slots it lets others pass too, so callers must
-    come to the same result then, only with more work.
+    them; it lets about one in 64 others pass too, and more once most slots are
+    taken, so callers must come to the same result then, only with more work. It
+    takes 32 MB at most.
     """
     words = slots.groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits")).toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    taken = int(np.bitwise_count(bits).sum(dtype=np.int64))
+    while len(bits) > max(1, 2 * taken):
+        bits = bits[:len(bits) // 2] | bits[len(bits) // 2:]
     return bits
 
 
 def passing(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """Which of ``slots`` have their bit in a ``slot_filter``."""
-    return (bits[slots >> 6] >> (slots & 63) & 1).astype(bool)
+    return (bits[slots >> 6 & (len(bits) - 1)] >> (slots & 63) & 1).astype(bool)

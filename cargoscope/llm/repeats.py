@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 from cargoscope.llm.common import FILTER_BITS, passing, slices, slot_filter, stored
 
 BASE = 0x9E3779B97F4A7C15  # an odd multiplier for hashes modulo 2^64
-ANCHOR = 32                # bytes of a string that can be an anchor
+ANCHOR = 16                # bytes of a string that can be an anchor
 PLACE_BITS = np.uint64(20)  # of a hash, these make room for its place in a chunk of text
 STRETCH = 1 << 12          # most windows in a stretch
 SPAN = pa.struct([("begin", pa.int64()), ("end", pa.int64())])
@@ -279,14 +279,15 @@ def remove_repeats(docs: DataFrame, least: int = 200, *, key: str = "doc_id", te
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     rows = docs.select(F.col(key).alias("key"), F.unhex(F.sha2(body, 256)).alias("digest"), body.alias("text"))
     found = stored(cut_stretches(rows.select("digest", "text"), least), "stretches")
-    for step in (16, 1, 0):
-        texts = stored(found.groupBy("anchor", "text").agg(F.count("*").alias("times")), "stretch-texts")
-        crowded = stored(texts.groupBy("anchor").agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("n")).filter(
+    for step in (16, 1):
+        different = found.select("anchor", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size")).distinct()
+        crowded = stored(different.groupBy("anchor").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).filter(
             (F.col("bytes") > crowd_bytes) & (F.col("n") > 1)).select("anchor"), "crowded-anchors")
-        if not step or crowded.isEmpty():
+        if crowded.isEmpty():
             break
         found = stored(found.join(crowded, "anchor", "left_anti").select(found.columns).union(
             part_stretches(found.join(crowded, "anchor", "left_semi"), least, step)), "stretches")
+    texts = found.groupBy("anchor", "text").agg(F.count("*").alias("times"))
     parts = stored(repeated_parts(texts, least), "repeated-parts")
     places = found.select("digest", "start", F.unhex(F.sha2("text", 256)).alias("stretch")).distinct()
     spans = places.join(parts, "stretch").select("digest", F.inline(F.transform("parts", lambda p: F.struct(
