@@ -9,13 +9,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargoscope.llm.common import slices, stored
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
-SYMBOLS = 6  # more make the neighbourhoods larger, fewer let more unlike words meet
+SYMBOLS = 5    # more make the neighbourhoods larger, fewer let more unlike words meet
+MIX = (6, 37)  # code points times the first, modulo the second, spread frequent letters evenly over the symbols
+BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def count_words(docs: DataFrame, least_letters: int = 5, least_count: int = 3, *, text: str = "text") -> DataFrame:
@@ -35,24 +37,53 @@ def count_words(docs: DataFrame, least_letters: int = 5, least_count: int = 3, *
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
 
 
-def _symbol(letter: Column) -> Column:
-    return F.pmod(F.ascii(letter) * 7 % 31, F.lit(SYMBOLS)).cast("string")
+def codes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each reduced word, and in a row the numbers of all that one inserted, deleted or replaced symbol makes of it.
 
-
-def neighbourhood(word: str) -> set[str]:
-    """A reduced word and all that one inserted, deleted or replaced symbol makes of it."""
-    found = {word[:i] + word[i + 1:] for i in range(len(word))}
-    for symbol in map(str, range(SYMBOLS)):
-        found.update(word[:i] + symbol + word[i:] for i in range(len(word) + 1))
-        found.update(word[:i] + symbol + word[i + 1:] for i in range(len(word)))
-    return found
+    ``symbols`` has a word per row, all of one length, with symbols from 1 on. The
+    numbers are polynomials in BASE modulo 2^64.
+    """
+    count, length = symbols.shape
+    power = np.cumprod(np.r_[np.uint64(1), np.full(length + 1, BASE)])
+    terms = symbols * power[:length]
+    before = np.c_[np.zeros(count, np.uint64), np.cumsum(terms, axis=1, dtype=np.uint64)]
+    after = np.zeros((count, length + 1), np.uint64)  # the rest from each place on, as if it began there
+    for i in reversed(range(length)):
+        after[:, i] = symbols[:, i] + after[:, i + 1] * BASE
+    found = [before[:, -1:], before[:, :-1] + after[:, 1:] * power[:length]]
+    for symbol in range(1, SYMBOLS + 1):
+        upto = before + np.uint64(symbol) * power[:length + 1]
+        found += [upto + after * power[1:], upto[:, :-1] + after[:, 1:] * power[1:length + 1]]
+    return before[:, -1], np.concatenate(found, axis=1)
+
+
+def _reduced(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and symbols of the words of each length."""
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    size = np.fromiter(map(len, words), np.int64, len(words))
+    start = np.cumsum(size) - size
+    symbols = letters * np.uint64(MIX[0]) % np.uint64(MIX[1]) % np.uint64(SYMBOLS) + np.uint64(1)
+    for length in np.unique(size).tolist():
+        at = np.flatnonzero(size == length)
+        yield at, symbols[start[at, None] + np.arange(length)]
+
+
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = batch.column(0).to_pylist()
+        found = np.zeros(len(words), np.uint64)
+        for at, symbols in _reduced(words):
+            found[at] = codes(symbols)[0]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found.view(np.int64))], names=["word", "n", "code"])
 
 
 def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "reduced", 1 << 15):
-        found = [neighbourhood(word) for word in batch.column(0).to_pylist()]
-        of = np.repeat(np.arange(len(found)), [len(near) for near in found])
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of)), pa.array([*chain.from_iterable(found)], pa.string())], names=["reduced", "near"])
+    for batch in slices(batches, "word", 1 << 16):
+        for _, symbols in _reduced(batch.column(0).to_pylist()):
+            code, near = codes(symbols)
+            near.sort(axis=1)
+            new = np.c_[np.ones(len(near), bool), near[:, 1:] != near[:, :-1]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(code, new.sum(axis=1)).view(np.int64)), pa.array(near[new].view(np.int64))], names=["code", "near"])
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -62,13 +93,13 @@ def near_words(words: DataFrame) -> DataFrame:
     So every reduced word's neighbourhood is looked up among the reduced words,
     and what lies behind them is compared letter by letter.
     """
-    words = stored(words.select("word", "n", F.array_join(F.transform(F.split("word", ""), _symbol), "").alias("reduced")), "words")
-    reduced = words.select("reduced").distinct()
+    words = stored(words.select("word", "n").mapInArrow(_coded, "word string, n long, code long"), "words")
+    reduced = words.groupBy("code").agg(F.min("word").alias("word"))
     tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # neighbourhoods weigh about 100 times what their words do
-    met = reduced.repartition(tasks, F.xxhash64("reduced")).mapInArrow(_neighbourhoods, "reduced string, near string").join(
-        reduced.select(F.col("reduced").alias("near")), "near")
-    others = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("reduced").alias("near"))
-    pairs = words.join(met, "reduced").join(others, (met["near"] == others["near"]) & (F.levenshtein("word", "other", 1) == 1))
+    met = reduced.select("word").repartition(tasks, F.xxhash64("word")).mapInArrow(_neighbourhoods, "code long, near long").join(
+        reduced.select(F.col("code").alias("near")), "near")
+    others = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("code").alias("near"))
+    pairs = words.join(met, "code").join(others, (met["near"] == others["near"]) & (F.levenshtein("word", "other", 1) == 1))
     return pairs.select("word", "n", "other", "other_n")
 
 
