@@ -27,13 +27,17 @@ def beam_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, ent
     """The ``width`` nearest nodes that a walk over ``links`` finds, and their distances, for all queries at once.
 
     Each step visits the nearest unvisited node of every query's beam and takes in
-    its neighbours, until a beam has no unvisited node left. Free places hold -1.
+    those of its neighbours that the query hasn't met yet, until a beam has no
+    unvisited node left. So no node comes twice, however distances tie. Free places hold -1.
     """
     beam = np.full((len(queries), width), -1)
     beam[:, :entry.shape[1]] = entry[:, :width]
     far = _distances(vectors, beam, queries)
     seen = beam < 0
     live = np.arange(len(queries))
+    met = np.zeros((len(queries), len(vectors) + 1), bool)  # the last column stands for -1
+    met[live[:, None], beam] = True
+    met[:, -1] = True
     while len(live):
         waiting = np.where(seen[live], np.inf, far[live])
         at = waiting.argmin(axis=1)
@@ -41,7 +45,8 @@ def beam_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, ent
         live, at = live[go], at[go]
         seen[live, at] = True
         new = links[beam[live, at]]
-        new = np.where((new[:, :, None] == beam[live][:, None, :]).any(axis=2), -1, new)
+        new = np.where(met[live[:, None], new], -1, new)
+        met[live[:, None], new] = True
         distance = np.concatenate([far[live], _distances(vectors, new, queries[live])], axis=1)
         nodes, visited = np.concatenate([beam[live], new], axis=1), np.concatenate([seen[live], new < 0], axis=1)
         best = np.argpartition(distance, width - 1, axis=1)[:, :width]
@@ -134,9 +139,15 @@ def descend(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray)
 
 
 def _lifted(vectors: np.ndarray) -> np.ndarray:
-    """Vectors with one more component that gives all the same length, so that the nearest has the largest inner product."""
+    """Vectors with one more component, so that the nearest to a query has the largest inner product.
+
+    Vectors filled up to the length of the longest would do; the component is what
+    the filling lacks of that length. A query's own component is the length.
+    Distances are the same, but one very long vector doesn't drown the others' in rounding.
+    """
     squares = (vectors ** 2).sum(axis=1)
-    return np.c_[vectors, np.sqrt(np.maximum(squares.max(initial=0) - squares, 0))].astype(np.float32)
+    longest = squares.max(initial=0)
+    return np.c_[vectors, squares / (np.sqrt(longest) + np.sqrt(longest - squares))].astype(np.float32)
 
 
 def usable(vector: Column) -> Column:
@@ -188,11 +199,12 @@ def _search(graph: pa.Table, asked: pa.Table, neighbours: int, width: int) -> pa
         graph = graph.sort_by("place")
         exact, layers, ids = _matrix(graph["vector"]), unflatten(graph["links"].combine_chunks()), graph["ids"].combine_chunks()
         lifted, queries, names = _lifted(exact), _matrix(asked["vector"]), asked["id"].to_numpy()
+        length = np.sqrt((exact ** 2).sum(axis=1).max())
         for at in range(0, len(queries), 1024):
             own = queries[at:at + 1024]
-            start = np.c_[own, np.zeros(len(own))].astype(np.float32)
+            start = np.c_[own, np.full(len(own), length)].astype(np.float32)
             found, _ = beam_search(lifted, layers[0], start, descend(lifted, layers[1:], start), max(width, neighbours + 1))
-            row, column = np.nonzero(found[:, :neighbours + 1] >= 0)
+            row, column = np.nonzero(found >= 0)
             node = found[row, column]
             copies = ids.take(pa.array(node))
             many = copies.value_lengths().to_numpy()
@@ -213,7 +225,8 @@ def nearest(embeddings: DataFrame, queries: Column, neighbours: int = 20, *, key
     The candidates are all rows with another key. The search is approximate (a
     wider beam of ``width`` finds more), but scores are exact, in double precision,
     with ties to the smaller key. Vectors that aren't ``usable`` and rows with a
-    null key take no part; all others have the same number of components.
+    null key take no part; all others have the same number of components. Repeated
+    rows count once. Of a query key with several vectors, the smallest is searched.
 
     Equal vectors share one node, which keeps as many of their smallest keys as
     an answer can hold, so copies cost nothing and none is missed. Nodes are dealt
@@ -223,9 +236,9 @@ def nearest(embeddings: DataFrame, queries: Column, neighbours: int = 20, *, key
     """
     rows = embeddings.filter(F.col(key).isNotNull() & usable(F.col(vector))).select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), queries.alias("asks"))
-    first = rows.withColumn("place", F.row_number().over(Window.partitionBy("vector").orderBy("id"))).filter(F.col("place") <= neighbours + 1)
+    first = rows.select("id", "vector").distinct().withColumn("place", F.row_number().over(Window.partitionBy("vector").orderBy("id"))).filter(F.col("place") <= neighbours + 1)
     nodes = stored(first.groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids")), "vectors")
-    asked = stored(rows.filter("asks").select("id", "vector"), "queries")
+    asked = stored(rows.filter("asks").groupBy("id").agg(F.min("vector").alias("vector")), "queries")
     shards = max(least_shards, -(-nodes.count() // shard_rows))
     blocks = asked.count() // block_rows + 1
 

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -118,3 +119,24 @@ def test_best_branches_of_reply_trees(spark):
     assert parse(got["lost", 1].formatted) == [("", "parent is missing")]
     assert parse(got["long", 1].formatted) == [("assistant", str(i)) for i in range(100)]
     assert best_conversations(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("kind", ["signs", "bits", "one long vector"])
+def test_search_ends_on_ties_and_outliers(spark, kind):
+    rng = np.random.default_rng(5)
+    vectors = {"signs": rng.choice([-1.0, 1.0], (600, 8)), "bits": rng.choice([0.0, 1.0], (600, 8)), "one long vector": rng.normal(size=(600, 8))}[kind]
+    if kind == "one long vector":
+        vectors[7] *= 10_000
+    rows = [(i, v) for i, v in enumerate(vectors.tolist())]
+    found = nearest(spark.createDataFrame([*rows, rows[0], rows[40]], "vec_id long, embedding array<double>"), F.expr("vec_id % 20 = 0"), 10).collect()
+    hits = total = 0
+    for query in {r.query_id for r in found}:
+        own = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query)
+        exact = vectors @ vectors[query]
+        exact[query] = -np.inf
+        if (vectors[query] == 0).all():
+            continue
+        assert [r[0] for r in own] == list(range(1, 11)) and len({r[1] for r in own}) == 10
+        hits += sum(score >= np.sort(exact)[-10] - 1e-9 for _, _, score in own)
+        total += 10
+    assert total >= 280 and hits >= 0.9 * total
