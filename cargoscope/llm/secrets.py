@@ -19,6 +19,7 @@ PATTERNS = {
 RANDOM_LEAST = 20
 RANDOM = rf"[A-Za-z0-9+/_=-]{{{RANDOM_LEAST},}}"
 CLASS_CHANGES = r"[0-9](?=[^0-9])|[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[^A-Za-z0-9](?=[A-Za-z0-9])"
+MARK = "\x01"
 KINDS = [*PATTERNS, "random"]
 
 # Ordinary long strings (words, paths, identifiers): how often two characters are equal, and how often neighbours
@@ -27,56 +28,79 @@ ORDINARY_EQUAL, ONE_CASE_CHANGES, MIXED_CHANGES = 0.07, 0.12, 0.35
 MOST_BITS = 3000  # scores are counted up to p = 10^-300
 
 
-def _matches(text: Column, pattern: str, group: int, least: int) -> Column:
-    """Places (start, end, found) of the non-overlapping matches whose group is long enough.
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
-    What lies between matches comes from splitting at them, and gives their positions.
+
+def _walk(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], out: str) -> Column:
+    """``at`` after the last item, and what ``step`` gives for each item, given ``at`` after the one before.
+
+    Appending copies an array, so results are gathered in blocks of about the
+    square root of their number: long lists take little more time per item than short ones.
     """
-    found = F.arrays_zip(
+    def blocks(items: Column) -> Column:
+        size = F.greatest(F.size(items), F.lit(1))
+        length = F.ceil(F.sqrt(size)).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.floor((size - 1) / length).cast("int")), lambda b: F.slice(items, b * length + 1, length))
+
+    def add(state: Column, item: Column) -> Column:
+        at, value = step(state["at"], item)
+        return F.struct(at.alias("at"), F.array_append(state["out"], value).alias("out"))
+
+    def add_block(state: Column, block: Column) -> Column:
+        done = F.aggregate(block, F.struct(state["at"].alias("at"), F.array().cast(f"array<{out}>").alias("out")), add)
+        return _let(done, lambda d: F.struct(d["at"].alias("at"), F.array_append(state["out"], d["out"]).alias("out")))
+
+    return F.aggregate(_let(items, blocks), F.struct(start.alias("at"), F.array().cast(f"array<array<{out}>>").alias("out")), add_block,
+                       lambda state: F.struct(state["at"].alias("at"), F.flatten(state["out"]).alias("out")))
+
+
+def _found(text: Column, pattern: str, group: int) -> Column:
+    """The non-overlapping matches, each with the text before it (``gap``) and the part whose length counts; last, what follows them."""
+    return F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"))
-    none = F.array().cast("array<struct<start: int, end: int, found: string, size: int>>")
-    spans = F.aggregate(F.filter(found, lambda m: m["found"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("spans")), lambda a, m: F.struct(
-        (a["at"] + F.length(m["gap"]) + F.length(m["found"])).alias("at"),
-        F.array_append(a["spans"], F.struct(
-            (a["at"] + F.length(m["gap"])).alias("start"), (a["at"] + F.length(m["gap"]) + F.length(m["found"])).alias("end"),
-            m["found"].alias("found"), F.length(m["part"]).alias("size"))).alias("spans")), lambda a: a["spans"])
-    return F.when(text.rlike(pattern), F.filter(spans, lambda s: s["size"] >= least)).otherwise(none)
 
 
-def _ranked(kind: str) -> Callable[[Column], Column]:
-    """A match as a span that sorts by start, then by the order of kinds."""
-    return lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"))
+def _matches(text: Column, pattern: str, group: int, least: int) -> Column:
+    """Places (start, end, found) of the non-overlapping matches whose group is long enough.
+
+    What lies between matches comes from splitting at them, and gives their positions.
+    """
+    kind = "struct<start: int, end: int, found: string, size: int>"
 
+    def place(at: Column, m: Column) -> tuple[Column, Column]:
+        start = at + F.length(m["gap"])
+        end = start + F.length(m["found"])
+        return end, F.struct(start.alias("start"), end.alias("end"), m["found"].alias("found"), F.length(m["part"]).alias("size"))
 
-def _place(s: Column) -> Column:
-    return F.struct(s["start"].alias("start"), s["end"].alias("end"))
+    spans = _walk(F.filter(_found(text, pattern, group), lambda m: m["found"].isNotNull()), F.lit(0), place, kind)["out"]
+    return F.when(text.rlike(pattern), F.filter(spans, lambda s: s["size"] >= least)).otherwise(F.array().cast(f"array<{kind}>"))
 
 
-def _uncovered(match: Column, known: Column) -> Column:
-    """The parts (start, end, found) of a match that no known span covers, if they are long enough.
+def _hidden(text: Column) -> Column:
+    """The text with a mark in place of every character of a known secret.
 
-    A sign that joins a part to a known span belongs to neither: it would hide the part's alphabet.
+    A sign that joins a string to a known secret is hidden too: it belongs to
+    neither, and would hide the string's alphabet. A hexadecimal string that
+    lost its last character to the name of the next secret still counts as one.
     """
-    inside = F.filter(known, lambda s: (s["start"] < match["end"]) & (s["end"] > match["start"]))
-    # the end of the match cuts off its last part
-    cuts = F.array_append(F.array_sort(F.transform(inside, _place)), F.struct(match["end"].alias("start"), match["end"].alias("end")))
+    def hide(pattern: str, group: int, least: int) -> Callable[[Column], Column]:
+        def marked(m: Column) -> Column:
+            known = F.when(F.length(m["part"]) >= least, F.repeat(F.lit(MARK), F.length(m["found"]))).otherwise(m["found"])
+            return F.concat(m["gap"], F.coalesce(known, F.lit("")))
 
-    def sign(at: Column) -> Column:
-        return F.substring(match["found"], at - match["start"] + 1, F.lit(1)).rlike("[^A-Za-z0-9]").cast("int")
+        return lambda t: F.when(t.rlike(pattern), F.array_join(F.transform(_found(t, pattern, group), marked), "")).otherwise(t)
 
-    def part(at: Column, to: Column) -> Column:
-        start = at + F.when(at > match["start"], sign(at)).otherwise(0)
-        end = to - F.when(to < match["end"], sign(to - 1)).otherwise(0)
-        return F.struct(start.alias("start"), end.alias("end"), F.substring(match["found"], start - match["start"] + 1, end - start).alias("found"))
+    for known in (*list(PATTERNS.values())[:2], (rf"[0-9a-f]{{24,}}|[0-9a-f]{{23}}(?={MARK})", 0, 0)):
+        text = _let(text, hide(*known))
+    return F.regexp_replace(text, rf"(?<={MARK})[+/_=-]|[+/_=-](?={MARK})", MARK)
 
-    none = F.array().cast("array<struct<start: int, end: int, found: string>>")
-    parts = F.aggregate(cuts, F.struct(match["start"].alias("at"), none.alias("parts")), lambda a, s: F.struct(
-        F.greatest(a["at"], s["end"]).alias("at"),
-        F.when(s["start"] - a["at"] >= RANDOM_LEAST, F.array_append(a["parts"], part(a["at"], s["start"]))).otherwise(a["parts"]).alias("parts")),
-        lambda a: F.filter(a["parts"], lambda p: p["end"] - p["start"] >= RANDOM_LEAST))
-    whole = F.array(F.struct(match["start"].alias("start"), match["end"].alias("end"), match["found"].alias("found")))
-    return F.when(F.size(inside) == 0, whole).otherwise(parts)
+
+def _ranked(kind: str) -> Callable[[Column], Column]:
+    """A match as a span that sorts by start, then by the order of kinds."""
+    return lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"))
 
 
 def _tail(z: Column) -> Column:
@@ -157,12 +181,10 @@ def find_secrets(docs: DataFrame, *, key: str = "doc_id", text: str = "text", fa
     A null or empty text has none; repeated rows are scanned one by one.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    found = docs.select(key, *keep, *[_matches(body, *PATTERNS[k]).alias(f"_{k}") for k in PATTERNS], _matches(body, RANDOM, 0, RANDOM_LEAST).alias("_random"))
+    found = docs.select(key, *keep, *[_matches(body, *PATTERNS[k]).alias(f"_{k}") for k in PATTERNS], _matches(_hidden(body), RANDOM, 0, RANDOM_LEAST).alias("_random"))
     known = F.concat(*[F.transform(f"_{kind}", _ranked(kind)) for kind in PATTERNS])
-    found = found.select(key, *keep, known.alias("_known"), "_random")
-    fresh = F.flatten(F.transform("_random", lambda r: _uncovered(r, F.col("_known"))))
-    scored = F.transform(fresh, lambda r: F.struct(_ranked("random")(r).alias("span"), randomness(r["found"]).alias("score")))
-    found = stored(found.select(key, *keep, "_known", scored.alias("_random")), "secrets")
+    scored = F.transform("_random", lambda r: F.struct(_ranked("random")(r).alias("span"), randomness(r["found"]).alias("score")))
+    found = stored(found.select(key, *keep, known.alias("_known"), scored.alias("_random")), "secrets")
     least = _threshold(found.select(F.explode("_random.score").alias("score")), false_share)
     extra = F.transform(F.filter("_random", lambda r: r["score"] >= least), lambda r: r["span"])
     ordered = F.array_sort(F.concat("_known", extra))
@@ -171,9 +193,13 @@ def find_secrets(docs: DataFrame, *, key: str = "doc_id", text: str = "text", fa
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """``text`` with every span replaced by ``mark``; spans that overlap or touch get one mark together."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    done = F.aggregate(spans, start, lambda a, s: F.struct(
-        F.greatest(a["at"], s["end"]).alias("at"),
-        F.when((s["start"] > a["at"]) | (a["at"] == 0), F.array_append(
-            F.array_append(a["parts"], F.substring(text, a["at"] + 1, s["start"] - a["at"])), F.lit(mark))).otherwise(a["parts"]).alias("parts")))
-    return F.when(F.size(spans) == 0, text).otherwise(F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+
+    def cut(at: Column, s: Column) -> tuple[Column, Column]:
+        # ``at`` holds how far the text is done, and what follows from there
+        gap = F.greatest(s["start"] - at["end"], F.lit(0))
+        end = F.greatest(at["end"], s["end"])
+        piece = F.when((gap > 0) | (at["end"] == 0), F.concat(F.substring(at["rest"], F.lit(1), gap), F.lit(mark))).otherwise("")
+        return F.struct(end.alias("end"), F.substring(at["rest"], end - at["end"] + 1, F.length(at["rest"])).alias("rest")), piece
+
+    done = _walk(spans, F.struct(F.lit(0).alias("end"), text.alias("rest")), cut, "string")
+    return F.when(F.size(spans) == 0, text).otherwise(_let(done, lambda d: F.concat(F.array_join(d["out"], ""), d["at"]["rest"])))
