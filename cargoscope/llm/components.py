@@ -28,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the long columns ``a`` and ``b``. Turns links into stars: each
     round hangs a node's larger neighbours, then its smaller ones, on the
     smallest of them, until nothing changes, in about as many rounds as the
-    logarithm of the longest chain. Only sums per node and joins are used, so
-    a node with very many links is no burden on one task.
+    logarithm of the longest chain. Links are rows of two numbers; those of one
+    node meet in one task.
     """
     edges = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None

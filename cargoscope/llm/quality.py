@@ -19,6 +19,9 @@ from cargoscope.llm.common import slices
 
 BUCKETS = 1 << 18
 WORD = re.compile(r"\w+")
+WIDE = "\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af"  # Chinese, Japanese and Korean letters, written without blanks
+PIECES = re.compile(f"[{WIDE}]{{1,2}}|[^{WIDE}]{{1,64}}")
+WIDE_LETTER = re.compile(f"[{WIDE}]")
 RUNS = re.compile(r"([a-z]+)|([A-Z]+)|([0-9]+)|([^\W\d_]+)")
 MOST_TOKENS = 300_000  # whose weights a scoring task remembers
 SCALE = 50.0           # shares of tokens are small; fitting works on shares times this
@@ -32,10 +35,18 @@ ANY_TEXT, REPEAT = _bucket("any"), _bucket("repeat")
 PRIOR = 5  # tokens' worth of a weight that all texts share, so that a few words don't decide alone
 
 
+def tokens_of(text: str) -> list[str]:
+    """What stands between blanks; long strings and writing without blanks come in short pieces."""
+    tokens = text.split()
+    if WIDE_LETTER.search(text) or max(map(len, tokens), default=0) > 64:
+        return [piece for token in tokens for piece in PIECES.findall(token)]
+    return tokens
+
+
 def features(token: str) -> list[int]:
     """Hash buckets of what a token shows: its word, how that begins, and its shape (letters, digits and signs)."""
     word = "".join(WORD.findall(token)).lower()
-    shape = RUNS.sub(lambda m: "aA0a"[m.lastindex - 1], token[:64])
+    shape = RUNS.sub(lambda m: "aA0a"[m.lastindex - 1], token)
     return [_bucket("word", word), _bucket("begins", word[:4]), _bucket("begins", word[:5]), _bucket("shape", shape)]
 
 
@@ -60,7 +71,7 @@ class OrdinalModel:
         """``known`` keeps the weights of tokens from one call to the next."""
         found = np.zeros(len(texts))
         for i, text in enumerate(texts):
-            tokens = text.split()
+            tokens = tokens_of(text)
             if len(known) > MOST_TOKENS:
                 known.clear()
             for token in set(tokens):
@@ -92,7 +103,7 @@ def fit(docs: DataFrame, ratings: DataFrame, grades: int, *, key: str = "doc_id"
         for batch in slices(batches, "text"):
             shares = []
             for value in batch.column(1).to_pylist():
-                tokens = value.split()
+                tokens = tokens_of(value)
                 share = Counter({ANY_TEXT: PRIOR, REPEAT: repeats(tokens)})
                 for token, n in Counter(tokens).items():
                     for bucket in features(token):

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cargoscope.llm.common import slices, stored
 
-WORD = re.compile(r"\w+")
+WIDE = "\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af"  # Chinese, Japanese and Korean letters, each a word of its own
+WORD = re.compile(rf"[{WIDE}]|[^\W{WIDE}]+")
 BASE = np.uint64(0x9E3779B97F4A7C15)  # an odd multiplier for hashes of word ids, modulo 2^64
 RESULT = "_times long, coverage double, tiles array<struct<item_start: int, doc_start: int, words: int>>"
 
@@ -64,40 +65,42 @@ def tiles(item: np.ndarray, doc: np.ndarray, seeds: list[tuple[int, int]], least
 
 
 class _Items:
-    """Benchmark items as word ids, and where each run of ``least`` words occurs in them."""
+    """Benchmark items as word ids, and where each run of ``least`` words occurs in them, or the whole of a shorter item."""
 
     def __init__(self, items: list[tuple[object, str]], least: int):
-        self.least, self.vocabulary = least, {}
+        self.vocabulary: dict[str, int] = {}
         self.keys, self.words = [], []
-        places: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        places: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))  # by size of the run
         for key, text in items:
             ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in WORD.findall(text.lower())], np.uint64)
-            for at, seed in enumerate(rolling(ids, least).tolist()):
-                places[seed].append((len(self.words), at))
+            size = min(least, len(ids))
+            for at, seed in enumerate(rolling(ids, size).tolist() if size else []):
+                places[size][seed].append((len(self.words), at))
             self.keys.append(key)
             self.words.append(ids)
-        self.places = places
-        self.seeds = np.array(sorted(places), np.uint64)
+        self.places = {size: (found, np.array(sorted(found), np.uint64)) for size, found in places.items()}
 
     def matches(self, text: str, coverage: float) -> Iterator[tuple[object, float, list[tuple[int, int, int]]]]:
         doc = np.fromiter(map(self.vocabulary.get, WORD.findall(text.lower()), repeat(0)), np.uint64)
         unknown = np.r_[0, np.cumsum(doc == 0)]
-        starts = np.flatnonzero(unknown[self.least:] == unknown[:-self.least])
-        if not len(starts) or not len(self.seeds):
-            return
-        hashes = rolling(doc, self.least)[starts]
-        near = self.seeds[np.minimum(np.searchsorted(self.seeds, hashes), len(self.seeds) - 1)] == hashes
-        shared: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for at, seed in zip(starts[near].tolist(), hashes[near].tolist()):
-            for item, i in self.places[seed]:
-                shared[item].append((i, at))
+        for size, (places, seeds) in self.places.items():
+            starts = np.flatnonzero(unknown[size:] == unknown[:-size])
+            hashes = rolling(doc, size)[starts]
+            near = seeds[np.minimum(np.searchsorted(seeds, hashes), len(seeds) - 1)] == hashes
+            shared: dict[int, list[tuple[int, int]]] = defaultdict(list)
+            for at, seed in zip(starts[near].tolist(), hashes[near].tolist()):
+                for item, i in places[seed]:
+                    shared[item].append((i, at))
+            yield from self._tiled(doc, shared, size, coverage)
+
+    def _tiled(self, doc: np.ndarray, shared: dict[int, list[tuple[int, int]]], least: int, coverage: float) -> Iterator[tuple[object, float, list[tuple[int, int, int]]]]:
         for item, seeds in shared.items():
             words = self.words[item]
             reach = np.zeros(len(words) + 1, np.int64)  # no tiling covers more than what the seeds cover
             np.add.at(reach, [i for i, _ in seeds], 1)
-            np.add.at(reach, [i + self.least for i, _ in seeds], -1)
+            np.add.at(reach, [i + least for i, _ in seeds], -1)
             if np.count_nonzero(np.cumsum(reach)) >= coverage * len(words):
-                found = tiles(words, doc, seeds, self.least)
+                found = tiles(words, doc, seeds, least)
                 share = sum(n for _, _, n in found) / len(words)
                 if share >= coverage:
                     yield self.keys[item], share, found
@@ -110,8 +113,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, least_words: int = 5
     Columns: ``key``, ``item``, ``coverage`` (the share of the item's words in tiles)
     and ``tiles``. Tiles are runs of at least ``least_words`` equal words, compared
     without case and punctuation; they may come in any order in the document.
-    Items with fewer words, null and empty texts match nothing. Repeated rows
-    give repeated pairs.
+    Items with fewer words must occur whole. Null and empty texts match nothing.
+    Repeated rows give repeated pairs.
 
     Tasks get the benchmark in blocks of about ``block_bytes``, equal rows once, one pass over the
     documents for each, whose pairs are stored before the next; so neither tasks

@@ -13,7 +13,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargoscope.llm.common import slices
+from cargoscope.llm.common import slices, stored
 
 INDEX = "file string, offset long, length long, url string, digest string"
 RECORD = "record_type string, payload_bytes long, payload_digest string, payload binary"
@@ -63,8 +63,9 @@ def write_archives(pages: DataFrame, folder: str, *, key: str = "page_id", url:
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     body = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = pages.select(F.col(key).alias("key"), F.col(url).cast("string").alias("url"), body.alias("payload"), F.sha2(body, 256).alias("digest"))
-    shared = rows.filter(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(
-        F.min("key").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    # Stored first, so that Spark can split the join where one payload is on very many pages.
+    shared = stored(rows.filter(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(
+        F.min("key").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"), "payloads")
     refers = F.when(~F.col("key").eqNullSafe(F.col("first")), F.col("first"))
     rows = rows.join(shared, "digest", "left").select("key", refers.alias("refers_to"), "url", "payload", "digest")
 
