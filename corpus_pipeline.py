@@ -38,9 +38,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that hold benchmark items, whatever their ids: equal texts hold the same."""
+    """Leave out documents that hold benchmark items, whatever their ids: equal texts hold the same.
+
+    At least five words must agree, since fewer do so by chance.
+    """
     digest = F.sha2(docs["text"].cast("binary"), 256)
-    leaks = find_passages(docs.select(digest.alias("digest"), "text"), table(spark, tables_dir, "benchmark"), key="digest").select("digest").distinct()
+    found = find_passages(docs.select(digest.alias("digest"), "text"), table(spark, tables_dir, "benchmark"), key="digest")
+    leaks = found.filter("aggregate(tiles, 0, (n, t) -> n + t.words) >= 5").select("digest").distinct()
     return docs.join(leaks, digest == leaks["digest"], "left_anti")
 
 
