@@ -9,7 +9,7 @@ parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargoscope.functions.columns import blank, is_live, order_move_allowed
@@ -324,3 +324,52 @@ def apply_shipment_columns(shipments: DataFrame, updates: DataFrame, columns) ->
     j = shipments.join(u, "id", "left")
     return j.select(*[F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in columns
                       else F.col(c) for c in shipments.columns])
+
+
+def cut_text(text: Column, most_bytes: int = 500) -> Column:
+    """Audit parameters: at most ``most_bytes`` of UTF-8, then a mark if anything was cut."""
+    head = F.make_valid_utf8(F.substring(text.cast("binary"), 1, most_bytes).cast("string"))
+    return F.when(F.octet_length(text) > most_bytes, F.concat(head, F.lit("...[cut]"))).otherwise(text)
+
+
+def contact_changes(commands: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The accepted commands of ``patched_contacts`` with the fields each one gave, as JSON text."""
+    done = outcomes.filter("accepted").select(F.col("patch_id").alias("id"), "party")
+    return commands.join(done, "id").select("id", "shipment_id", "party", "at", "issued_by", F.to_json("contact").alias("fields"))
+
+
+def contact_timeline(changed: DataFrame) -> DataFrame:
+    """One tracking event per accepted correction."""
+    null = F.lit(None).cast("string")
+    return changed.select("id", "shipment_id", F.concat("party", F.lit("_updated")).alias("event_type"), null.alias("location_city"), null.alias("location_hub"),
+                          null.alias("notes"), F.col("at").alias("occurred_at"), F.col("issued_by").alias("recorded_by"), F.col("fields").alias("payload"),
+                          F.col("at").alias("created_at"))
+
+
+def contact_audit(changed: DataFrame) -> DataFrame:
+    """One audit record per accepted correction, with its shipment and the changed fields."""
+    return changed.select("id", F.col("issued_by").alias("actor_user_id"), F.concat(F.lit("shipments.update_"), "party").alias("action"),
+                          F.lit("shipment").alias("entity_type"), F.array("shipment_id").alias("entity_ids"), cut_text(F.col("fields")).alias("params_snip"),
+                          F.lit("success").alias("result_status"), F.col("at").alias("created_at"))
+
+
+def bulk_update_audit(log: DataFrame, orders: DataFrame, action: str = "orders.bulk_update_status", status: str = "shipped",
+                      waiting: str = "processing", note: str = "Bulk dispatch") -> DataFrame:
+    """The audit record of every logged bulk update, had it moved its orders from ``waiting`` to ``status``.
+
+    Batches run in order of time, and an order moves once, so its first batch gets
+    it: no batch needs to wait for another.
+    """
+    ids = F.array_distinct(F.array_compact(F.coalesce("entity_ids", F.array().cast("array<string>"))))
+    batches = log.filter(F.col("action") == action).dropDuplicates(["id"]).select(F.col("id").alias("batch_id"), "created_at", ids.alias("ids"))
+    open_orders = orders.filter(is_live() & (F.col("status") == waiting)).select(F.col("id").alias("order_id"))
+    first = batches.select("batch_id", "created_at", F.explode("ids").alias("order_id")).join(open_orders, "order_id", "left_semi").groupBy("order_id").agg(
+        F.min(F.struct("created_at", "batch_id")).alias("_b"))
+    updated = first.groupBy(F.col("_b.batch_id").alias("batch_id")).agg(F.array_sort(F.collect_list("order_id")).alias("entity_ids"))
+    done = batches.join(updated, "batch_id", "left").withColumn("entity_ids", F.coalesce("entity_ids", F.array().cast("array<string>")))
+    success = F.size("entity_ids").cast("long")
+    failure = F.size("ids").cast("long") - success
+    result = F.when(success == 0, "failed").when(failure > 0, "partial").otherwise("success")
+    params = F.to_json(F.struct(F.lit(status).alias("status"), F.lit(note).alias("note"), F.size("ids").alias("total")))
+    return done.select("batch_id", "entity_ids", success.alias("success_count"), failure.alias("failure_count"), result.alias("result_status"),
+                       cut_text(params).alias("params_snip"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargoscope.functions.columns import is_live
-from cargoscope.functions.frames import attach_totals, probe_free, probe_unique
+from cargoscope.functions.frames import attach_totals, probe_free, probe_unique, top_per_group
 
 # The fifteen envelope types the bus carries.
 EVENT_TYPES = (
@@ -242,13 +242,18 @@ def role_feed(decoded: DataFrame) -> DataFrame:
     return roles_of(unique_events(decoded))
 
 
-def roles_of(u: DataFrame) -> DataFrame:
-    """Feed rows of envelopes already kept to one row per id (batch or stream)."""
+def roles_of(u: DataFrame, *keep: str) -> DataFrame:
+    """Feed rows of envelopes already kept to one row per id (batch or stream), with the columns in ``keep``."""
     et = F.col("event_type")
     roles = F.filter(F.array(*[F.lit(r) for r in ROLES]), lambda r: role_may_see(r, et))
     return u.select("event_id", F.explode(roles).alias("role"),
                     F.coalesce(_lookup(FEED_TYPES, et, lambda v: v), et).alias("feed_type"),
-                    "event_time")
+                    "event_time", *keep)
+
+
+def newest_feed(feed: DataFrame, n: int = 50) -> DataFrame:
+    """Each role's ``n`` newest feed rows by arrival, ``position`` 1 first; ``feed`` is ``roles_of(u, "received_at")``."""
+    return top_per_group(feed, ["role"], [F.desc("received_at"), F.desc("event_id")], n, "position")
 
 
 def live_sales_daily(decoded: DataFrame) -> DataFrame:
@@ -430,15 +435,18 @@ def order_status_events(outcomes: DataFrame, at: str = "at") -> DataFrame:
                      ["order_id", "previous_status", "new_status"], at, "order-service")
 
 
-def stock_changed_events(replayed: DataFrame, movements: DataFrame) -> DataFrame:
-    """``inventory.stock_changed`` per accepted stock command, with the levels after it."""
-    m = movements.select(F.col("id").alias("movement_id"), F.col("created_at").alias("at"))
-    ok = (replayed.filter("accepted").join(m, "movement_id")
-          .select("movement_id", F.col("type").alias("operation"), "product_id", "warehouse_id",
-                  F.col("quantity_after").alias("quantity"), F.col("reserved_after").alias("reserved"),
-                  (F.col("quantity_after") - F.col("reserved_after")).alias("available"), "at"))
-    return envelopes(ok, "inventory.stock_changed", ["movement_id"],
-                     ["operation", "product_id", "warehouse_id", "quantity", "reserved", "available"], "at",
+def stock_changes(replayed: DataFrame) -> DataFrame:
+    """Every accepted stock command of ``ledger.replay_stock`` with the levels after it."""
+    return replayed.filter("accepted").select(
+        "movement_id", F.col("type").alias("operation"), "product_id", "warehouse_id",
+        F.col("quantity_after").alias("quantity"), F.col("reserved_after").alias("reserved"),
+        (F.col("quantity_after") - F.col("reserved_after")).alias("available"), F.col("at").alias("event_time"))
+
+
+def stock_changed_events(changes: DataFrame) -> DataFrame:
+    """``inventory.stock_changed`` for each row of ``stock_changes``."""
+    return envelopes(changes, "inventory.stock_changed", ["movement_id"],
+                     ["operation", "product_id", "warehouse_id", "quantity", "reserved", "available"], "event_time",
                      "inventory-service")
 
 

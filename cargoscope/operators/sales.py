@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargoscope.functions.frames import attach_totals
+from cargoscope.functions.frames import attach_totals, top_per_group
 from cargoscope.functions.columns import (
     FAILED_SHIPMENT_STATES, as_date, hours_between, is_live, is_net_order, percent, ratio,
     transit_hours, utc_ts, within_days)
@@ -314,3 +314,22 @@ def logistics_summary(daily: DataFrame, start=None, end=None) -> DataFrame:
                       F.coalesce("f", F.lit(0)).cast("long").alias("failed_count"),
                       ratio("hd", "d").alias("avg_delivery_hours"),
                       (ratio("d", "t") * F.lit(100.0)).alias("on_time_rate"))
+
+
+def bought_together(orders: DataFrame, lines: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
+    """For every live product the ``n`` others most like it by the net orders that hold both.
+
+    ``similarity`` is the share of orders with both among those with either. Orders
+    are joined with themselves product by product, so work grows with the square of an order's products only.
+    """
+    net = orders.filter(is_net_order()).select(F.col("id").alias("order_id"))
+    live = products.filter(is_live()).select(F.col("id").alias("product_id"))
+    held = lines.select("order_id", "product_id").join(net, "order_id", "left_semi").join(live, "product_id", "left_semi").distinct()
+    other = held.select("order_id", F.col("product_id").alias("companion_id"))
+    pairs = held.join(other, "order_id").filter("product_id < companion_id").groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("shared_orders"))
+    many = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    pairs = pairs.join(many, "product_id").join(many.select(F.col("product_id").alias("companion_id"), F.col("_n").alias("_m")), "companion_id")
+    ends = F.array(F.struct("product_id", "companion_id"), F.struct(F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id")))
+    both = pairs.select(F.inline(ends), "shared_orders", (F.col("shared_orders") / (F.col("_n") + F.col("_m") - F.col("shared_orders"))).alias("similarity"))
+    top = top_per_group(both, ["product_id"], [F.desc("similarity"), F.desc("shared_orders"), "companion_id"], n)
+    return top.select("product_id", "companion_id", "rank", "shared_orders", "similarity")

@@ -108,4 +108,13 @@ JOBS = {
     "missing_events": events.missing_events,
     "shipments_after_commands": changes.shipments_after_commands,
     "patched_shipment_contacts": changes.patched_shipment_contacts,
+    "stock_changed_events": ledger.stock_changed_events,
+    "bought_together": sales.bought_together,
+    "list_carriers": listing.list_carriers,
+    "list_warehouses": listing.list_warehouses,
+    "latest_feed": events.latest_feed,
+    "notification_preferences": notifications.notification_preferences,
+    "bulk_update_audit": changes.bulk_update_audit,
+    "tracking_requests": logistics.tracking_requests,
+    "carrier_load": logistics.carrier_load,
 }

@@ -96,3 +96,9 @@ def patched_shipment_contacts(spark: SparkSession, tables_dir: str) -> DataFrame
 
     return after.withColumnRenamed("id", "shipment_id").join(counts.filter("accepted > 0"), "shipment_id").select(
         "shipment_id", known("recipient"), known("sender"), "accepted", "rejected")
+
+
+def bulk_update_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit record of every logged bulk order update, with the orders it changed."""
+    t = tables(spark, tables_dir)
+    return ch.bulk_update_audit(t.action_log(), t.customer_order())

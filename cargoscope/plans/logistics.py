@@ -90,3 +90,16 @@ def stage_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long shipments stay in each stage, per carrier."""
     t = tables(spark, tables_dir)
     return lg.stage_dwell_times(t.shipment(), t.shipment_event())
+
+
+def tracking_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Public tracking requests, answered for those who know the recipient's last four phone digits."""
+    t = tables(spark, tables_dir)
+    ships = t.shipment()
+    return lg.tracking_answers(lg.tracking_requests(t.service_command(), ships), ships, t.shipment_event())
+
+
+def carrier_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many shipments each carrier had open on every day of 2025 and 2026."""
+    t = tables(spark, tables_dir)
+    return lg.carrier_load(t.carrier(), t.shipment(), "2025-01-01", "2026-12-31")

@@ -93,3 +93,9 @@ def discount_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each product sold for against its catalogue price at the time."""
     t = tables(spark, tables_dir)
     return sl.discount_by_product(t.customer_order(), t.order_line(), t.product(), t.dimension_change())
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every product the five others that most often share an order with it."""
+    t = tables(spark, tables_dir)
+    return sl.bought_together(t.customer_order(), t.order_line(), t.product())

@@ -17,7 +17,7 @@ from cargoscope.plans import changes as change_jobs
 from cargoscope.plans import ledger as ledger_jobs
 from cargoscope.plans import notifications as notification_jobs
 from cargoscope.plans.common import AS_OF, tables
-from cargoscope.sources.sinks import export_report, upsert_by_date, write_snapshot
+from cargoscope.sources.sinks import append, export_report, upsert_by_date, write_snapshot
 
 
 def _path(out_dir: str, name: str) -> str:
@@ -212,7 +212,50 @@ def publish_missing_events(spark: SparkSession, tables_dir: str, out_dir: str) -
     write_snapshot(events.republished(missing, t.customer_order(), t.shipment()), _path(out_dir, "bus_event"))
 
 
+def correct_contacts(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Apply contact corrections: shipment snapshot, timeline, audit records and rejected commands with their reason."""
+    t = tables(spark, tables_dir)
+    commands = t.service_command()
+    outcomes, after = changes.patched_contacts(t.shipment(), commands)
+    write_snapshot(outcomes, _path(out_dir, "outcomes"))
+    outcomes = spark.read.parquet(_path(out_dir, "outcomes"))
+    changed = changes.contact_changes(commands, outcomes)
+    write_snapshot(after, _path(out_dir, "shipment"))
+    write_snapshot(changes.contact_timeline(changed), _path(out_dir, "shipment_event"))
+    write_snapshot(changes.contact_audit(changed), _path(out_dir, "audit"))
+    write_snapshot(outcomes.filter("not accepted"), _path(out_dir, "rejected_commands"))
+
+
+def store_preferences(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Append the latest channel choices to the preference table; read it with ``newest_rows`` by PREFERENCE_KEY and PREFERENCE_ORDER."""
+    append(notifications.preference_requests(tables(spark, tables_dir).service_command()), _path(out_dir, "preferences"))
+
+
+def publish_stock_changes(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write a bus message for every accepted stock movement."""
+    write_snapshot(events.stock_changed_events(ledger_jobs.stock_changed_events(spark, tables_dir)), _path(out_dir, "bus_event"))
+
+
+def audit_bulk_updates(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Work off the logged bulk updates: audit records, the new order snapshot and a status event per updated order."""
+    t = tables(spark, tables_dir)
+    write_snapshot(change_jobs.bulk_update_audit(spark, tables_dir), _path(out_dir, "audit"))
+    audit = spark.read.parquet(_path(out_dir, "audit"))
+    at = t.action_log().select(F.col("id").alias("batch_id"), F.col("created_at").alias("at")).dropDuplicates(["batch_id"])
+    moved = audit.join(at, "batch_id").select(F.explode("entity_ids").alias("order_id"), "at").select(
+        "order_id", "at", F.lit("success").alias("outcome"), F.lit("processing").alias("previous_status"), F.lit("shipped").alias("new_status"),
+        F.lit("Bulk dispatch").alias("cancel_reason"))
+    write_snapshot(changes.apply_order_outcomes(t.customer_order(), moved), _path(out_dir, "customer_order"))
+    write_snapshot(events.order_status_events(moved), _path(out_dir, "bus_event"))
+
+
+PREFERENCE_KEY, PREFERENCE_ORDER = ["user_id", "type"], ["updated_at", "request_id"]
+
 WRITERS = {
+    "correct_contacts": correct_contacts,
+    "store_preferences": store_preferences,
+    "publish_stock_changes": publish_stock_changes,
+    "audit_bulk_updates": audit_bulk_updates,
     "refresh_rollups": refresh_rollups,
     "snapshot_inventory": snapshot_inventory,
     "export_reports": export_reports,

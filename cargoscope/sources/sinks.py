@@ -45,6 +45,22 @@ def compact_rollup(spark: SparkSession, path: str, new_path: str) -> None:
     write_snapshot(rows.withColumn("version", F.lit(int(time.time() * 1000)).cast("long")), new_path, ["version"])
 
 
+def newest_rows(df: DataFrame, key: list[str], by: list[str]) -> DataFrame:
+    """One row per ``key``: the one with the greatest ``by``."""
+    rest = [c for c in df.columns if c not in key]
+    return df.groupBy(*key).agg(F.max_by(F.struct(*rest), F.struct(*by)).alias("_r")).select(*key, "_r.*").select(*df.columns)
+
+
+def compact_keyed(spark: SparkSession, path: str, new_path: str, key: list[str], by: list[str], buckets: int = 64) -> None:
+    """Write the ``newest_rows`` of an append-only table to a new one, sorted by key in ``buckets`` files.
+
+    Updates are appended with ``append`` in any order and as often as one likes; the
+    newest row per key is the same before and after. Sorted files let readers of single keys skip most of the data.
+    """
+    rows = newest_rows(spark.read.parquet(path), key, by)
+    write_snapshot(rows.repartitionByRange(buckets, *key).sortWithinPartitions(*key), new_path)
+
+
 def append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append rows (new shipments, ledger entries, audit records, outbox rows)."""
     df.write.mode("append").format(fmt).save(path)

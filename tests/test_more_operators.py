@@ -57,7 +57,7 @@ def test_status_and_stock_events_decode(spark, sf001):
     assert len(st) == 1 and st[0].valid and st[0].event_type == "order.status_changed"
     stock, moves = read_table(spark, sf001, "stock"), read_table(spark, sf001, "stock_movement")
     rep = ledger.replay_stock(stock, moves)
-    dec = events.decode_events(events.stock_changed_events(rep, moves))
+    dec = events.decode_events(events.stock_changed_events(events.stock_changes(rep)))
     assert dec.filter(~F.col("valid")).count() == 0 and dec.count() == rep.filter("accepted").count() > 0
 
 

@@ -157,3 +157,21 @@ def test_auto_shipment_stream_creates_each_shipment_once(spark):
     assert rows_of(got.select("order_id", "carrier_id", "recipient_name")) == rows_of(
         want.select("order_id", "carrier_id", "recipient_name"))
     assert spark.read.parquet(evs).count() == got.count()
+
+
+def test_latest_feed_survives_a_restart_and_equals_batch(spark):
+    from cargoscope.plans.events import latest_feed
+    from cargoscope.streaming.feeds import read_latest_feed, start_latest_feed
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    work = tempfile.mkdtemp(prefix="latest-feed-")
+    staged, inbox = os.path.join(work, "staged"), os.path.join(work, "inbox")
+    os.makedirs(staged)
+    os.makedirs(inbox)
+    files = split_capture(src, staged, 3)
+    ckpt, out = os.path.join(work, "checkpoint"), os.path.join(work, "feed")
+    for batch in (files[:2], files[2:] + [os.path.join(staged, "staged-repeat.parquet")]):
+        for name in batch:
+            os.link(name, os.path.join(inbox, os.path.basename(name)))
+        start_latest_feed(bus_stream(spark, inbox, files_per_batch=1), out, ckpt).awaitTermination()
+    want = sorted(map(tuple, latest_feed(spark, src).collect()))
+    assert len(want) > 50 and sorted(map(tuple, read_latest_feed(spark, out).collect())) == want
