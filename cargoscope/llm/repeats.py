@@ -222,16 +222,21 @@ def part_stretches(hot: DataFrame, least: int, step: int) -> DataFrame:
 
 
 def repeated_parts(texts: DataFrame, least: int, portion: int = 1 << 18) -> DataFrame:
-    """``stretch`` and its repeated byte ranges, for stretches ``text`` that occur ``times`` times and meet by ``anchor``."""
+    """``anchor``, ``hash`` and repeated byte ranges of stretches ``text`` that occur ``times`` times and meet by ``anchor``.
+
+    Equal rows add up. A hash tells apart the different stretches of one anchor.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _portions(batches, portion):
-            changes = group[0][1:] != group[0][:-1]
+            anchors, hashes, texts, times = group
+            changes = anchors[1:] != anchors[:-1]
             alone = np.r_[True, changes] & np.r_[changes, True]
             # A text alone with its anchor, which it holds once, is repeated as a whole or not at all.
-            plain = [one and (n > 1 or len(anchor_places(t, least)) == 1) for one, t, n in zip(alone, *group[2:])]
-            rows = [(s, [(0, len(t))]) for s, t, n, one in zip(*group[1:], plain) if one and n > 1]
-            names, several, times = ([v for v, one in zip(values, plain) if not one] for values in group[1:])
+            plain = [one and (n > 1 or len(anchor_places(t, least)) == 1) for one, t, n in zip(alone, texts, times)]
+            names = list(zip(anchors.tolist(), hashes))
+            rows = [(name, [(0, len(t))]) for name, t, n, one in zip(names, texts, times, plain) if one and n > 1]
+            names, several, times = ([v for v, one in zip(values, plain) if not one] for values in (names, texts, times))
             if several:
                 begin, end = _runs(repeated_windows(several, np.array(times), least))
                 offset = np.cumsum([0, *(len(t) + 1 for t in several)])
@@ -241,26 +246,32 @@ def repeated_parts(texts: DataFrame, least: int, portion: int = 1 << 18) -> Data
                     spans.setdefault(i, []).append((a, b + least - 1))
                 rows += [(names[i], s) for i, s in spans.items()]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array(
-                    [[{"begin": a, "end": b} for a, b in r[1]] for r in rows], pa.list_(SPAN))], names=["stretch", "parts"])
+                yield pa.RecordBatch.from_arrays([*(pa.array([r[0][i] for r in rows], pa.int64()) for i in range(2)), pa.array(
+                    [[{"begin": a, "end": b} for a, b in r[1]] for r in rows], pa.list_(SPAN))], names=["anchor", "hash", "parts"])
+
+    rows = texts.select("anchor", F.xxhash64("text").alias("hash"), "text", "times")
+    return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "anchor long, hash long, parts array<struct<begin: long, end: long>>")
+
 
-    rows = texts.select("anchor", F.unhex(F.sha2("text", 256)).alias("stretch"), "text", "times")
-    return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "stretch binary, parts array<struct<begin: long, end: long>>")
+def _portions(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[tuple[np.ndarray, list[int], list[bytes], list[int]]]:
+    """Sorted rows (anchor, hash, text, times) in portions that end with an anchor, equal ones added up."""
+    held: dict[tuple[int, int, bytes], int] = {}
+    size, last = 0, None
 
+    def portion() -> tuple[np.ndarray, list[int], list[bytes], list[int]]:
+        anchors, hashes, texts = zip(*held)
+        return np.array(anchors), list(hashes), list(texts), list(held.values())
 
-def _portions(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[tuple[np.ndarray, list, list, list]]:
-    """Sorted rows (anchor, stretch, text, times) in portions that end with an anchor."""
-    held: list[tuple] = []
-    size = 0
     for batch in slices(batches, "text", 1 << 20):
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if size >= least_bytes and row[0] != held[-1][0]:
-                yield np.array([r[0] for r in held]), *(list(c) for c in list(zip(*held))[1:])
-                held, size = [], 0
-            held.append(row)
-            size += len(row[2])
+        for anchor, code, text, times in zip(*(c.to_pylist() for c in batch.columns)):
+            if size >= least_bytes and anchor != last:
+                yield portion()
+                held, size = {}, 0
+            last, before = anchor, held.get((anchor, code, text), 0)
+            held[anchor, code, text] = before + times
+            size += 0 if before else len(text)
     if held:
-        yield np.array([r[0] for r in held]), *(list(c) for c in list(zip(*held))[1:])
+        yield portion()
 
 
 def remove_repeats(docs: DataFrame, least: int = 200, *, key: str = "doc_id", text: str = "text", crowd_bytes: int = 4 << 20) -> DataFrame:
@@ -277,7 +288,7 @@ def remove_repeats(docs: DataFrame, least: int = 200, *, key: str = "doc_id", te
     them, until no task gets more than that at once.
     """
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    rows = docs.select(F.col(key).alias("key"), F.unhex(F.sha2(body, 256)).alias("digest"), body.alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.unhex(F.md5(body)).alias("digest"), body.alias("text"))
     found = stored(cut_stretches(rows.select("digest", "text"), least), "stretches")
     for step in (16, 1):
         different = found.select("anchor", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size")).distinct()
@@ -287,11 +298,14 @@ def remove_repeats(docs: DataFrame, least: int = 200, *, key: str = "doc_id", te
             break
         found = stored(found.join(crowded, "anchor", "left_anti").select(found.columns).union(
             part_stretches(found.join(crowded, "anchor", "left_semi"), least, step)), "stretches")
-    texts = found.groupBy("anchor", "text").agg(F.count("*").alias("times"))
-    parts = stored(repeated_parts(texts, least), "repeated-parts")
-    places = found.select("digest", "start", F.unhex(F.sha2("text", 256)).alias("stretch")).distinct()
-    spans = places.join(parts, "stretch").select("digest", F.inline(F.transform("parts", lambda p: F.struct(
-        (F.col("start") + p["begin"]).alias("begin"), (F.col("start") + p["end"]).alias("end")))))
+    # Only where an anchor's stretches weigh much, equal ones are counted before they meet.
+    busy = stored(found.groupBy("anchor").agg(F.sum(F.octet_length("text")).alias("bytes")).filter(F.col("bytes") > crowd_bytes).select("anchor"), "busy-anchors")
+    once = found.join(busy, "anchor", "left_anti").select("anchor", "text", F.lit(1).cast("long").alias("times"))
+    often = found.join(busy, "anchor", "left_semi").groupBy("anchor", "text").agg(F.count("*").alias("times"))
+    parts = stored(repeated_parts(once.union(often), least), "repeated-parts")
+    places = found.select("digest", "start", "anchor", F.xxhash64("text").alias("hash"))
+    spans = places.join(parts, ["anchor", "hash"]).select("digest", F.inline(F.transform("parts", lambda p: F.struct(
+        (F.col("start") + p["begin"]).alias("begin"), (F.col("start") + p["end"]).alias("end"))))).distinct()
     spans = stored(spans.groupBy("digest").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "repeats")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
