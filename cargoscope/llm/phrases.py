@@ -22,15 +22,15 @@ from cargoscope.llm.common import FILTER_BITS, passing, slices, slot_filter, sto
 
 END = b"\xff"  # marks the end of a piece; no UTF-8 text holds this byte
 FOLDED = bytes(0xFF if c in b".,;:!?\n\v\f\r" else 0x20 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
-RELATION = "lang string, phrases array<string>, counts array<long>, place array<int>, phrase array<int>"
+RELATION = "lang string, phrases array<string>, counts array<long>, place binary, phrase binary"  # the last two are 32-bit numbers
 COUNTS = "lang string, phrase string, n long"
 
 
 def _relation(lang: str, phrases: pa.Array, counts: np.ndarray, place: np.ndarray, phrase: np.ndarray) -> pa.RecordBatch:
     """One row; ``place`` is sorted, and ``phrase`` has the number of the phrase that starts there."""
-    columns = [phrases, pa.array(counts, pa.int64()), pa.array(place, pa.int32()), pa.array(phrase, pa.int32())]
-    return pa.RecordBatch.from_arrays([pa.array([lang]), *(pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns)],
-                                      names=["lang", "phrases", "counts", "place", "phrase"])
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in (phrases, pa.array(counts, pa.int64()))]
+    numbers = [pa.array([c.astype(np.int32).tobytes()], pa.binary()) for c in (place, phrase)]
+    return pa.RecordBatch.from_arrays([pa.array([lang]), *lists, *numbers], names=["lang", "phrases", "counts", "place", "phrase"])
 
 
 def word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +71,7 @@ def joined(batches: Iterator[pa.RecordBatch], frequent: Broadcast | None) -> Ite
     for batch in batches:
         for i in range(batch.num_rows):
             lang, phrases = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
-            place, phrase = (batch.column(c)[i].values.to_numpy() for c in (3, 4))
+            place, phrase = (np.frombuffer(batch.column(c)[i].as_py(), np.int32) for c in (3, 4))
             hashes = _hashes(lang, phrases)
             if frequent:
                 kept = passing(frequent.value, _slots(hashes))[phrase]
