@@ -18,6 +18,7 @@ from cargoscope.functions.columns import (
     MICROS_PER_DAY, as_date, as_datetime, is_live, is_net_order, micros_between, utc_ts,
     whole_days_between, within_days)
 from cargoscope.functions.frames import exact_median, top_per_group
+from cargoscope.functions.graph import connected_groups
 from cargoscope.operators.sales import DEC, net_lines
 
 CUSTOMER = "customer_name"
@@ -164,3 +165,30 @@ def customer_profiles(orders: DataFrame, lines: DataFrame, products: DataFrame,
         .alias("recent_orders"))
     return (churn.join(cats, CUSTOMER, "left").join(status, CUSTOMER, "left")
             .join(recent, CUSTOMER, "left"))
+
+
+def customer_accounts(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Which customer names belong to one account, and each account's net orders and revenue.
+
+    Names share an account if their orders ship to the same e-mail address or
+    phone, also through a chain of other names. An address needs ``@`` and ``.``,
+    a phone a leading ``+`` and six characters. Deleted orders and shipments tie
+    names too, but only net orders are totalled. The account goes by its
+    smallest name.
+    """
+    email, phone = F.lower(F.trim("recipient.email")), F.trim("recipient.phone")
+    known = F.array(F.when(email.contains("@") & email.contains("."), F.concat(F.lit("e"), email)),
+                    F.when(phone.startswith("+") & (F.length(phone) >= 6), F.concat(F.lit("p"), phone)))
+    contacts = shipments.select("order_id", F.explode(F.array_compact(known)).alias("b"))
+    names = orders.filter("customer_name is not null")
+    # Names start with a letter before those of contacts, so a group's smallest node is a name.
+    links = names.select(F.col("id").alias("order_id"), F.concat(F.lit("a"), "customer_name").alias("a")).join(contacts, "order_id").select("a", "b").distinct()
+    groups = connected_groups(links).filter("node like 'a%'").select(
+        F.expr("substring(node, 2)").alias("customer_name"), F.expr("substring(smallest, 2)").alias("account"))
+    net = is_net_order()
+    totals = names.groupBy("customer_name").agg(F.count_if(net).alias("orders"), F.sum(F.when(net, F.col("total_amount"))).alias("revenue"))
+    rows = totals.join(groups, "customer_name", "left").withColumn("account", F.coalesce("account", "customer_name"))
+    accounts = rows.groupBy("account").agg(
+        F.count(F.lit(1)).alias("account_names"), F.sum("orders").alias("account_orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(22,2)").alias("account_revenue"))
+    return rows.select("customer_name", "account").join(accounts, "account").select("customer_name", *accounts.columns)

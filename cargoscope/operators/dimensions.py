@@ -10,11 +10,12 @@ Tables without a unique field are replayed per id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cargoscope.functions.fold import ordered_fold
+from cargoscope.functions.graph import connected_groups
 
 CARRIER_TYPES = ("ground", "air", "sea", "rail", "express")
 
@@ -131,3 +132,80 @@ def changed_snapshot(current: DataFrame, changes: DataFrame, outcomes: DataFrame
         else:
             out.append(F.col(c))
     return j.select(*out)
+
+
+def replay_catalogue(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Product changes applied in time order: each with its fields and ``reason``, null if it took effect.
+
+    Whether a product can be created depends on earlier products with its id
+    and with its SKU, which in turn may depend on others. Products and changes
+    that share ids or SKUs, also through others, are therefore replayed
+    together, and all such groups side by side. Reasons are ``bad_op``,
+    ``bad_price``, ``missing_field``, ``duplicate_id``, ``duplicate_sku`` and
+    ``not_found``.
+    """
+    blank = (F.coalesce("sku", F.lit("")) == "") | (F.coalesce("name", F.lit("")) == "")
+    check = F.when(~F.col("op").isin("create", "update", "delete") | F.col("op").isNull(), "bad_op").when(F.col("unit_price") <= 0, "bad_price").when(
+        (F.col("op") == "create") & (blank | F.col("id").isNull()), "missing_field")
+    present = products.groupBy("id").agg(F.min_by(F.struct("sku", "deleted_at"), F.struct(F.col("deleted_at").isNotNull(), "sku")).alias("p"))
+    fields = ["name", "category", "unit_price"]
+    seeds = present.select("id", "p.sku", F.when(F.col("p.deleted_at").isNull(), "live").otherwise("gone").alias("op"))
+    rows = changes.withColumn("reason", check).withColumn("seq", F.lit(1)).unionByName(seeds.withColumn("seq", F.lit(0)), allowMissingColumns=True)
+    node = F.concat(F.lit("i"), "id")
+    creating = F.col("op").isin("live", "gone", "create") & F.col("reason").isNull()
+    groups = connected_groups(rows.filter(creating).select(node.alias("a"), F.concat(F.lit("s"), "sku").alias("b")))
+    rows = rows.withColumn("node", F.coalesce(node, F.lit(""))).join(groups, "node", "left").withColumn("group", F.coalesce("smallest", "node")).select(
+        "group", "seq", "at", "change_id", "op", "id", "sku", *fields, "reason")
+
+    names = ["change_id", "at", "op", "id", "sku", *fields]
+
+    def step(state, row):
+        live, skus = state["live"], state["skus"]
+        if row.seq == 0:
+            live[row.id] = row.sku if row.op == "live" else None
+            if row.op == "live":
+                skus[row.sku] = skus.get(row.sku, 0) + 1
+            return state, None
+        reason = row.reason if isinstance(row.reason, str) else None
+        if reason is None and row.op == "create":
+            reason = "duplicate_id" if row.id in live else "duplicate_sku" if skus.get(row.sku) else None
+            if reason is None:
+                live[row.id], skus[row.sku] = row.sku, 1
+        elif reason is None and live.get(row.id) is None:
+            reason = "not_found"
+        elif reason is None and row.op == "delete":
+            skus[live[row.id]] -= 1
+            live[row.id] = None
+        return state, {**{c: getattr(row, c) for c in names}, "reason": reason}
+
+    schema = T.StructType([*[rows.schema[c] for c in names], T.StructField("reason", T.StringType())])
+    return ordered_fold(rows, ["group"], ["seq", "at", "change_id"], lambda row: {"live": {}, "skus": {}}, step, schema)
+
+
+def product_history(products: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Every version of each product with the time it was valid, from ``replay_catalogue``'s changes.
+
+    An update sets the fields that it gives. ``valid_from`` is null for the
+    first version of a stored product, ``valid_to`` while a version holds.
+    Changes that alter nothing start no version, and versions that would last
+    no time are left out.
+    """
+    fields = ["sku", "name", "category", "unit_price"]
+    stored_rows = products.groupBy("id").agg(F.min_by(F.struct(*fields, "deleted_at"), F.struct(F.col("deleted_at").isNotNull(), *fields)).alias("p"))
+    none = F.lit(None)
+    first = stored_rows.select("id", none.cast("timestamp").alias("at"), none.cast("string").alias("change_id"), F.lit("create").alias("op"), *[f"p.{c}" for c in fields])
+    ended = stored_rows.filter("p.deleted_at is not null").select("id", F.col("p.deleted_at").alias("at"), none.cast("string").alias("change_id"), F.lit("delete").alias("op"))
+    given = replayed.filter("reason is null").select("id", "at", "change_id", "op", F.when(F.col("op") == "create", F.col("sku")).alias("sku"),
+                                                     *[F.when(F.col("op") != "delete", F.col(c)).alias(c) for c in fields[1:]])
+    steps = first.unionByName(ended, allowMissingColumns=True).unionByName(given)
+    order = Window.partitionBy("id").orderBy("at", "change_id")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    state = F.struct(*[F.last(c, True).over(upto).alias(c) for c in fields], (F.col("op") == "delete").alias("gone"))
+    states = steps.select("id", "at", "change_id", state.alias("state"), F.row_number().over(order).alias("n"), F.lead("at").over(order).alias("next"),
+                          F.count(F.lit(1)).over(Window.partitionBy("id")).alias("all"))
+    lasting = states.filter((F.col("n") == F.col("all")) | ~F.col("at").eqNullSafe(F.col("next")))
+    in_time = Window.partitionBy("id").orderBy("n")
+    begun = lasting.withColumn("before", F.lag("state").over(in_time)).filter(~F.col("state").eqNullSafe(F.col("before")))
+    spans = begun.withColumn("valid_to", F.lead("at").over(in_time)).filter("not state.gone")
+    return spans.select(F.col("id").alias("product_id"), F.row_number().over(in_time).alias("version"), F.col("at").alias("valid_from"), "valid_to", "state.sku", "state.name", "state.category",
+                        "state.unit_price")

@@ -269,15 +269,20 @@ def live_sales_daily(decoded: DataFrame) -> DataFrame:
 STOCK_KEYS = ("product_id", "warehouse_id")
 
 
+def reported_stock_levels(u: DataFrame) -> DataFrame:
+    """The levels that each ``inventory.stock_changed`` envelope reports for its position, if it names one."""
+    levels = [payload(f"$.{c}", "int").alias(c) for c in ("quantity", "reserved", "available")]
+    rows = u.filter(F.col("event_type") == "inventory.stock_changed").select(
+        *[payload(f"$.{k}").alias(k) for k in STOCK_KEYS], "event_id", F.struct(*levels, F.col("event_time").alias("changed_at")).alias("levels"))
+    return rows.filter("product_id <> '' and warehouse_id <> ''")
+
+
 def newest_stock_levels(u: DataFrame) -> DataFrame:
     """Each position's levels from its newest ``inventory.stock_changed`` envelope (batch or stream).
 
     Newest is by envelope time, then id, so the order of arrival doesn't matter.
     """
-    levels = [payload(f"$.{c}", "int").alias(c) for c in ("quantity", "reserved", "available")]
-    rows = u.filter(F.col("event_type") == "inventory.stock_changed").select(
-        *[payload(f"$.{k}").alias(k) for k in STOCK_KEYS], "event_id", F.struct(*levels, F.col("event_time").alias("changed_at")).alias("levels"))
-    newest = rows.filter("product_id <> '' and warehouse_id <> ''").groupBy(*STOCK_KEYS).agg(
+    newest = reported_stock_levels(u).groupBy(*STOCK_KEYS).agg(
         F.max_by("levels", F.struct("levels.changed_at", "event_id")).alias("levels"))
     return newest.select(*STOCK_KEYS, "levels.*")
 

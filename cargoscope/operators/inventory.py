@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargoscope.functions.columns import (
@@ -271,3 +271,39 @@ def complete_stock_grid(stock: DataFrame, products: DataFrame, warehouses: DataF
     zero = F.lit(0).cast("int")
     return missing.select("product_id", "warehouse_id", zero.alias("quantity"),
                           zero.alias("reserved"), zero.alias("min_threshold")).distinct()
+
+
+def inventory_history(levels: DataFrame, stock: DataFrame, start, end) -> DataFrame:
+    """The daily inventory rollup from ``start`` to ``end`` with the levels each UTC day really ended on.
+
+    ``levels`` comes from ``reported_stock_levels``. A position counts from its
+    first report on. Positions aren't repeated for every day: each day only adds
+    what it changed, and running sums over the days give the totals.
+    """
+    start, end = as_date(start), as_date(end)
+    pair = ["product_id", "warehouse_id"]
+    day = F.greatest(F.to_date("levels.changed_at"), F.lit(start))
+    closing = levels.withColumn("date", day).filter(F.col("date") <= F.lit(end)).groupBy(*pair, "date").agg(
+        F.max_by("levels", F.struct("levels.changed_at", "event_id")).alias("levels"))
+    limits = stock.groupBy(*pair).agg(F.min_by("min_threshold", "id").alias("min_threshold"))
+    held = closing.join(limits, pair, "left").select(
+        *pair, "date", *[F.coalesce(F.col(f"levels.{c}"), F.lit(0)).cast("long").alias(c) for c in ("quantity", "reserved")],
+        F.coalesce(F.col("levels.quantity") < F.col("min_threshold"), F.lit(False)).cast("long").alias("low"))
+    before = Window.partitionBy(*pair).orderBy("date")
+    added = held.select("date", *[(F.col(c) - F.coalesce(F.lag(c).over(before), F.lit(0))).alias(c) for c in ("quantity", "reserved", "low")],
+                        F.lit(0).cast("long").alias("products"))
+    zero = F.lit(0).cast("long")
+    first = closing.groupBy("product_id").agg(F.min("date").alias("date")).select("date", *[zero.alias(c) for c in ("quantity", "reserved", "low")],
+                                                                                  F.lit(1).cast("long").alias("products"))
+    days = start_to_end(levels.sparkSession, start, end).select("date", *[zero.alias(c) for c in ("quantity", "reserved", "low", "products")])
+    parts = added.unionByName(first).unionByName(days).groupBy("date").agg(*[F.sum(c).alias(c) for c in ("quantity", "reserved", "low", "products")])
+    # One row per day of the range, so a single ordered window is small.
+    upto = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    total = parts.select("date", *[F.sum(c).over(upto).alias(c) for c in ("quantity", "reserved", "low", "products")])
+    return total.select("date", F.col("products").alias("total_products"), F.col("quantity").alias("total_quantity"), F.col("reserved").alias("total_reserved"),
+                        (F.col("quantity") - F.col("reserved")).alias("total_available"), F.col("low").alias("low_stock_count"))
+
+
+def start_to_end(spark: SparkSession, start: _dt.date, end: _dt.date) -> DataFrame:
+    """One row per date from ``start`` to ``end``."""
+    return spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))

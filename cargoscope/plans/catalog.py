@@ -117,4 +117,8 @@ JOBS = {
     "bulk_update_audit": changes.bulk_update_audit,
     "tracking_requests": logistics.tracking_requests,
     "carrier_load": logistics.carrier_load,
+    "inventory_history": inventory.inventory_history,
+    "customer_accounts": customers.customer_accounts,
+    "warehouse_routes": logistics.warehouse_routes,
+    "product_history": changes.product_history,
 }

@@ -102,3 +102,16 @@ def bulk_update_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit record of every logged bulk order update, with the orders it changed."""
     t = tables(spark, tables_dir)
     return ch.bulk_update_audit(t.action_log(), t.customer_order())
+
+
+def catalogue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded product changes replayed onto the catalogue, each with the reason if it was rejected."""
+    t = tables(spark, tables_dir)
+    wanted = t.dimension_change().filter("table_name = 'product'").select(
+        F.col("id").alias("change_id"), "at", "op", F.col("key").alias("id"), *[F.col(f"values.{f}").alias(f) for f in ("sku", "name", "category", "unit_price")])
+    return dimensions.replay_catalogue(t.product(), wanted)
+
+
+def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each product with the time it was valid."""
+    return dimensions.product_history(tables(spark, tables_dir).product(), catalogue_changes(spark, tables_dir))

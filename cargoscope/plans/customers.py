@@ -40,3 +40,9 @@ def customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested profile per customer: churn, top categories, status counts, latest orders."""
     t = tables(spark, tables_dir)
     return cu.customer_profiles(t.customer_order(), t.order_line(), t.product(), AS_OF)
+
+
+def customer_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer names that share an e-mail address or phone, with their account's orders and revenue."""
+    t = tables(spark, tables_dir)
+    return cu.customer_accounts(t.customer_order(), t.shipment())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargoscope.operators import events as ev
 from cargoscope.operators import inventory as inv
 from cargoscope.plans.common import AS_OF, tables
 
@@ -60,3 +61,10 @@ def complete_stock_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zero rows for live product and warehouse pairs without a stock position."""
     t = tables(spark, tables_dir)
     return inv.complete_stock_grid(t.stock(), t.product(), t.warehouse())
+
+
+def inventory_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily inventory rollup of 2025 and 2026 with the levels each day really ended on."""
+    t = tables(spark, tables_dir)
+    reports = ev.unique_events(ev.decode_events(t.bus_event(), with_body=True), ["inventory.stock_changed"])
+    return inv.inventory_history(ev.reported_stock_levels(reports), t.stock(), "2025-01-01", "2026-12-31")

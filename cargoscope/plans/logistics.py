@@ -103,3 +103,9 @@ def carrier_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many shipments each carrier had open on every day of 2025 and 2026."""
     t = tables(spark, tables_dir)
     return lg.carrier_load(t.carrier(), t.shipment(), "2025-01-01", "2026-12-31")
+
+
+def warehouse_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shortest route from every active warehouse to every place it can reach."""
+    t = tables(spark, tables_dir)
+    return lg.warehouse_routes(t.warehouse(), t.lane())

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cargoscope.operators import changes, events, inventory, ledger, logistics, notifications, quality, shipment_commands
+from cargoscope.operators import changes, dimensions, events, inventory, ledger, logistics, notifications, quality, shipment_commands
 from cargoscope.operators import sales as sl
 from cargoscope.plans import changes as change_jobs
+from cargoscope.plans import inventory as inventory_jobs
 from cargoscope.plans import ledger as ledger_jobs
 from cargoscope.plans import notifications as notification_jobs
 from cargoscope.plans.common import AS_OF, tables
@@ -249,9 +250,24 @@ def audit_bulk_updates(spark: SparkSession, tables_dir: str, out_dir: str) -> No
     write_snapshot(events.order_status_events(moved), _path(out_dir, "bus_event"))
 
 
+def rebuild_inventory_history(spark: SparkSession, tables_dir: str, out_dir: str, version: int | None = None) -> None:
+    """Upsert the inventory rollup by date with the levels that stock events report."""
+    upsert_by_date(inventory_jobs.inventory_history(spark, tables_dir), _path(out_dir, "inventory_snapshot"), version)
+
+
+def keep_product_history(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write every product version, and the rejected product changes with their reason."""
+    write_snapshot(change_jobs.catalogue_changes(spark, tables_dir), _path(out_dir, "product_changes"))
+    replayed = spark.read.parquet(_path(out_dir, "product_changes"))
+    write_snapshot(dimensions.product_history(tables(spark, tables_dir).product(), replayed), _path(out_dir, "product_history"))
+    write_snapshot(replayed.filter("reason is not null"), _path(out_dir, "rejected_changes"))
+
+
 PREFERENCE_KEY, PREFERENCE_ORDER = ["user_id", "type"], ["updated_at", "request_id"]
 
 WRITERS = {
+    "rebuild_inventory_history": rebuild_inventory_history,
+    "keep_product_history": keep_product_history,
     "correct_contacts": correct_contacts,
     "store_preferences": store_preferences,
     "publish_stock_changes": publish_stock_changes,
