@@ -290,13 +290,12 @@ def inventory_history(levels: DataFrame, stock: DataFrame, start, end) -> DataFr
         *pair, "date", *[F.coalesce(F.col(f"levels.{c}"), F.lit(0)).cast("long").alias(c) for c in ("quantity", "reserved")],
         F.coalesce(F.col("levels.quantity") < F.col("min_threshold"), F.lit(False)).cast("long").alias("low"))
     before = Window.partitionBy(*pair).orderBy("date")
+    first = F.row_number().over(Window.partitionBy("product_id").orderBy("date", "warehouse_id")) == 1
     added = held.select("date", *[(F.col(c) - F.coalesce(F.lag(c).over(before), F.lit(0))).alias(c) for c in ("quantity", "reserved", "low")],
-                        F.lit(0).cast("long").alias("products"))
+                        first.cast("long").alias("products"))
     zero = F.lit(0).cast("long")
-    first = closing.groupBy("product_id").agg(F.min("date").alias("date")).select("date", *[zero.alias(c) for c in ("quantity", "reserved", "low")],
-                                                                                  F.lit(1).cast("long").alias("products"))
     days = start_to_end(levels.sparkSession, start, end).select("date", *[zero.alias(c) for c in ("quantity", "reserved", "low", "products")])
-    parts = added.unionByName(first).unionByName(days).groupBy("date").agg(*[F.sum(c).alias(c) for c in ("quantity", "reserved", "low", "products")])
+    parts = added.unionByName(days).groupBy("date").agg(*[F.sum(c).alias(c) for c in ("quantity", "reserved", "low", "products")])
     # One row per day of the range, so a single ordered window is small.
     upto = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     total = parts.select("date", *[F.sum(c).over(upto).alias(c) for c in ("quantity", "reserved", "low", "products")])
