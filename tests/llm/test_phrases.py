@@ -5,8 +5,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from cargoscope.llm.common import FILTER_BITS, busy_slots, passing
 from cargoscope.llm.phrases import collocations
 
 
@@ -52,3 +54,16 @@ def test_whole_table_equals_counts(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     expected = by_counting([(r.lang, r.text) for r in docs.collect()], 100, 5, 2000, 100)
     assert sorted(map(tuple, collocations(docs).collect())) == expected and len(expected) > 50
+
+
+def test_slots_are_counted_over_all_batches(spark):
+    """Occurrences of one slot add up wherever they are found, at both ends of the range of slots too."""
+    def found(batches):
+        for batch in batches:
+            for i in batch.column(0).to_pylist():
+                yield np.array([0, i % 7 + 1, 1 << 20, (1 << FILTER_BITS) - 1, 1 << 20]), np.array([1, 1, 70_000, i % 2, 1])
+
+    bits = busy_slots(spark.range(0, 100, 1, 5), found, 15)
+    slots = np.array([0, *range(1, 9), 1 << 20, (1 << FILTER_BITS) - 1])
+    assert passing(bits, slots).tolist() == [True, True, True, *[False] * 6, True, True]
+    assert not passing(busy_slots(spark.range(0), found, 1), slots).any()
