@@ -50,6 +50,19 @@ def test_every_window_is_in_one_stretch_and_equal_windows_share_an_anchor():
         assert covered == list(range(len(text) - 99))
 
 
+def test_short_common_strings_are_no_repeats():
+    """Strings around anchors tell a passage found twice from a short phrase found often."""
+    rng = random.Random(4)
+    phrases = "".join("a common phrase of some length" + "".join(rng.choices("abcdefgh", k=90)) for _ in range(30)).encode()
+    passage = "".join(rng.choices("abcdefgh", k=400)).encode()
+
+    def repeated(text):
+        hashes = np.concatenate([places[:, 1:].ravel() for *_, places in stretches(text, 200)])
+        return max(Counter(hashes[hashes > 0].tolist()).values()) > 1
+
+    assert not repeated(phrases) and repeated(passage + phrases + passage)
+
+
 @pytest.mark.parametrize("crowd_bytes", [4 << 20, 300])
 def test_kept_bytes_equal_counting(spark, crowd_bytes):
     """Also where anchors are crowded, with null, empty, periodic, repeated and multi-byte texts and clashing columns."""
