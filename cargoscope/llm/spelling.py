@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -20,20 +20,25 @@ MIX = (6, 37)  # code points times the first, modulo the second, spread frequent
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def count_words(docs: DataFrame, least_letters: int = 5, least_count: int = 3, *, text: str = "text") -> DataFrame:
+def count_words(docs: DataFrame, least_letters: int = 5, least_count: int = 3, *, text: str = "text", key: str = "doc_id",
+                change: Callable[[object, str], str] | None = None) -> DataFrame:
     """``word`` and ``n`` for the runs of Latin letters that occur at least ``least_count`` times in all texts.
 
     Only A to Z become lower-case. A null text has no words. Occurrences are
     summed per batch before they are shuffled, so a frequent word is no burden.
+    ``change`` makes the text to count of a row's ``key`` and text, in the same pass.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = Counter(chain.from_iterable(LETTERS.findall(t.lower().decode()) for t in batch.column(0).to_pylist()))
+        for batch in slices(batches, "text", 2 << 20):
+            texts = batch.column(0).to_pylist()
+            if change:
+                texts = (change(k, t.decode()).encode() for k, t in zip(batch.column(1).to_pylist(), texts))
+            found = Counter(chain.from_iterable(LETTERS.findall(t.lower().decode()) for t in texts))
             words = [w for w in found if len(w) >= least_letters]
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([found[w] for w in words], pa.int64())], names=["word", "n"])
 
-    texts = docs.select(F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))  # lower() leaves bytes of other letters alone
+    texts = docs.select(F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"), *([F.col(key).alias("key")] if change else []))  # lower() leaves bytes of other letters alone
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
 
 

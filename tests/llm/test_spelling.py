@@ -39,6 +39,12 @@ def test_words_are_counted_over_all_texts(spark):
     assert {r.word: r.n for r in count_words(docs, 5, 2).collect()} == {"étude": 50_001, "words": 3, "Étude": 2}
 
 
+def test_texts_are_changed_in_the_pass_that_counts(spark):
+    docs = spark.createDataFrame([(1, "Étude words"), (2, None), (None, "words")], "doc_id long, text string")
+    counts = count_words(docs, 5, 1, change=lambda doc, text: text + " étude" * (doc or 3))
+    assert {r.word: r.n for r in counts.collect()} == {"Étude": 1, "words": 2, "étude": 6}
+
+
 def test_empty_tables(spark):
     assert count_words(spark.createDataFrame([], "text string")).count() == 0
     assert group_variants(spark.createDataFrame([], "word string, n long")).count() == 0
